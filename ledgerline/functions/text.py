@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def _hex_code_point(char: Column) -> Column:
-    digits = F.regexp_replace(F.hex(F.encode(char, "UTF-32BE")), "^0+", "")
+    digits = F.regexp_replace(F.hex(F.encode(char, "UTF-32")), "^0+", "")
     return F.concat(F.lit("U+"), F.when(F.length(digits) < 4, F.lpad(digits, 4, "0")).otherwise(digits))
 
 

@@ -51,7 +51,9 @@ def clipped_days(lo: Column, hi: Column, start, end) -> Column:
     """Days of [lo, hi] inside [start, end], as an array (empty when they do not meet)."""
     a = F.greatest(lo, lit_date(start))
     b = F.least(hi, lit_date(end))
-    return F.when(a <= b, F.sequence(a, b)).otherwise(F.array().cast("array<date>"))
+    # greatest/least skip NULLs, so an open bound must be ruled out explicitly.
+    usable = lo.isNotNull() & hi.isNotNull() & (a <= b)
+    return F.when(usable, F.sequence(a, b)).otherwise(F.array().cast("array<date>"))
 
 
 def daily_rates(rates: DataFrame, start: str | dt.date, end: str | dt.date) -> DataFrame:

@@ -170,6 +170,9 @@ JOB_STEPS = _struct(
     ("finished_at", T.TimestampType()),
 )
 
+# Postings as they arrived on a stream, by micro-batch, so a replayed batch replaces itself.
+RECEIVED_POSTINGS = T.StructType(FT_POSTING_F.fields + [T.StructField("batch_id", T.LongType(), True)])
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -203,5 +206,6 @@ TABLES = {
         TableSpec("data_load_log", "logs", DATA_LOAD_LOG),
         TableSpec("dm_balance_quarantine", "dm", BALANCE_QUARANTINE, partition_by=("from_date", "to_date")),
         TableSpec("job_steps", "logs", JOB_STEPS),
+        TableSpec("received_postings", "ds", RECEIVED_POSTINGS, partition_by=("oper_date", "batch_id")),
     )
 }

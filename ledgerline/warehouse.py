@@ -39,10 +39,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints; jobs keep their tables under it."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder jobs keep their tables under: the session's checkpoint
+    folder (``spark.checkpoint.dir``), else its SQL warehouse folder."""
+    root = (
+        spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or spark.conf.get("spark.sql.warehouse.dir", None)
+    )
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job tables")
+        raise RuntimeError("neither spark.checkpoint.dir nor spark.sql.warehouse.dir names a shared folder")
     return root.rstrip("/")
 
 
