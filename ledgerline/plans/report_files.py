@@ -49,7 +49,8 @@ def write_report_csv(report: DataFrame, path: str) -> DataFrame:
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a report file, binding columns by header name in any order. Names are
     matched exactly; a missing column is NULL and an unknown one rejects the file."""
-    raw = spark.read.options(**{k: v for k, v in CSV_OPTIONS.items() if k != "dateFormat"}).option(
+    read_options = {k: v for k, v in CSV_OPTIONS.items() if k not in ("dateFormat", "lineSep")}
+    raw = spark.read.options(**read_options).option(
         "inferSchema", "false"
     ).csv(path)
     known = {f.name: f.dataType for f in DM_F101_ROUND_F.fields}
