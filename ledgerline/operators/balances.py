@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import as_date
@@ -44,6 +44,19 @@ def opening_balances(snapshots: DataFrame, rates: DataFrame, day) -> DataFrame:
     )
 
 
+def opening_balances_on(snapshots: DataFrame, rates: DataFrame, days) -> DataFrame:
+    """Opening balances for several seed days at once."""
+    days = sorted({as_date(x) for x in days})
+    snaps = snapshots.where(F.col("on_date").isin(days))
+    joined = snaps.join(rate_lookup(rates, days[0], days[-1]), ["currency_rk", "on_date"], "left")
+    return joined.select(
+        "on_date",
+        "account_rk",
+        amount("balance_out").alias("balance_out"),
+        to_roubles("balance_out", rate_or_one("reduced_cource")).alias("balance_out_rub"),
+    )
+
+
 def balance_day(accounts: DataFrame, prior: DataFrame, turnover_rows: DataFrame, snapshots: DataFrame,
                 rates: DataFrame, day) -> DataFrame:
     """Closing balance on ``day`` of every account version valid that day, from the
@@ -106,45 +119,78 @@ def overlapping_accounts(accounts: DataFrame, start, end) -> DataFrame:
     ).drop("overlap")
 
 
-def balance_range(accounts: DataFrame, seed: DataFrame, turnover_raw: DataFrame, snapshots: DataFrame,
-                  rates: DataFrame, start, end, quarantine_from=None) -> tuple[DataFrame, DataFrame]:
-    """Balances for every day of [start, end] and the quarantined accounts.
+def _period_of(day: Column, periods) -> Column:
+    """The starts of the periods containing ``day``, as an array."""
+    starts = [F.when(day.between(lit_date(p[0]), lit_date(p[1])), lit_date(p[0])) for p in periods]
+    return F.filter(F.array(*starts), lambda x: x.isNotNull())
 
-    ``seed`` holds (account_rk, balance_out) of the day before ``start``;
-    ``turnover_raw`` (on_date, account_rk, credit_amount, debet_amount).
-    Accounts with two versions valid on one day of [quarantine_from, end]
-    (default: the range itself) are left out and returned as the quarantine.
+
+def period_versions(accounts: DataFrame, periods) -> DataFrame:
+    """Account versions clipped to each period's quarantine window, flagged ``bad``
+    when two versions of the account are valid on one day of that window."""
+    clipped = F.array(*[
+        F.struct(
+            lit_date(p[0]).alias("period"),
+            F.greatest("data_actual_date", lit_date(p[2])).alias("lo"),
+            F.least("data_actual_end_date", lit_date(p[1])).alias("hi"),
+        )
+        for p in periods
+    ])
+    bounded = accounts.where(F.col("data_actual_date").isNotNull() & F.col("data_actual_end_date").isNotNull())
+    versions = bounded.select("account_rk", "char_type", F.inline(clipped)).where(F.col("lo") <= F.col("hi"))
+    per = ["account_rk", "period"]
+    by_start = Window.partitionBy(*per).orderBy("lo", "hi").rowsBetween(Window.unboundedPreceding, -1)
+    flagged = versions.withColumn("overlap", (F.col("lo") <= F.max("hi").over(by_start)).cast("int"))
+    return flagged.withColumn(
+        "bad", F.coalesce(F.max("overlap").over(Window.partitionBy(*per)), F.lit(0))
+    ).drop("overlap")
+
+
+def balance_periods(accounts: DataFrame, seeds: DataFrame, turnover_raw: DataFrame, snapshots: DataFrame,
+                    rates: DataFrame, periods) -> tuple[DataFrame, DataFrame]:
+    """Balances for several independent periods in one plan.
+
+    ``periods`` is a list of (start, end, quarantine_from); each period is carried
+    from its own seed: ``seeds`` holds (period, account_rk, balance_out), where
+    ``period`` is the period's start and the balance is that of the day before.
+    ``turnover_raw`` holds (on_date, account_rk, credit_amount, debet_amount).
+    Returns (period, on_date, account_rk, balance_out, balance_out_rub) and the
+    quarantine (period, account_rk).
     """
-    start, end = as_date(start), as_date(end)
-    eve = start - dt.timedelta(days=1)
-    q_from = as_date(quarantine_from) if quarantine_from else start
-    versions = overlapping_accounts(accounts, q_from, end)
-    quarantine = versions.where(F.col("bad") == 1).select("account_rk").distinct()
+    periods = [(as_date(p[0]), as_date(p[1]), as_date(p[2]) if len(p) > 2 and p[2] else as_date(p[0]))
+               for p in periods]
+    lo_all = min(p[0] for p in periods)
+    hi_all = max(p[1] for p in periods)
+    versions = period_versions(accounts, periods)
+    quarantine = versions.where(F.col("bad") == 1).select("period", "account_rk").distinct()
+    starts = F.col("period")
 
-    in_range = versions.where(F.col("hi") >= lit_date(start))
+    in_range = versions.where(F.col("hi") >= starts)
     parts = [
         _rows(
             in_range,
-            account_rk=F.col("account_rk"),
-            lo=F.greatest(F.col("lo"), lit_date(start)),
-            hi=F.col("hi"),
-            char_type=F.col("char_type"),
-            bad=F.col("bad"),
-            is_version=F.lit(1),
+            account_rk=F.col("account_rk"), period=F.col("period"),
+            lo=F.greatest(F.col("lo"), starts), hi=F.col("hi"),
+            char_type=F.col("char_type"), bad=F.col("bad"), is_version=F.lit(1),
         ),
         _rows(
-            turnover_raw.where(F.col("on_date").between(lit_date(start), lit_date(end))),
-            account_rk=F.col("account_rk"), lo=F.col("on_date"), hi=F.col("on_date"),
+            turnover_raw.where(F.col("on_date").between(lit_date(lo_all), lit_date(hi_all))).select(
+                "*", F.explode(_period_of(F.col("on_date"), periods)).alias("period")
+            ),
+            account_rk=F.col("account_rk"), period=F.col("period"), lo=F.col("on_date"), hi=F.col("on_date"),
             credit=F.col("credit_amount").cast(AMOUNT), debet=F.col("debet_amount").cast(AMOUNT),
         ),
         _rows(
-            seed,
-            account_rk=F.col("account_rk"), lo=lit_date(eve), hi=lit_date(eve),
+            seeds,
+            account_rk=F.col("account_rk"), period=F.col("period"),
+            lo=F.date_sub(F.col("period"), 1), hi=F.date_sub(F.col("period"), 1),
             is_seed=F.lit(1), seed=F.col("balance_out").cast(AMOUNT),
         ),
         _rows(
-            snapshots.where(F.col("on_date").between(lit_date(start), lit_date(end))),
-            account_rk=F.col("account_rk"), lo=F.col("on_date"), hi=F.col("on_date"),
+            snapshots.where(F.col("on_date").between(lit_date(lo_all), lit_date(hi_all))).select(
+                "*", F.explode(_period_of(F.col("on_date"), periods)).alias("period")
+            ),
+            account_rk=F.col("account_rk"), period=F.col("period"), lo=F.col("on_date"), hi=F.col("on_date"),
             currency_rk=F.col("currency_rk"),
         ),
     ]
@@ -155,7 +201,7 @@ def balance_range(accounts: DataFrame, seed: DataFrame, turnover_raw: DataFrame,
     days = (
         rows.repartition("account_rk")
         .withColumn("on_date", F.explode(F.sequence("lo", "hi")))
-        .groupBy("account_rk", "on_date")
+        .groupBy("account_rk", "period", "on_date")
         .agg(
             F.sum("is_version").alias("versions"),
             F.max("char_type").alias("char_type"),
@@ -169,11 +215,11 @@ def balance_range(accounts: DataFrame, seed: DataFrame, turnover_raw: DataFrame,
         .where(((F.col("versions") > 0) & (F.col("bad") == 0)) | (F.col("seeds") > 0))
     )
 
-    is_eve = F.col("on_date") == lit_date(eve)
+    is_eve = F.col("on_date") < F.col("period")
     delta = F.when(is_eve, F.coalesce(F.col("seed"), zero())).otherwise(
         signed_delta("char_type", F.coalesce("debet", zero()), F.coalesce("credit", zero()))
     )
-    by_day = Window.partitionBy("account_rk").orderBy("on_date")
+    by_day = Window.partitionBy("account_rk", "period").orderBy("on_date")
     step = days.withColumn("delta", delta).withColumn(
         "starts",
         (
@@ -184,13 +230,15 @@ def balance_range(accounts: DataFrame, seed: DataFrame, turnover_raw: DataFrame,
     )
     step = step.withColumn("segment", F.sum("starts").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
     running = F.sum("delta").over(
-        Window.partitionBy("account_rk", "segment").orderBy("on_date").rowsBetween(Window.unboundedPreceding, 0)
+        Window.partitionBy("account_rk", "period", "segment").orderBy("on_date")
+        .rowsBetween(Window.unboundedPreceding, 0)
     )
     balances = (
         step.withColumn("balance", F.when(F.col("delta").isNotNull(), running))
         .where(~is_eve)
-        .join(rate_lookup(rates, start, end), ["currency_rk", "on_date"], "left")
+        .join(rate_lookup(rates, lo_all, hi_all), ["currency_rk", "on_date"], "left")
         .select(
+            "period",
             "on_date",
             "account_rk",
             amount("balance").alias("balance_out"),
@@ -198,3 +246,20 @@ def balance_range(accounts: DataFrame, seed: DataFrame, turnover_raw: DataFrame,
         )
     )
     return balances, quarantine
+
+
+def balance_range(accounts: DataFrame, seed: DataFrame, turnover_raw: DataFrame, snapshots: DataFrame,
+                  rates: DataFrame, start, end, quarantine_from=None) -> tuple[DataFrame, DataFrame]:
+    """Balances for every day of [start, end] and the quarantined accounts.
+
+    ``seed`` holds (account_rk, balance_out) of the day before ``start``;
+    ``turnover_raw`` (on_date, account_rk, credit_amount, debet_amount).
+    Accounts with two versions valid on one day of [quarantine_from, end]
+    (default: the range itself) are left out and returned as the quarantine.
+    """
+    start, end = as_date(start), as_date(end)
+    seeds = seed.select(lit_date(start).alias("period"), "account_rk", "balance_out")
+    balances, quarantine = balance_periods(
+        accounts, seeds, turnover_raw, snapshots, rates, [(start, end, quarantine_from or start)]
+    )
+    return balances.drop("period"), quarantine.select("account_rk")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import report_period
 from ledgerline.functions.money import amount, zero
-from ledgerline.operators.temporal import accounts_valid_on, lit_date, sized_broadcast
+from ledgerline.operators.temporal import lit_date, sized_broadcast
 from ledgerline.schemas import ASSET, LIABILITY, LOCAL_CODES, REPORT_KEY, REPORT_MEASURES
 
 MEASURES = ("balance_in", "turn_deb", "turn_cre", "balance_out")
@@ -37,6 +37,7 @@ def account_ledger_map(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
 def _measure_rows(df: DataFrame, **cols) -> DataFrame:
     base = {
         "account_rk": F.col("account_rk"),
+        "period": F.lit(None).cast("date"),
         "is_version": F.lit(0),
         "currency_code": F.lit(None).cast("string"),
         "account_number": F.lit(None).cast("string"),
@@ -53,34 +54,66 @@ def trial_balance(accounts: DataFrame, ledger: DataFrame, opening: DataFrame, cl
     """The report for the month before ``run_date``.
 
     ``opening`` and ``closing`` are balance-mart rows (their ``open`` and ``to``
-    days are selected here); ``turnover_rows`` are turnover-mart rows. Accounts
-    are the versions valid on the first day of the month; each joins every chart
-    row of its prefix, ignoring chart dates. Per account the opening and
-    closing converted balances and the month's converted turnover are gathered
-    by one window over the account, then summed per report group.
+    days are selected here); ``turnover_rows`` are turnover-mart rows.
     """
-    start, end, eve = report_period(run_date)
+    return trial_balance_periods(accounts, ledger, opening, closing, turnover_rows, [run_date], local_codes)
+
+
+def trial_balance_periods(accounts: DataFrame, ledger: DataFrame, opening: DataFrame, closing: DataFrame,
+                          turnover_rows: DataFrame, run_dates, local_codes=LOCAL_CODES) -> DataFrame:
+    """Reports for several run dates in one plan.
+
+    Per period, the accounts are the versions valid on its first day; each joins
+    every chart row of its prefix, ignoring chart dates. Per account and period
+    the opening converted balance (balance-mart row of the eve), the closing one
+    (row of the last day) and the period's converted turnover are gathered by one
+    window over (account, period), then summed per report group. A ``period``
+    column on ``closing`` (as balance ranges of several periods return it) is
+    used when present, so that periods sharing a last day stay apart.
+    """
+    bounds = [report_period(d) for d in run_dates]
+    start_of_eve = F.create_map(*[x for s, _, o in bounds for x in (lit_date(o), lit_date(s))])
+    start_of_end = F.create_map(*[x for s, e, _ in bounds for x in (lit_date(e), lit_date(s))])
+    end_of_start = F.create_map(*[x for s, e, _ in bounds for x in (lit_date(s), lit_date(e))])
+    valid_in = F.filter(
+        F.array(*[
+            F.when((F.col("data_actual_date") <= lit_date(s)) & (F.col("data_actual_end_date") >= lit_date(s)), lit_date(s))
+            for s, _, _ in bounds
+        ]),
+        lambda x: x.isNotNull(),
+    )
+    in_period = F.filter(
+        F.array(*[F.when(F.col("on_date").between(lit_date(s), lit_date(e)), lit_date(s)) for s, e, _ in bounds]),
+        lambda x: x.isNotNull(),
+    )
     versions = _measure_rows(
-        accounts_valid_on(accounts, start),
+        accounts.select("*", F.explode(valid_in).alias("period")),
+        period=F.col("period"),
         is_version=F.lit(1),
         currency_code=F.col("currency_code"),
         account_number=F.col("account_number"),
         char_type=F.col("char_type"),
     )
+    eves = [o for _, _, o in bounds]
+    ends = [e for _, e, _ in bounds]
+    open_rows = opening.where(F.col("on_date").isin(eves))
+    close_rows = closing.where(F.col("on_date").isin(ends))
+    close_period = F.col("period") if "period" in closing.columns else F.element_at(start_of_end, F.col("on_date"))
     rows = versions.unionByName(
-        _measure_rows(opening.where(F.col("on_date") == lit_date(eve)), balance_in=F.col("balance_out_rub"))
+        _measure_rows(open_rows, period=F.element_at(start_of_eve, F.col("on_date")), balance_in=F.col("balance_out_rub"))
     ).unionByName(
-        _measure_rows(closing.where(F.col("on_date") == lit_date(end)), balance_out=F.col("balance_out_rub"))
+        _measure_rows(close_rows, period=close_period, balance_out=F.col("balance_out_rub"))
     ).unionByName(
         _measure_rows(
-            turnover_rows.where(F.col("on_date").between(lit_date(start), lit_date(end))),
+            turnover_rows.select("*", F.explode(in_period).alias("period")),
+            period=F.col("period"),
             turn_deb=F.col("debet_amount_rub"),
             turn_cre=F.col("credit_amount_rub"),
         )
     )
-    per_account = Window.partitionBy("account_rk")
+    per_account = Window.partitionBy("account_rk", "period")
     accounts_measured = rows.select(
-        "is_version", "currency_code", "account_number", "char_type",
+        "period", "is_version", "currency_code", "account_number", "char_type",
         *[F.sum(m).over(per_account).alias(m) for m in MEASURES],
     ).where(F.col("is_version") == 1)
 
@@ -98,10 +131,11 @@ def trial_balance(accounts: DataFrame, ledger: DataFrame, opening: DataFrame, cl
             amount(F.sum(F.col(m))).alias(f"{m}_total"),
         ]
     grouped = with_ledger.groupBy(
-        "chapter", F.substring("account_number", 1, 5).alias("ledger_account"), F.col("char_type").alias("characteristic")
+        "period", "chapter", F.substring("account_number", 1, 5).alias("ledger_account"),
+        F.col("char_type").alias("characteristic"),
     ).agg(*aggs)
     return grouped.select(
-        lit_date(start).alias("from_date"), lit_date(end).alias("to_date"),
+        F.col("period").alias("from_date"), F.element_at(end_of_start, F.col("period")).alias("to_date"),
         "chapter", "ledger_account", "characteristic", *REPORT_MEASURES,
     )
 

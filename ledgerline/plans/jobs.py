@@ -3,7 +3,7 @@ delivered in (one ``<table>.parquet`` each), and returns its result DataFrame.
 
 Jobs that write keep their tables in a fresh warehouse under the session's
 shared checkpoint folder (``spark.checkpoint.dir``), unless one is passed in.
-Dates default to the reference period: the seed day 2017-12-31, January 2018 for
+Dates default to the standard period: the seed day 2017-12-31, January 2018 for
 daily runs, the report run on 2018-02-01 and the data span to 2018-06-30.
 """
 
@@ -260,51 +260,67 @@ def period_turnover(spark: SparkSession, source_dir: str, start=RANGE_START, end
     return T.period_turnover(tv, start, end)
 
 
-def _report_inputs(spark: SparkSession, source_dir: str, run_date):
-    start, end, eve = report_period(run_date)
+def _report_inputs(spark: SparkSession, source_dir: str, run_dates, wh: Warehouse | None = None):
+    """Opening balances, turnover and closing balances for the report periods of
+    ``run_dates``, each period seeded from the snapshots of its eve. With a
+    warehouse, the turnover is written once to its staging area so that the
+    balances and the report share one aggregation of the postings."""
+    bounds = [report_period(d) for d in run_dates]
+    lo, hi = min(s for s, _, _ in bounds), max(e for _, e, _ in bounds)
     snaps = _detail(spark, source_dir, "ft_balance_f")
     rates = _detail(spark, source_dir, "md_exchange_rate_d")
     accounts = _detail(spark, source_dir, "md_account_d")
-    opening = B.opening_balances(snaps, rates, eve)
-    tv = T.turnover(_detail(spark, source_dir, "ft_posting_f"), snaps, rates, start, end)
-    closing, _ = B.balance_range(
-        accounts, opening.select("account_rk", "balance_out"),
-        tv.select("on_date", "account_rk", "credit_amount", "debet_amount"), snaps, rates, start, end,
+    opening = B.opening_balances_on(snaps, rates, [o for _, _, o in bounds])
+    tv = T.turnover(_detail(spark, source_dir, "ft_posting_f"), snaps, rates, lo, hi)
+    if wh is not None:
+        tv = wh.stage(tv)
+    seeds = opening.select(F.date_add("on_date", 1).alias("period"), "account_rk", "balance_out")
+    closing, _ = B.balance_periods(
+        accounts, seeds, tv.select("on_date", "account_rk", "credit_amount", "debet_amount"), snaps, rates,
+        [(s, e) for s, e, _ in bounds],
     )
     return accounts, opening, tv, closing
 
 
 def open_close_balances(spark: SparkSession, source_dir: str, run_date=REPORT_DATE) -> DataFrame:
     start, end, eve = report_period(run_date)
-    accounts, opening, _, closing = _report_inputs(spark, source_dir, run_date)
-    return C.open_close_balances(accounts, opening, closing, start, end, eve)
+    accounts, opening, _, closing = _report_inputs(spark, source_dir, [run_date])
+    return C.open_close_balances(accounts, opening, closing.drop("period"), start, end, eve)
+
+
+def trial_balance_rows(spark: SparkSession, source_dir: str, run_date=REPORT_DATE,
+                       wh: Warehouse | None = None, run_dates=None) -> DataFrame:
+    """The report rows of one or several periods as a single plan (nothing written)."""
+    run_dates = list(run_dates or [run_date])
+    accounts, opening, tv, closing = _report_inputs(spark, source_dir, run_dates, wh)
+    return R.trial_balance_periods(
+        accounts, _detail(spark, source_dir, "md_ledger_account_s"), opening, closing, tv, run_dates
+    )
 
 
-def trial_balance_rows(spark: SparkSession, source_dir: str, run_date=REPORT_DATE) -> DataFrame:
-    """The report for one period as a single lazy plan (nothing written)."""
-    accounts, opening, tv, closing = _report_inputs(spark, source_dir, run_date)
-    return R.trial_balance(accounts, _detail(spark, source_dir, "md_ledger_account_s"), opening, closing, tv, run_date)
+def _write_reports(wh: Warehouse, rows: DataFrame, run_dates) -> None:
+    bounds = [report_period(d) for d in run_dates]
+    scope = None
+    for s, e, _ in bounds:
+        one = (F.col("from_date") == TM.lit_date(s)) & (F.col("to_date") == TM.lit_date(e))
+        scope = one if scope is None else scope | one
+    run_logged(wh, REPORT, lambda: wh.replace_partitions(REPORT, rows, scope))
+    wh.cleanup()
 
 
 def trial_balance(spark: SparkSession, source_dir: str, run_date=REPORT_DATE, root: str | None = None) -> DataFrame:
     """Form 101 for the month before ``run_date``, written to its report period."""
     wh = warehouse(spark, "trial_balance", root)
-    start, end, _ = report_period(run_date)
-    rows = trial_balance_rows(spark, source_dir, run_date)
-    scope = (F.col("from_date") == TM.lit_date(start)) & (F.col("to_date") == TM.lit_date(end))
-    run_logged(wh, REPORT, lambda: wh.replace_partitions(REPORT, rows, scope))
+    _write_reports(wh, trial_balance_rows(spark, source_dir, run_date, wh=wh), [run_date])
     return Marts(wh, source_dir).report_rows(run_date)
 
 
 def trial_balance_months(spark: SparkSession, source_dir: str, run_dates=REPORT_MONTHS,
                          root: str | None = None) -> DataFrame:
-    """One report per month of the data span, each by its own rules."""
+    """One report per month of the data span, each by its own rules (accounts valid
+    on its first day, balances seeded on its eve), computed as one plan."""
     wh = warehouse(spark, "trial_balance_months", root)
-    for run_date in run_dates:
-        start, end, _ = report_period(run_date)
-        rows = trial_balance_rows(spark, source_dir, run_date)
-        scope = (F.col("from_date") == TM.lit_date(start)) & (F.col("to_date") == TM.lit_date(end))
-        run_logged(wh, REPORT, lambda rows=rows, scope=scope: wh.replace_partitions(REPORT, rows, scope))
+    _write_reports(wh, trial_balance_rows(spark, source_dir, wh=wh, run_dates=run_dates), run_dates)
     first, _, _ = report_period(run_dates[0])
     _, last, _ = report_period(run_dates[-1])
     return wh.read(REPORT).where(F.col("from_date").between(TM.lit_date(first), TM.lit_date(last)))

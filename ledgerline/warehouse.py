@@ -95,7 +95,7 @@ class Warehouse:
         spec = self.spec(name)
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
 
-    def _stage(self, df: DataFrame) -> DataFrame:
+    def stage(self, df: DataFrame) -> DataFrame:
         """Write df to a staging folder made by this run and read it back, cutting lineage."""
         path = f"{self.root}/_staging/{uuid.uuid4().hex}"
         df.write.mode("overwrite").parquet(path)
@@ -110,7 +110,7 @@ class Warehouse:
 
     def overwrite(self, name: str, df: DataFrame) -> int:
         """Replace a whole table; returns the number of rows written."""
-        staged = self._stage(self._conform(name, df))
+        staged = self.stage(self._conform(name, df))
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         writer = staged.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite")
         spec = self.spec(name)
@@ -136,12 +136,7 @@ class Warehouse:
         """
         spec = self.spec(name)
         parts = list(spec.partition_by)
-        before = set()
-        if self.exists(name):
-            before = {
-                tuple(r)
-                for r in self.read(name).where(scope).select(*parts).distinct().collect()
-            }
+        before = self.partitions(name, scope)
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         out = self._conform(name, df).observe(
             obs,
@@ -161,6 +156,27 @@ class Warehouse:
             self._clear_partitions(name, stale)
         return int(metrics["n"])
 
+    def partitions(self, name: str, scope: Column | None = None) -> set[tuple]:
+        """Partition values that hold data files, read from the file listing only."""
+        if not self.exists(name):
+            return set()
+        spec = self.spec(name)
+        parts = list(spec.partition_by)
+        types = {f.name: f.dataType for f in spec.schema.fields}
+        values = set()
+        for path in self.spark.read.schema(spec.schema).parquet(self.path(name)).inputFiles():
+            found = dict(seg.split("=", 1) for seg in path.split("/") if "=" in seg and seg.split("=", 1)[0] in parts)
+            if len(found) == len(parts):
+                values.add(tuple(found[c] for c in parts))
+        if not values:
+            return set()
+        listing = self.spark.createDataFrame(sorted(values), ", ".join(f"{c} string" for c in parts)).select(
+            *[F.col(c).cast(types[c]).alias(c) for c in parts]
+        )
+        if scope is not None:
+            listing = listing.where(scope)
+        return {tuple(r) for r in listing.collect()}
+
     def _clear_partitions(self, name: str, values: list[tuple]) -> None:
         spec = self.spec(name)
         parts = list(spec.partition_by)

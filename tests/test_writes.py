@@ -39,7 +39,7 @@ def test_resume_after_a_partial_day(spark, scratch):
     m.balances(JAN1, JAN31)
     full = sorted(map(tuple, m.mart(BALANCES, JAN1, JAN31).collect()))
     partial = d(2018, 1, 10)
-    truncated = wh._stage(m.mart(BALANCES, partial).orderBy("account_rk").limit(2))
+    truncated = wh.stage(m.mart(BALANCES, partial).orderBy("account_rk").limit(2))
     wh.replace_partitions(BALANCES, truncated, F.col("on_date") == F.lit(partial))
     later = m.mart(BALANCES, partial + dt.timedelta(days=1), JAN31).limit(0)
     wh.replace_partitions(BALANCES, later, F.col("on_date") > F.lit(partial))
