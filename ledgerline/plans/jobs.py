@@ -338,6 +338,15 @@ def month_close(spark: SparkSession, source_dir: str, run_date=REPORT_DATE, root
     return m.month_close(run_date).select(*MONTH_CLOSE_COLUMNS)
 
 
+def balance_quarantine(spark: SparkSession, source_dir: str, start=BALANCE_SPAN[0], end=BALANCE_SPAN[1]) -> DataFrame:
+    """Accounts a balance range over [start, end] leaves out because two of their
+    versions are valid on one day, with how many versions the range sees."""
+    versions = B.period_versions(_detail(spark, source_dir, "md_account_d"), [(as_date(start), as_date(end), as_date(start))])
+    return versions.where(F.col("bad") == 1).groupBy("account_rk").agg(F.count(F.lit(1)).alias("versions")).select(
+        "account_rk", TM.lit_date(start).alias("from_date"), TM.lit_date(end).alias("to_date"), "versions"
+    )
+
+
 def balance_snapshot_diff(spark: SparkSession, source_dir: str, start=BALANCE_SPAN[0], end=BALANCE_SPAN[1]) -> DataFrame:
     snaps = _detail(spark, source_dir, "ft_balance_f")
     rates = _detail(spark, source_dir, "md_exchange_rate_d")

@@ -8,6 +8,7 @@ A successful load logs the number of extract lines read, repeated keys counted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerline.audit import run_logged
 from ledgerline.operators.extracts import (
@@ -41,13 +42,21 @@ def _load(wh: Warehouse, extract: DataFrame, extract_name: str, mode: str) -> in
         lines = check(extract, spec)
         rows = typed(extract, spec)
         if mode == "replace":
-            merged = rows.select(*columns)
+            wh.overwrite(spec.table, rows.select(*columns), reads_target=False)
         elif mode == "partial":
             file_columns = [f.target for f in spec.fields]
-            merged = merge_ledger(wh.read(spec.table), rows, columns, file_columns)
+            wh.overwrite(spec.table, merge_ledger(wh.read(spec.table), rows, columns, file_columns))
+        elif table.partition_by and set(table.partition_by) <= set(spec.key):
+            # Only the partitions (days) named by the extract change: merge those and
+            # swap them in, leaving every other day untouched.
+            part = table.partition_by[0]
+            days = [r[0] for r in rows.select(part).distinct().collect()]
+            if days:
+                scope = F.col(part).isin(days)
+                merged = merge_last_wins(wh.read(spec.table).where(scope), rows, spec.key, columns)
+                wh.replace_partitions(spec.table, merged, scope)
         else:
-            merged = merge_last_wins(wh.read(spec.table), rows, spec.key, columns)
-        wh.overwrite(spec.table, merged)
+            wh.overwrite(spec.table, merge_last_wins(wh.read(spec.table), rows, spec.key, columns))
         return lines
 
     return run_logged(wh, spec.table, job)

@@ -10,7 +10,9 @@ import datetime as dt
 from pathlib import Path
 
 from ledgerline.functions.dates import as_date, report_period
+from ledgerline.operators.extracts import EXTRACTS
 from ledgerline.plans import jobs as J
+from ledgerline.plans.load_sql import load_outcome_sql, load_sql, violations_sql
 
 SQL_DIR = Path(__file__).with_name("sql")
 
@@ -100,6 +102,7 @@ def reference_queries() -> dict[str, str]:
         "report_export": _report_based("report_export"),
         "report_adjust": _report_based("report_adjust"),
         "report_round_trip": _report_based("report_adjust"),
+        "report_import": report_sql(J.REPORT_DATE),
         "report_compare": _report_based("report_compare"),
         "report_consistency": _report_based("report_consistency"),
         "open_close_balances": _fmt(
@@ -117,7 +120,24 @@ def reference_queries() -> dict[str, str]:
             start=J.BALANCE_SPAN[0], end=J.BALANCE_SPAN[1],
         ),
         "report_excluded_accounts": _fmt("report_excluded_accounts", from_date=start, to_date=end),
+        "balance_quarantine": _fmt("balance_quarantine", start=J.BALANCE_SPAN[0], end=J.BALANCE_SPAN[1]),
         "balance_resume": balance_sql(J.RANGE_START, J.RANGE_END),
+        "load_balances": load_sql("balance_extract"),
+        "load_postings": load_sql("posting_extract"),
+        "load_accounts": load_sql("account_extract"),
+        "load_rates": load_sql("rate_extract"),
+        "load_currencies": load_sql("currency_extract", target_empty=True),
+        "load_ledger_accounts": (
+            "SELECT ledger_account, start_date, chapter, ledger1_account, ledger_account_name, end_date FROM ("
+            + load_sql("ledger_extract") + ")"
+        ),
+        "load_detail_layer": load_outcome_sql(),
+        "load_audit_log": (
+            "SELECT table_name AS file_name, rows_read AS count_row, failed FROM (" + load_outcome_sql() + ")"
+        ),
+        "extract_violations": "\nUNION ALL\n".join(
+            f"SELECT * FROM ({violations_sql(name)})" for name in EXTRACTS
+        ),
         "month_close_restart": _report_based("month_close"),
         "turnover_stream": turnover_sql(dt.date(1900, 1, 1), dt.date(2999, 12, 31)),
         "balance_stream": balance_sql(*J.BALANCE_SPAN),

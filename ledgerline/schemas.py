@@ -193,8 +193,8 @@ class TableSpec:
 TABLES = {
     spec.name: spec
     for spec in (
-        TableSpec("ft_balance_f", "ds", FT_BALANCE_F, ("on_date", "account_rk")),
-        TableSpec("ft_posting_f", "ds", FT_POSTING_F),
+        TableSpec("ft_balance_f", "ds", FT_BALANCE_F, ("on_date", "account_rk"), partition_by=("on_date",)),
+        TableSpec("ft_posting_f", "ds", FT_POSTING_F, partition_by=("oper_date",)),
         TableSpec("md_account_d", "ds", MD_ACCOUNT_D, ("data_actual_date", "account_rk")),
         TableSpec("md_currency_d", "ds", MD_CURRENCY_D, ("currency_rk", "data_actual_date")),
         TableSpec("md_exchange_rate_d", "ds", MD_EXCHANGE_RATE_D, ("data_actual_date", "currency_rk")),

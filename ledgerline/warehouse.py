@@ -108,9 +108,10 @@ class Warehouse:
             p, fs = _hadoop_path(self.spark, self._made.pop())
             fs.delete(p, True)
 
-    def overwrite(self, name: str, df: DataFrame) -> int:
-        """Replace a whole table; returns the number of rows written."""
-        staged = self.stage(self._conform(name, df))
+    def overwrite(self, name: str, df: DataFrame, reads_target: bool = True) -> int:
+        """Replace a whole table; returns the number of rows written. A frame that
+        reads the table it replaces is staged first."""
+        staged = self.stage(self._conform(name, df)) if reads_target else self._conform(name, df)
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         writer = staged.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite")
         spec = self.spec(name)
