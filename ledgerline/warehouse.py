@@ -202,6 +202,26 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
             self.spark.catalog.dropTempView(empty)
 
+    def register_tables(self, prefix: str = "") -> list[str]:
+        """Declare every table in the session catalog: one database per layer
+        (``ds``, ``dm``, ``logs``, each with ``prefix``) holding external Parquet
+        tables over this warehouse's folders, partitioned as stored. Returns the
+        qualified table names."""
+        names = []
+        for spec in TABLES.values():
+            db = f"{prefix}{spec.layer}"
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
+            parts = f" PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
+            qualified = f"{db}.{spec.name}"
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {qualified} ({cols}) USING parquet{parts} LOCATION '{self.path(spec.name)}'"
+            )
+            if spec.partition_by and self.exists(spec.name):
+                self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+            names.append(qualified)
+        return names
+
     def copy_from(self, name: str, df: DataFrame) -> None:
         """Initialise a table from another source (no self-read, so no staging)."""
         spec = self.spec(name)

@@ -1,6 +1,7 @@
 """Partition replacement, reruns, empty days and restarts of stored marts."""
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -47,3 +48,33 @@ def test_resume_after_a_partial_day(spark, scratch):
     assert max(m.complete_days(JAN1, JAN31)) == d(2018, 1, 9)
     m.resume_balances(JAN1, JAN31)
     assert sorted(map(tuple, m.mart(BALANCES, JAN1, JAN31).collect())) == full
+
+
+def test_tables_register_in_the_catalog(spark, scratch):
+    src = L.write_source(spark, f"{scratch}/source")
+    wh = Warehouse(spark, f"{scratch}/wh")
+    m = Marts(wh, src)
+    m.seed(d(2017, 12, 31))
+    names = wh.register_tables(prefix="t_")
+    assert "t_dm.dm_account_balance_f" in names and "t_logs.data_load_log" in names
+    assert spark.sql("SELECT COUNT(*) FROM t_dm.dm_account_balance_f WHERE on_date = DATE'2017-12-31'").first()[0] == 6
+    assert spark.table("t_dm.dm_f101_round_f").count() == 0
+
+
+def test_upsert_rewrites_only_touched_days(spark, scratch):
+    from ledgerline.plans import loads
+
+    wh = Warehouse(spark, f"{scratch}/wh")
+    wh.copy_from("ft_balance_f", spark.createDataFrame(
+        [(d(2018, 1, 1), 1, 1, None), (d(2018, 1, 2), 1, 1, None)], S.FT_BALANCE_F))
+    untouched = sorted(p for p in wh.spark.read.parquet(wh.path("ft_balance_f")).inputFiles() if "2018-01-01" in p)
+    extract = spark.createDataFrame(
+        [(1, "2018-01-02", "1", "2", "3.5")],  # made-up extract line
+        "LINE_NO long, ON_DATE string, ACCOUNT_RK string, CURRENCY_RK string, BALANCE_OUT string",
+    )
+    loads.load_balances(wh, extract)
+    after = sorted(p for p in wh.spark.read.parquet(wh.path("ft_balance_f")).inputFiles() if "2018-01-01" in p)
+    assert after == untouched
+    assert sorted(map(tuple, wh.read("ft_balance_f").collect())) == [
+        (d(2018, 1, 1), 1, 1, None), (d(2018, 1, 2), 1, 2, Decimal("3.5")),
+    ]
