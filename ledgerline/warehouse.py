@@ -95,6 +95,14 @@ class Warehouse:
         spec = self.spec(name)
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
 
+    def _clustered(self, name: str, df: DataFrame) -> DataFrame:
+        """Gather each partition's rows into few files before a partitioned write.
+        The rebalance hint lets adaptive execution split a heavy day across tasks
+        and merge light ones, so a day-partitioned table gets neither tasks x days
+        small files nor one oversized task for a busy day."""
+        parts = self.spec(name).partition_by
+        return df.hint("rebalance", *parts) if parts else df
+
     def stage(self, df: DataFrame) -> DataFrame:
         """Write df to a staging folder made by this run and read it back, cutting lineage."""
         path = f"{self.root}/_staging/{uuid.uuid4().hex}"
@@ -111,7 +119,8 @@ class Warehouse:
     def overwrite(self, name: str, df: DataFrame, reads_target: bool = True) -> int:
         """Replace a whole table; returns the number of rows written. A frame that
         reads the table it replaces is staged first."""
-        staged = self.stage(self._conform(name, df)) if reads_target else self._conform(name, df)
+        conformed = self._clustered(name, self._conform(name, df))
+        staged = self.stage(conformed) if reads_target else conformed
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         writer = staged.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite")
         spec = self.spec(name)
@@ -139,7 +148,7 @@ class Warehouse:
         parts = list(spec.partition_by)
         before = self.partitions(name, scope)
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        out = self._conform(name, df).observe(
+        out = self._clustered(name, self._conform(name, df)).observe(
             obs,
             F.count(F.lit(1)).alias("n"),
             F.collect_set(F.struct(*parts)).alias("parts"),
@@ -225,7 +234,7 @@ class Warehouse:
     def copy_from(self, name: str, df: DataFrame) -> None:
         """Initialise a table from another source (no self-read, so no staging)."""
         spec = self.spec(name)
-        writer = self._conform(name, df).write.mode("overwrite")
+        writer = self._clustered(name, self._conform(name, df)).write.mode("overwrite")
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
         writer.parquet(self.path(name))
