@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.money import amount
 from ledgerline.functions.text import code_points
 from ledgerline.operators.report import ledger_prefix_number
-from ledgerline.operators.temporal import clipped_days, interval_overlaps, lit_date, sized_broadcast
+from ledgerline.operators.temporal import clipped_days, daily_rates, interval_overlaps, lit_date, sized_broadcast
 from ledgerline.schemas import ASSET, LIABILITY, LOCAL_CODES
 
 POSTING_COLUMNS = ["oper_date", "credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount"]
@@ -115,8 +115,6 @@ def rate_interval_overlaps(rates: DataFrame) -> DataFrame:
 
 def daily_rate_grid(rates: DataFrame, start, end) -> DataFrame:
     """Rate of every currency on every day of [start, end]; 1 where none applies."""
-    from ledgerline.operators.temporal import daily_rates
-
     days = F.sequence(lit_date(start), lit_date(end))
     grid = rates.select("currency_rk").distinct().select("currency_rk", F.explode(days).alias("on_date"))
     found = daily_rates(rates, start, end)

@@ -86,8 +86,15 @@ def trial_balance_periods(accounts: DataFrame, ledger: DataFrame, opening: DataF
         F.array(*[F.when(F.col("on_date").between(lit_date(s), lit_date(e)), lit_date(s)) for s, e, _ in bounds]),
         lambda x: x.isNotNull(),
     )
+    first_day = min(s for s, _, _ in bounds)
+    last_first_day = max(s for s, _, _ in bounds)
+    last_day = max(e for _, e, _ in bounds)
+    # Plain range filters first, so that they reach the scans; the per-period split follows.
+    candidates = accounts.where(
+        (F.col("data_actual_date") <= lit_date(last_first_day)) & (F.col("data_actual_end_date") >= lit_date(first_day))
+    )
     versions = _measure_rows(
-        accounts.select("*", F.explode(valid_in).alias("period")),
+        candidates.select("*", F.explode(valid_in).alias("period")),
         period=F.col("period"),
         is_version=F.lit(1),
         currency_code=F.col("currency_code"),
@@ -105,7 +112,9 @@ def trial_balance_periods(accounts: DataFrame, ledger: DataFrame, opening: DataF
         _measure_rows(close_rows, period=close_period, balance_out=F.col("balance_out_rub"))
     ).unionByName(
         _measure_rows(
-            turnover_rows.select("*", F.explode(in_period).alias("period")),
+            turnover_rows.where(F.col("on_date").between(lit_date(first_day), lit_date(last_day))).select(
+                "*", F.explode(in_period).alias("period")
+            ),
             period=F.col("period"),
             turn_deb=F.col("debet_amount_rub"),
             turn_cre=F.col("credit_amount_rub"),

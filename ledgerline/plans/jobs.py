@@ -11,17 +11,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.audit import run_logged
-from ledgerline.functions.dates import add_months, as_date, period_bound_columns, report_period
+from ledgerline.functions.dates import as_date, period_bound_columns, report_period
+from ledgerline.functions.money import rate_or_one, to_roubles, zero
 from ledgerline.operators import balances as B
 from ledgerline.operators import checks as C
 from ledgerline.operators import report as R
 from ledgerline.operators import temporal as TM
 from ledgerline.operators import turnover as T
-from ledgerline.operators.extracts import EXTRACTS, LoadRejected, typed, violations
+from ledgerline.operators.extracts import EXTRACTS, LoadRejected, check, typed, violations
 from ledgerline.plans import loads as L
 from ledgerline.plans.marts import BALANCES, REPORT, TURNOVER, Marts
 from ledgerline.plans.report_files import round_trip, write_report_csv
@@ -61,8 +62,6 @@ def snapshots_in_roubles(spark: SparkSession, source_dir: str) -> DataFrame:
     else:
         day_rates = TM.rate_lookup(rates, bounds[0], bounds[1])
     joined = snaps.join(day_rates, ["currency_rk", "on_date"], "left")
-    from ledgerline.functions.money import rate_or_one, to_roubles
-
     return joined.select(
         "on_date", "account_rk", "currency_rk", "balance_out",
         to_roubles("balance_out", rate_or_one("reduced_cource")).alias("balance_out_rub"),
@@ -230,8 +229,6 @@ def account_statement(spark: SparkSession, source_dir: str, start=RANGE_START, e
         _detail(spark, source_dir, "md_account_d"), seed.select("account_rk", "balance_out"),
         tv.select("on_date", "account_rk", "credit_amount", "debet_amount"), snaps, rates, start, end,
     )
-    from pyspark.sql import Window
-
     days = bal.select("on_date", "account_rk", "balance_out", "balance_out_rub", F.lit(1).alias("_in")).unionByName(
         seed.select("on_date", "account_rk", "balance_out", "balance_out_rub", F.lit(0).alias("_in"))
     )
@@ -241,8 +238,6 @@ def account_statement(spark: SparkSession, source_dir: str, start=RANGE_START, e
         "opening", F.when(prev_day == F.date_sub("on_date", 1), F.lag("balance_out").over(w))
     ).where(F.col("_in") == 1)
     joined = opened.join(tv, ["on_date", "account_rk"], "left")
-    from ledgerline.functions.money import zero
-
     return joined.select(
         "on_date", "account_rk", "opening",
         F.col("debet_amount").alias("debet"), F.col("credit_amount").alias("credit"),
@@ -461,8 +456,6 @@ def extract_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def parsed_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The posting extract parsed as its load does; fails on any broken field."""
-    from ledgerline.operators.extracts import check
-
     spec = EXTRACTS["posting_extract"]
     extract = read_extract(spark, source_dir, "posting_extract")
     check(extract, spec)
@@ -492,7 +485,3 @@ def refresh_from_date(spark: SparkSession, source_dir: str, start=RANGE_START, e
         pass  # logged; postings unchanged
     m.refresh_from(old, start, end)
     return m.mart(BALANCES, start, end).select(*BALANCE_COLUMNS)
-
-
-def month_dates(first: dt.date, months: int) -> list[dt.date]:
-    return [add_months(first, i) for i in range(months)]

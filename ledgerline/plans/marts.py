@@ -126,7 +126,7 @@ class Marts:
             return set()
         return {r.step for r in rows if r.finished_at >= begun and r.step != "begin"}
 
-    def _mark(self, job: str, run_key: str, step: str) -> None:
+    def mark_step(self, job: str, run_key: str, step: str) -> None:
         row = (job, run_key, step, dt.datetime.now())
         self.wh.append("job_steps", self.spark.createDataFrame([row], JOB_STEPS))
 
@@ -143,22 +143,22 @@ class Marts:
         key = as_date(run_date).isoformat()
         done = self._done_steps("month_close", key) if restart else set()
         if not restart or not self._has_begun("month_close", key):
-            self._mark("month_close", key, "begin")
+            self.mark_step("month_close", key, "begin")
         if "seed" not in done:
             self.seed(eve)
-            self._mark("month_close", key, "seed")
+            self.mark_step("month_close", key, "seed")
         if "turnover" not in done:
             self.turnover(start, end)
-            self._mark("month_close", key, "turnover")
+            self.mark_step("month_close", key, "turnover")
         if "balances" not in done:
             if restart:
                 self.resume_balances(start, end)
             else:
                 self.balances(start, end)
-            self._mark("month_close", key, "balances")
+            self.mark_step("month_close", key, "balances")
         if "report" not in done:
             self.report(run_date)
-            self._mark("month_close", key, "report")
+            self.mark_step("month_close", key, "report")
         return self.report_rows(run_date)
 
     def _has_begun(self, job: str, run_key: str) -> bool:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import iso_date
 from ledgerline.operators.report import adjust_first, with_position
-from ledgerline.schemas import DM_F101_ROUND_F, REPORT_KEY, REPORT_MEASURES
-from ledgerline.warehouse import Warehouse, path_exists
+from ledgerline.schemas import DM_F101_ROUND_F, REPORT_MEASURES
+from ledgerline.warehouse import Warehouse
 
 COPY = "dm_f101_round_f_v2"
 CSV_OPTIONS = {
@@ -92,10 +92,3 @@ def round_trip(wh: Warehouse, report: DataFrame, delta: str = "1000") -> DataFra
     write_report_csv(adjust_first(exported, "balance_in_rub", delta), change_path)
     import_report(wh, change_path)
     return wh.read(COPY)
-
-
-def csv_file_exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path + "/_SUCCESS")
-
-
-__all__ = ["write_report_csv", "read_report_csv", "import_report", "round_trip", "REPORT_KEY"]
