@@ -112,12 +112,15 @@ def trial_balance_periods(accounts: DataFrame, ledger: DataFrame, opening: DataF
         _measure_rows(close_rows, period=close_period, balance_out=F.col("balance_out_rub"))
     ).unionByName(
         _measure_rows(
-            turnover_rows.where(F.col("on_date").between(lit_date(first_day), lit_date(last_day))).select(
-                "*", F.explode(in_period).alias("period")
-            ),
+            # Summed per account and period first: partial aggregation sends one row per
+            # account and task instead of one per account and day.
+            turnover_rows.where(F.col("on_date").between(lit_date(first_day), lit_date(last_day)))
+            .select("account_rk", "debet_amount_rub", "credit_amount_rub", F.explode(in_period).alias("period"))
+            .groupBy("account_rk", "period")
+            .agg(F.sum("debet_amount_rub").alias("turn_deb"), F.sum("credit_amount_rub").alias("turn_cre")),
             period=F.col("period"),
-            turn_deb=F.col("debet_amount_rub"),
-            turn_cre=F.col("credit_amount_rub"),
+            turn_deb=F.col("turn_deb").cast("decimal(23,8)"),
+            turn_cre=F.col("turn_cre").cast("decimal(23,8)"),
         )
     )
     per_account = Window.partitionBy("account_rk", "period")
