@@ -45,3 +45,12 @@ def test_balance_plan_does_not_grow_with_the_range(spark, scratch):
     long = _plan(_balances(detail, d(2018, 1, 1), d(2018, 6, 30)))
     assert short.count("Exchange") == long.count("Exchange")
     assert short.count("Window") == long.count("Window")
+
+
+def test_turnover_combines_before_its_shuffle(spark, scratch):
+    detail = Detail(spark, L.write_source(spark, f"{scratch}/source"))
+    tv = T.turnover(detail.ft_posting_f, detail.ft_balance_f, detail.md_exchange_rate_d, d(2018, 1, 1), d(2018, 1, 31))
+    plan = _plan(tv)
+    # A busy account is summed per task before any row moves.
+    assert "partial_sum" in plan
+    assert plan.index("Exchange") < plan.rindex("partial_sum")
