@@ -122,7 +122,12 @@ class Warehouse:
         conformed = self._clustered(name, self._conform(name, df))
         staged = self.stage(conformed) if reads_target else conformed
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        writer = staged.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite")
+        # Static mode whatever the session says: a whole-table overwrite drops every old partition.
+        writer = (
+            staged.observe(obs, F.count(F.lit(1)).alias("n"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+        )
         spec = self.spec(name)
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
@@ -234,7 +239,10 @@ class Warehouse:
     def copy_from(self, name: str, df: DataFrame) -> None:
         """Initialise a table from another source (no self-read, so no staging)."""
         spec = self.spec(name)
-        writer = self._clustered(name, self._conform(name, df)).write.mode("overwrite")
+        writer = (
+            self._clustered(name, self._conform(name, df)).write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+        )
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
         writer.parquet(self.path(name))

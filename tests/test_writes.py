@@ -78,3 +78,21 @@ def test_upsert_rewrites_only_touched_days(spark, scratch):
     assert sorted(map(tuple, wh.read("ft_balance_f").collect())) == [
         (d(2018, 1, 1), 1, 1, None), (d(2018, 1, 2), 1, 2, Decimal("3.5")),
     ]
+
+
+def test_full_refresh_drops_absent_days_under_any_session_mode(spark, scratch):
+    from ledgerline.plans import loads
+
+    wh = Warehouse(spark, f"{scratch}/wh")
+    wh.copy_from("ft_posting_f", spark.createDataFrame(L.POSTINGS, S.FT_POSTING_F))
+    extract = spark.createDataFrame(
+        [(1, "02-01-2018", "1", "2", "1", "1")],  # made-up extract line
+        "LINE_NO long, OPER_DATE string, CREDIT_ACCOUNT_RK string, DEBET_ACCOUNT_RK string, "
+        "CREDIT_AMOUNT string, DEBET_AMOUNT string",
+    )
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        loads.load_postings(wh, extract)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert [r.oper_date for r in wh.read("ft_posting_f").collect()] == [d(2018, 1, 2)]
