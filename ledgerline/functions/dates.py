@@ -16,17 +16,23 @@ def blank_to_null(col: Column) -> Column:
     return F.when(col != F.lit(""), col)
 
 
+def _checked(text: Column, shape_ok: Column, fmt: str) -> Column:
+    """Parse ``text`` with ``fmt`` and keep the date only if the original has the
+    right shape and the date prints back to the same text, so that an impossible
+    day is NULL under any parser setting."""
+    parsed = F.try_to_date(text, fmt)
+    return F.when(shape_ok & (F.date_format(parsed, fmt) == text), parsed)
+
+
 def iso_date(text: Column) -> Column:
     """yyyy-mm-dd text to a date; anything else (wrong shape, impossible day) is NULL."""
-    return F.when(text.rlike(ISO_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+    return _checked(text, text.rlike(ISO_PATTERN), "yyyy-MM-dd")
 
 
 def day_first_date(text: Column) -> Column:
-    """dd-mm-yyyy or dd.mm.yyyy text to a date; anything else is NULL."""
-    return F.when(
-        text.rlike(DAY_FIRST_PATTERN),
-        F.try_to_date(F.translate(text, ".", "-"), "dd-MM-yyyy"),
-    )
+    """dd-mm-yyyy or dd.mm.yyyy text (one separator throughout) to a date; anything
+    else is NULL."""
+    return _checked(F.translate(text, ".", "-"), text.rlike(DAY_FIRST_PATTERN), "dd-MM-yyyy")
 
 
 def as_date(value: str | dt.date) -> dt.date:

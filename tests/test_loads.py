@@ -151,3 +151,15 @@ def test_detail_layer_goes_on_after_a_failure(spark, scratch):
     ]
     again = loads.load_detail_layer(wh, extracts)
     assert again == outcome and wh.read("ft_posting_f").count() == 1
+
+
+def test_dates_reject_mixed_separators_and_impossible_days(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerline.functions.dates import day_first_date, iso_date
+
+    df = spark.createDataFrame(
+        [("05-12.2017", "2018-02-30"), ("05.12.2017", "2018-02-28"), ("31-04-2018", "2018-2-01")], "a string, b string"
+    )
+    got = [(r.a, r.b) for r in df.select(day_first_date(F.col("a")).alias("a"), iso_date(F.col("b")).alias("b")).collect()]
+    assert got == [(None, None), (d(2017, 12, 5), d(2018, 2, 28)), (None, None)]
