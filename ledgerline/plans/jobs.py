@@ -216,15 +216,18 @@ def balance_range(spark: SparkSession, source_dir: str, start=RANGE_START, end=R
     return m.mart(BALANCES, start, end).select(*BALANCE_COLUMNS)
 
 
-def account_statement(spark: SparkSession, source_dir: str, start=RANGE_START, end=RANGE_END) -> DataFrame:
-    """Per account and day: opening, raw and converted turnover, closing."""
+def account_statement(spark: SparkSession, source_dir: str, start=RANGE_START, end=RANGE_END,
+                      root: str | None = None) -> DataFrame:
+    """Per account and day: opening, raw and converted turnover, closing. The
+    turnover feeds both the balances and the statement, so it is written once to
+    the job's staging area instead of aggregating the postings twice."""
     start, end = as_date(start), as_date(end)
     eve = start - dt.timedelta(days=1)
     snaps = _detail(spark, source_dir, "ft_balance_f")
     rates = _detail(spark, source_dir, "md_exchange_rate_d")
     postings = _detail(spark, source_dir, "ft_posting_f")
     seed = B.opening_balances(snaps, rates, eve)
-    tv = T.turnover(postings, snaps, rates, start, end)
+    tv = warehouse(spark, "account_statement", root).stage(T.turnover(postings, snaps, rates, start, end))
     bal, _ = B.balance_range(
         _detail(spark, source_dir, "md_account_d"), seed.select("account_rk", "balance_out"),
         tv.select("on_date", "account_rk", "credit_amount", "debet_amount"), snaps, rates, start, end,
