@@ -151,7 +151,11 @@ class Marts:
             self.turnover(start, end)
             self.mark_step("month_close", key, "turnover")
         if "balances" not in done:
-            if restart:
+            # Stored days are trusted only when this attempt's balance step had begun:
+            # days left by an earlier run were carried from older turnover.
+            begun = "balances_begun" in done
+            self.mark_step("month_close", key, "balances_begun")
+            if restart and begun:
                 self.resume_balances(start, end)
             else:
                 self.balances(start, end)

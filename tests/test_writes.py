@@ -96,3 +96,32 @@ def test_full_refresh_drops_absent_days_under_any_session_mode(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     assert [r.oper_date for r in wh.read("ft_posting_f").collect()] == [d(2018, 1, 2)]
+
+
+def test_restart_does_not_trust_days_from_an_earlier_run(spark, scratch):
+    src = L.write_source(spark, f"{scratch}/source")
+    wh = Warehouse(spark, f"{scratch}/wh")
+    m = Marts(wh, src)
+    run_date = d(2018, 2, 1)
+    first = sorted(map(tuple, m.month_close(run_date).collect()))
+    # New postings arrive; a new attempt stops right after its turnover step.
+    changed = [p for p in L.POSTINGS if p[0] != d(2018, 1, 4)]
+    wh.copy_from("ft_posting_f", spark.createDataFrame(changed, S.FT_POSTING_F))
+    key = run_date.isoformat()
+    m.mark_step("month_close", key, "begin")
+    m.seed(d(2017, 12, 31))
+    m.mark_step("month_close", key, "seed")
+    m.turnover(JAN1, JAN31)
+    m.mark_step("month_close", key, "turnover")
+    restarted = sorted(map(tuple, m.month_close(run_date, restart=True).collect()))
+    fresh = sorted(map(tuple, Marts(Warehouse(spark, f"{scratch}/wh2"), src).month_close(run_date).collect()))
+    assert restarted != first
+    assert restarted == sorted(map(tuple, _with_postings(spark, scratch, changed, run_date)))
+    assert fresh == first
+
+
+def _with_postings(spark, scratch, postings, run_date):
+    wh = Warehouse(spark, f"{scratch}/wh3")
+    src = L.write_source(spark, f"{scratch}/source3")
+    wh.copy_from("ft_posting_f", spark.createDataFrame(postings, S.FT_POSTING_F))
+    return Marts(wh, src).month_close(run_date).collect()
