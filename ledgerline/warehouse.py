@@ -224,7 +224,7 @@ class Warehouse:
         names = []
         for spec in TABLES.values():
             db = f"{prefix}{spec.layer}"
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{self.root}/{spec.layer}'")
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
             parts = f" PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
             qualified = f"{db}.{spec.name}"
