@@ -122,6 +122,10 @@ def reference_queries() -> dict[str, str]:
         "report_excluded_accounts": _fmt("report_excluded_accounts", from_date=start, to_date=end),
         "balance_quarantine": _fmt("balance_quarantine", start=J.BALANCE_SPAN[0], end=J.BALANCE_SPAN[1]),
         "balance_resume": balance_sql(J.RANGE_START, J.RANGE_END),
+        "refresh_from_date": (
+            f"WITH reloaded AS ({load_sql('posting_extract')}) "
+            f"SELECT * FROM ({balance_sql(J.RANGE_START, J.RANGE_END).replace('FROM ft_posting_f', 'FROM reloaded')})"
+        ),
         "load_balances": load_sql("balance_extract"),
         "load_postings": load_sql("posting_extract"),
         "load_accounts": load_sql("account_extract"),
