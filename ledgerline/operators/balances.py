@@ -16,6 +16,10 @@ computed for a whole date range in one plan:
 
 A window partition holds one account, with at most one row per day, so a busy
 account cannot skew it: its postings were already summed per day.
+
+``balance_periods`` runs several independent periods (each with its own seed, for
+instance every month of a year seeded from its eve) in the same single shuffle,
+keyed by (account, period); ``balance_range`` is its one-period case.
 """
 
 from __future__ import annotations
