@@ -18,7 +18,7 @@ from ledgerline.functions.dates import as_date, report_period
 from ledgerline.operators import balances as B
 from ledgerline.operators import report as R
 from ledgerline.operators import turnover as T
-from ledgerline.operators.temporal import lit_date
+from ledgerline.operators.temporal import lit_date, sized_broadcast
 from ledgerline.schemas import JOB_STEPS
 from ledgerline.sources.detail import read_detail
 from ledgerline.warehouse import Warehouse
@@ -90,6 +90,30 @@ class Marts:
 
         return run_logged(self.wh, BALANCES, job)
 
+    def balances_for(self, touched: DataFrame, start, end, quarantine_from) -> int:
+        """Rewrite the days of [start, end] after postings of the accounts in
+        ``touched`` (one column, account_rk) changed: only those accounts are
+        recomputed, every other account's stored rows are carried over, and each
+        day partition is replaced whole. The quarantine is left as the full run
+        wrote it, since account versions did not change."""
+        start, end = as_date(start), as_date(end)
+        if start > end:
+            return 0
+        keys = sized_broadcast(touched.select("account_rk").distinct())
+
+        def only(df: DataFrame) -> DataFrame:
+            return df.join(keys, "account_rk", "left_semi")
+
+        seed = only(self.mart(BALANCES, start - ONE_DAY).select("account_rk", "balance_out"))
+        raw = only(self.mart(TURNOVER, start, end).select("on_date", "account_rk", "credit_amount", "debet_amount"))
+        rows, _ = B.balance_range(
+            only(self.ds("md_account_d")), seed, raw, only(self.ds("ft_balance_f")), self.ds("md_exchange_rate_d"),
+            start, end, quarantine_from=quarantine_from,
+        )
+        kept = self.mart(BALANCES, start, end).join(keys, "account_rk", "left_anti").select(*rows.columns)
+        scope = F.col("on_date").between(lit_date(start), lit_date(end))
+        return run_logged(self.wh, BALANCES, lambda: self.wh.replace_partitions(BALANCES, kept.unionByName(rows), scope))
+
     def balance_day(self, day) -> int:
         """One day of the balance mart from the stored day before and the stored turnover."""
         day = as_date(day)
