@@ -125,3 +125,15 @@ def _with_postings(spark, scratch, postings, run_date):
     src = L.write_source(spark, f"{scratch}/source3")
     wh.copy_from("ft_posting_f", spark.createDataFrame(postings, S.FT_POSTING_F))
     return Marts(wh, src).month_close(run_date).collect()
+
+
+def test_emptied_day_is_no_longer_a_partition(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    rows = [(d(2018, 1, 1), 1, None, None, None, None), (d(2018, 1, 2), 1, None, None, None, None)]
+    wh.replace_partitions("dm_account_turnover_f", spark.createDataFrame(rows, S.DM_ACCOUNT_TURNOVER_F),
+                          F.col("on_date").between(F.lit(JAN1), F.lit(d(2018, 1, 2))))
+    assert wh.partitions("dm_account_turnover_f") == {(d(2018, 1, 1),), (d(2018, 1, 2),)}
+    wh.replace_partitions("dm_account_turnover_f", spark.createDataFrame(rows[:1], S.DM_ACCOUNT_TURNOVER_F),
+                          F.col("on_date").between(F.lit(JAN1), F.lit(d(2018, 1, 2))))
+    assert wh.partitions("dm_account_turnover_f") == {(d(2018, 1, 1),)}
+    assert [r.on_date for r in wh.read("dm_account_turnover_f").collect()] == [d(2018, 1, 1)]
