@@ -106,6 +106,7 @@ def judge_rows(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         failed.alias("base_failed"), (~failed & (score >= MIN_SCORE)).alias("kept"),
     )
 
+
 def judge_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """Text measures and a verdict for every document; `trusted` names good ones by doc_id.
 
@@ -119,4 +120,6 @@ def judge_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """The documents that pass, with all their columns."""
-    return judge_rows(docs, trusted).where("kept").select("row.*")
+    # A filter would be pushed below the measures and spell them out again inside each other.
+    passed = F.when(F.col("kept"), F.array("row"))
+    return judge_rows(docs, trusted).select(F.explode(passed).alias("row")).select("row.*")
