@@ -35,7 +35,7 @@ def run_logged(wh: Warehouse, file_name: str, job: Callable[[], int]) -> int:
     try:
         count = job()
     except Exception as exc:
-        _log_row(wh, file_name, start, dt.datetime.now(), 0, f"{type(exc).__name__}: {exc}"[:4000])
+        _log_row(wh, file_name, start, dt.datetime.now(), 0, f"{type(exc).__name__}: {exc}")
         raise
     _log_row(wh, file_name, start, dt.datetime.now(), count, None)
     return count

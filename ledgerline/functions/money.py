@@ -19,6 +19,13 @@ def rate_or_one(rate: Column | str) -> Column:
     return F.coalesce(rate.cast(RATE), F.lit(1).cast(RATE))
 
 
+def rate_in_force() -> Column:
+    """Rate of a row joined with ``rate_lookup``: 1 where none applies. Several rates in
+    force for the row's currency and day fail the job."""
+    several = F.raise_error(F.concat_ws(" ", F.lit("several exchange rates in force on"), F.col("on_date").cast("string")))
+    return F.when(F.col("rate_matches") > 1, several.cast(RATE)).otherwise(rate_or_one("reduced_cource"))
+
+
 def to_roubles(value: Column | str, rate: Column | str) -> Column:
     """value x rate, exact as decimal(38,16), rounded half away from zero to 8 places."""
     value = F.col(value) if isinstance(value, str) else value

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import as_date
-from ledgerline.functions.money import amount, rate_or_one, signed_delta, to_roubles, zero
+from ledgerline.functions.money import amount, rate_in_force, signed_delta, to_roubles, zero
 from ledgerline.operators.temporal import accounts_valid_on, lit_date, rate_lookup
 from ledgerline.schemas import AMOUNT
 
@@ -44,7 +44,7 @@ def opening_balances(snapshots: DataFrame, rates: DataFrame, day) -> DataFrame:
         "on_date",
         "account_rk",
         amount("balance_out").alias("balance_out"),
-        to_roubles("balance_out", rate_or_one("reduced_cource")).alias("balance_out_rub"),
+        to_roubles("balance_out", rate_in_force()).alias("balance_out_rub"),
     )
 
 
@@ -57,7 +57,7 @@ def opening_balances_on(snapshots: DataFrame, rates: DataFrame, days) -> DataFra
         "on_date",
         "account_rk",
         amount("balance_out").alias("balance_out"),
-        to_roubles("balance_out", rate_or_one("reduced_cource")).alias("balance_out_rub"),
+        to_roubles("balance_out", rate_in_force()).alias("balance_out_rub"),
     )
 
 
@@ -72,7 +72,7 @@ def balance_day(accounts: DataFrame, prior: DataFrame, turnover_rows: DataFrame,
     pb = prior.where(F.col("on_date") == lit_date(eve)).select("account_rk", F.col("balance_out").alias("prior"))
     t = turnover_rows.where(F.col("on_date") == lit_date(day)).select("account_rk", "debet_amount", "credit_amount")
     ac = snapshots.where(F.col("on_date") == lit_date(day)).select("account_rk", "currency_rk")
-    r = rate_lookup(rates, day, day).select("currency_rk", "reduced_cource")
+    r = rate_lookup(rates, day, day).select("currency_rk", "on_date", "reduced_cource", "rate_matches")
     joined = (
         acc.join(pb, "account_rk", "left")
         .join(t, "account_rk", "left")
@@ -85,7 +85,7 @@ def balance_day(accounts: DataFrame, prior: DataFrame, turnover_rows: DataFrame,
         lit_date(day).alias("on_date"),
         "account_rk",
         amount(bal).alias("balance_out"),
-        to_roubles(bal, rate_or_one("reduced_cource")).alias("balance_out_rub"),
+        to_roubles(bal, rate_in_force()).alias("balance_out_rub"),
     )
 
 
@@ -246,7 +246,7 @@ def balance_periods(accounts: DataFrame, seeds: DataFrame, turnover_raw: DataFra
             "on_date",
             "account_rk",
             amount("balance").alias("balance_out"),
-            to_roubles("balance", rate_or_one("reduced_cource")).alias("balance_out_rub"),
+            to_roubles("balance", rate_in_force()).alias("balance_out_rub"),
         )
     )
     return balances, quarantine

@@ -99,8 +99,8 @@ EXTRACTS = {
     )
 }
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _text(f: Field) -> Column:
@@ -109,7 +109,7 @@ def _text(f: Field) -> Column:
 
 def _decimal_ok(text: Column, precision: int, scale: int) -> Column:
     int_part = F.regexp_replace(F.regexp_extract(text, r"^[+-]?([0-9]+)", 1), "^0+", "")
-    frac = F.regexp_extract(text, r"\.([0-9]+)$", 1)
+    frac = F.regexp_extract(text, r"\.([0-9]+)\z", 1)
     return text.rlike(DECIMAL_PATTERN) & (F.length(frac) <= scale) & (F.length(int_part) <= precision - scale)
 
 
@@ -171,9 +171,7 @@ def check(extract: DataFrame, spec: ExtractSpec) -> int:
         broken = broken + F.count_if(field_rule(f).isNotNull())
     row = extract.agg(F.count(F.lit(1)).alias("lines"), broken.alias("broken")).first()
     if row["broken"]:
-        sample = violations(extract, spec).orderBy("line_no", "column_name").limit(5).collect()
-        detail = "; ".join(f"line {r.line_no} {r.column_name}: {r.rule}" for r in sample)
-        raise LoadRejected(f"{spec.extract}: {row['broken']} broken field(s), e.g. {detail}")
+        raise LoadRejected(f"{spec.extract}: {row['broken']} broken field(s); extract_violations lists them")
     return int(row["lines"])
 
 

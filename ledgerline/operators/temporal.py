@@ -58,15 +58,8 @@ def clipped_days(lo: Column, hi: Column, start, end) -> Column:
 
 def daily_rates(rates: DataFrame, start: str | dt.date, end: str | dt.date) -> DataFrame:
     """(currency_rk, on_date, reduced_cource, matches) for every day of [start, end] that
-    some rate interval covers. Two intervals of one currency on one day fail the job
-    when the rate is used."""
-    days = clipped_days(F.col("data_actual_date"), F.date_sub(F.col("data_actual_end_date"), 1), start, end)
-    expanded = rates.where(F.col("data_actual_end_date").isNotNull()).select(
-        "currency_rk", F.explode(days).alias("on_date"), "reduced_cource"
-    )
-    grouped = expanded.groupBy("currency_rk", "on_date").agg(
-        F.count(F.lit(1)).alias("matches"), F.first("reduced_cource", ignorenulls=False).alias("rate")
-    )
+    some rate interval covers. Two intervals of one currency on one day fail the job."""
+    grouped = matched_rates(rates, start, end)
     checked = F.when(
         F.col("matches") > 1,
         F.raise_error(F.concat(F.lit("several exchange rates in force for currency "),
@@ -75,9 +68,24 @@ def daily_rates(rates: DataFrame, start: str | dt.date, end: str | dt.date) -> D
     return grouped.select("currency_rk", "on_date", checked.cast(RATE).alias("reduced_cource"), "matches")
 
 
+def matched_rates(rates: DataFrame, start: str | dt.date, end: str | dt.date) -> DataFrame:
+    """(currency_rk, on_date, matches, rate): how many intervals cover a day, and a rate of theirs."""
+    days = clipped_days(F.col("data_actual_date"), F.date_sub(F.col("data_actual_end_date"), 1), start, end)
+    expanded = rates.where(F.col("data_actual_end_date").isNotNull()).select(
+        "currency_rk", F.explode(days).alias("on_date"), "reduced_cource"
+    )
+    return expanded.groupBy("currency_rk", "on_date").agg(
+        F.count(F.lit(1)).alias("matches"), F.first("reduced_cource", ignorenulls=False).alias("rate")
+    )
+
+
 def rate_lookup(rates: DataFrame, start, end) -> DataFrame:
-    """Daily rates for [start, end], broadcast behind a row-count check."""
-    return sized_broadcast(daily_rates(rates, start, end).select("currency_rk", "on_date", "reduced_cource"))
+    """Daily rates for [start, end] to join on currency and day, broadcast behind a row-count
+    check. ``rate_in_force`` reads the rate and fails only on rows that have several."""
+    found = matched_rates(rates, start, end)
+    return sized_broadcast(found.select(
+        "currency_rk", "on_date", F.col("rate").cast(RATE).alias("reduced_cource"), F.col("matches").alias("rate_matches")
+    ))
 
 
 def account_day_grid(accounts: DataFrame, start, end) -> DataFrame:

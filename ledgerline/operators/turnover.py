@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.money import amount, rate_or_one, to_roubles, zero
+from ledgerline.functions.money import amount, rate_in_force, to_roubles, zero
 from ledgerline.operators.temporal import lit_date, rate_lookup
 from ledgerline.schemas import AMOUNT
 
@@ -97,7 +97,7 @@ def turnover(postings: DataFrame, snapshots: DataFrame, rates: DataFrame, start,
 def convert_turnover(daily: DataFrame, day_rates: DataFrame) -> DataFrame:
     """Add the converted columns to (on_date, account_rk, credit_amount, debet_amount, currency_rk)."""
     joined = daily.join(day_rates, ["currency_rk", "on_date"], "left")
-    rate = rate_or_one("reduced_cource")
+    rate = rate_in_force()
     return joined.select(
         "on_date",
         "account_rk",

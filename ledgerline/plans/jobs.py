@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.audit import run_logged
 from ledgerline.functions.dates import as_date, period_bound_columns, report_period
-from ledgerline.functions.money import rate_or_one, to_roubles, zero
+from ledgerline.functions.money import rate_in_force, to_roubles, zero
 from ledgerline.operators import balances as B
 from ledgerline.operators import checks as C
 from ledgerline.operators import report as R
@@ -57,14 +59,11 @@ def snapshots_in_roubles(spark: SparkSession, source_dir: str) -> DataFrame:
     snaps = _detail(spark, source_dir, "ft_balance_f")
     rates = _detail(spark, source_dir, "md_exchange_rate_d")
     bounds = snaps.agg(F.min("on_date"), F.max("on_date")).first()
-    if bounds[0] is None:
-        day_rates = TM.daily_rates(rates, SEED_DAY, SEED_DAY).select("currency_rk", "on_date", "reduced_cource")
-    else:
-        day_rates = TM.rate_lookup(rates, bounds[0], bounds[1])
+    day_rates = TM.rate_lookup(rates, bounds[0] or SEED_DAY, bounds[1] or SEED_DAY)
     joined = snaps.join(day_rates, ["currency_rk", "on_date"], "left")
     return joined.select(
         "on_date", "account_rk", "currency_rk", "balance_out",
-        to_roubles("balance_out", rate_or_one("reduced_cource")).alias("balance_out_rub"),
+        to_roubles("balance_out", rate_in_force()).alias("balance_out_rub"),
     )
 
 
@@ -296,20 +295,23 @@ def trial_balance_rows(spark: SparkSession, source_dir: str, run_date=REPORT_DAT
     )
 
 
-def _write_reports(wh: Warehouse, rows: DataFrame, run_dates) -> None:
+def _write_reports(wh: Warehouse, rows: Callable[[], DataFrame], run_dates) -> None:
     bounds = [report_period(d) for d in run_dates]
     scope = None
     for s, e, _ in bounds:
         one = (F.col("from_date") == TM.lit_date(s)) & (F.col("to_date") == TM.lit_date(e))
         scope = one if scope is None else scope | one
-    run_logged(wh, REPORT, lambda: wh.replace_partitions(REPORT, rows, scope))
-    wh.cleanup()
+    try:
+        # The rows are planned inside the logged step, so a failure while staging is logged too.
+        run_logged(wh, REPORT, lambda: wh.replace_partitions(REPORT, rows(), scope))
+    finally:
+        wh.cleanup()
 
 
 def trial_balance(spark: SparkSession, source_dir: str, run_date=REPORT_DATE, root: str | None = None) -> DataFrame:
     """Form 101 for the month before ``run_date``, written to its report period."""
     wh = warehouse(spark, "trial_balance", root)
-    _write_reports(wh, trial_balance_rows(spark, source_dir, run_date, wh=wh), [run_date])
+    _write_reports(wh, lambda: trial_balance_rows(spark, source_dir, run_date, wh=wh), [run_date])
     return Marts(wh, source_dir).report_rows(run_date)
 
 
@@ -318,7 +320,7 @@ def trial_balance_months(spark: SparkSession, source_dir: str, run_dates=REPORT_
     """One report per month of the data span, each by its own rules (accounts valid
     on its first day, balances seeded on its eve), computed as one plan."""
     wh = warehouse(spark, "trial_balance_months", root)
-    _write_reports(wh, trial_balance_rows(spark, source_dir, wh=wh, run_dates=run_dates), run_dates)
+    _write_reports(wh, lambda: trial_balance_rows(spark, source_dir, wh=wh, run_dates=run_dates), run_dates)
     first, _, _ = report_period(run_dates[0])
     _, last, _ = report_period(run_dates[-1])
     return wh.read(REPORT).where(F.col("from_date").between(TM.lit_date(first), TM.lit_date(last)))

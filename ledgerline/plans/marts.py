@@ -175,13 +175,15 @@ class Marts:
             self.turnover(start, end)
             self.mark_step("month_close", key, "turnover")
         if "balances" not in done:
-            # Stored days are trusted only when this attempt's balance step had begun:
-            # days left by an earlier run were carried from older turnover.
-            begun = "balances_begun" in done
-            self.mark_step("month_close", key, "balances_begun")
-            if restart and begun:
+            # Days left by an earlier run were carried from older turnover, so they go before
+            # the step counts as begun; whatever a restart then finds was written by this attempt.
+            if "balances_begun" in done:
                 self.resume_balances(start, end)
             else:
+                scope = F.col("on_date").between(lit_date(start), lit_date(end))
+                if self.wh.exists(BALANCES):
+                    self.wh.replace_partitions(BALANCES, self.mart(BALANCES, start, end).limit(0), scope)
+                self.mark_step("month_close", key, "balances_begun")
                 self.balances(start, end)
             self.mark_step("month_close", key, "balances")
         if "report" not in done:

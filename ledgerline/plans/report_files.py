@@ -48,11 +48,12 @@ def write_report_csv(report: DataFrame, path: str) -> DataFrame:
 
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a report file, binding columns by header name in any order. Names are
-    matched exactly; a missing column is NULL and an unknown one rejects the file."""
+    matched exactly; a missing column is NULL. An unknown column, a line with too many or
+    too few fields and an unreadable date each reject the file."""
     read_options = {k: v for k, v in CSV_OPTIONS.items() if k not in ("dateFormat", "lineSep")}
-    raw = spark.read.options(**read_options).option(
-        "inferSchema", "false"
-    ).csv(path)
+    reader = spark.read.options(**read_options)
+    names = reader.csv(path).schema
+    raw = reader.schema(names).options(mode="FAILFAST", columnPruning="false").csv(path)
     known = {f.name: f.dataType for f in DM_F101_ROUND_F.fields}
     unknown = [c for c in raw.columns if c not in known]
     if unknown:
@@ -62,7 +63,9 @@ def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
         if name not in raw.columns:
             out.append(F.lit(None).cast(dtype).alias(name))
         elif name in ("from_date", "to_date"):
-            out.append(iso_date(F.col(name)).alias(name))
+            unreadable = F.raise_error(F.concat(F.lit(f"{name} is not a date: "), F.col(name)))
+            parsed = F.coalesce(iso_date(F.col(name)), unreadable.cast("date"))
+            out.append(F.when(F.col(name) != "", parsed).alias(name))
         elif name in REPORT_MEASURES:
             out.append(F.col(name).cast(dtype).alias(name))
         else:
