@@ -61,24 +61,33 @@ def repeated_lines(docs: DataFrame, text: DataFrame) -> DataFrame:
     same = hashed.join(firsts.select("hash", "check", F.col("place").alias("first")), ["hash", "check"])
     copies = same.where("place.doc_id > first.doc_id OR (place.doc_id = first.doc_id AND place.line > first.line)").select("place")
 
-    keys = firsts.select("place", F.explode(F.array_distinct(F.array_compact(F.array(*halves)))).alias("key"))
+    sided = [F.struct(F.col(n).alias("key"), F.lit(at % 2 == 0).alias("is_first")) for at, n in enumerate(halves)]
+    keys = firsts.where("half0 IS NOT NULL").select("place", F.explode(F.array_distinct(F.array(*sided))).alias("k")).select("place", "k.*")
     shared = keys.groupBy("key").agg(F.min("place").alias("low"), F.max("place").alias("high")).where("low < high").select("key")
-    open_lines = keys.join(shared, "key", "left_semi").select("place").distinct()
-    wanted = open_lines.groupBy(F.col("place.doc_id").alias("doc_id")).agg(F.collect_list("place.line").alias("lines"))
+    open_lines = keys.join(shared, "key", "left_semi").groupBy("place").agg(
+        F.max("is_first").alias("first_shared"), F.min("is_first").alias("only_first")
+    )
+    wanted = open_lines.groupBy(F.col("place.doc_id").alias("doc_id")).agg(
+        F.collect_list(F.struct(F.col("place.line").alias("line"), "first_shared", "only_first")).alias("lines")
+    )
     fetched = text.join(wanted, "doc_id").select("doc_id", "lines", F.split("text", "\n").alias("bodies"))
-    candidates = settle(
-        fetched.select("doc_id", "bodies", F.explode("lines").alias("line"))
-        .select(place, words_of(F.get("bodies", F.col("line"))).alias("words"))
+    # Not settled: within one job the texts' exchange can serve this join and the caller's.
+    candidates = (
+        fetched.select("doc_id", F.explode(F.transform("lines", lambda l: F.struct(l["line"].alias("line"), l["first_shared"].alias("first_shared"), l["only_first"].alias("only_first"), F.get("bodies", l["line"]).alias("body")))).alias("l"))
+        .select("doc_id", "l.*").select(place, "first_shared", "only_first", words_of(F.col("body")).alias("words"))
     )
     size = F.size("words")
     spelled = candidates.select(
-        "place", size.alias("size"), running_hashes(F.col("words")).alias("before"), running_hashes(F.reverse("words")).alias("after")
+        "place", "first_shared", "only_first", size.alias("size"), running_hashes(F.col("words")).alias("before"), running_hashes(F.reverse("words")).alias("after")
+    )
+    # A line that shares only its first half with others can differ from them only behind it.
+    half = F.floor((F.col("size") - 1) / 2).cast("int")
+    start = F.when(F.col("only_first"), half).otherwise(0)
+    stop = lambda kept: F.when(F.col("first_shared"), kept).otherwise(kept - half)
+    marked = lambda kept: F.transform(
+        F.sequence(start, stop(kept)), lambda i: F.xxhash64(F.get("before", i), F.get("after", kept - i), kept)
     )
-    without = F.transform(F.sequence(F.lit(0), F.col("size") - 1), lambda i: F.xxhash64(
-        F.get("before", i), F.get("after", F.col("size") - 1 - i), F.col("size") - 1))
-    gaps = F.transform(F.sequence(F.lit(0), F.col("size")), lambda i: F.xxhash64(
-        F.get("before", i), F.get("after", F.col("size") - i), F.col("size")))
-    variants = spelled.select("place", F.explode(F.concat(without, gaps)).alias("key"))
+    variants = spelled.select("place", F.explode(F.concat(marked(F.col("size") - 1), marked(F.col("size")))).alias("key"))
     earliest = variants.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
     pairs = variants.join(earliest, "key").where("first < place").select("place", "first").distinct()
     near = (

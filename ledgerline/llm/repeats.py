@@ -110,8 +110,12 @@ def slices(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[lis
 
 
 def first_of_each(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bundles ordered by anchor, content and position, and whether each is the first of its content."""
+    """Bundles ordered by anchor, content and position, and whether each is the first of its content.
+
+    A bundle that comes twice, from a repeated row, counts once.
+    """
     found = found[np.lexsort((found["start"], found["doc"], found["content"], found["anchor"]))]
+    found = found[np.concatenate(([True], found[1:] != found[:-1]))[: len(found)]]
     same = (found["anchor"][1:] == found["anchor"][:-1]) & (found["content"][1:] == found["content"][:-1])
     return found, np.concatenate(([True], ~same))[: len(found)]
 
@@ -256,13 +260,17 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                 body = body.as_py()
                 for span in spans.as_py():
                     start, count = span["start"], span["count"]
-                    rows.append((span["bucket"], doc, start, count, body[start : start + count + length - 1]))
+                    part = body[start : start + count + length - 1]
+                    if len(part) == count + length - 1:  # else it belongs to another row of this doc_id
+                        rows.append((span["bucket"], doc, start, count, part))
             columns = list(zip(*rows)) or [[]] * 5
             types = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["bucket", "doc_id", "start", "count", "bytes"])
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+        doc, start = table.column("doc_id").to_numpy(), table.column("start").to_numpy()
+        table = table.filter(pa.array(np.concatenate(([True], (doc[1:] != doc[:-1]) | (start[1:] != start[:-1])))[: len(doc)]))
         count, parts = table.column("count").to_numpy(), table.column("bytes").to_pylist()
         first = np.cumsum([0, *map(len, parts[:-1])])
         within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
