@@ -42,7 +42,7 @@ def test_repeats_match_brute_force(spark):
 
 
 def test_repeated_rows_and_missing_ids_stay_whole(spark):
-    text = "".join(random.Random(1).choice("abcdefgh ") for _ in range(300))
+    text = "".join(random.Random(1).choices("abcdefgh ", k=300))
     got = remove_repeats(frame(spark, [(1, text), (1, text), (None, text)])).collect()
     assert [len(r.kept) for r in got] == [300] * 3
     assert remove_repeats(frame(spark, [(1, text)]).limit(0)).count() == 0
