@@ -54,7 +54,7 @@ def repeated_lines(docs: DataFrame, text: DataFrame) -> DataFrame:
     halves = {f"half{n}": F.when(size >= MIN_WORDS, key) for n, key in enumerate(half_keys(F.col("words"), size))}
     place = F.struct("doc_id", "line").alias("place")
     hashed = words.select(
-        place, F.xxhash64("words").alias("hash"), F.xxhash64(F.lit("again"), "words").alias("check"), *[k.alias(n) for n, k in halves.items()]
+        place, F.xxhash64("words").alias("hash"), F.hash("words").alias("check"), *[k.alias(n) for n, k in halves.items()]
     )
     hashed = settle(hashed)
     firsts = settle(hashed.groupBy("hash", "check").agg(F.min("place").alias("place"), *[F.min(n).alias(n) for n in halves]))
@@ -63,7 +63,7 @@ def repeated_lines(docs: DataFrame, text: DataFrame) -> DataFrame:
 
     sided = [F.struct(F.col(n).alias("key"), F.lit(at % 2 == 0).alias("is_first")) for at, n in enumerate(halves)]
     keys = firsts.where("half0 IS NOT NULL").select("place", F.explode(F.array_distinct(F.array(*sided))).alias("k")).select("place", "k.*")
-    shared = keys.groupBy("key").agg(F.min("place").alias("low"), F.max("place").alias("high")).where("low < high").select("key")
+    shared = keys.groupBy("key").count().where("count > 1").select("key")
     open_lines = keys.join(shared, "key", "left_semi").groupBy("place").agg(
         F.max("is_first").alias("first_shared"), F.min("is_first").alias("only_first")
     )
@@ -88,7 +88,7 @@ def repeated_lines(docs: DataFrame, text: DataFrame) -> DataFrame:
         F.sequence(start, stop(kept)), lambda i: F.xxhash64(F.get("before", i), F.get("after", kept - i), kept)
     )
     variants = spelled.select("place", F.explode(F.concat(marked(F.col("size") - 1), marked(F.col("size")))).alias("key"))
-    earliest = variants.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
+    earliest = variants.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("lines")).where("lines > 1").select("key", "first")
     pairs = variants.join(earliest, "key").where("first < place").select("place", "first").distinct()
     near = (
         pairs.join(candidates, "place")
