@@ -2,6 +2,7 @@
 
     python -m ledgerline month_close /data/bank/detail --run-date 2018-02-01
     python -m ledgerline balance_range /data/bank/detail --start 2018-01-01 --end 2018-01-31 --out /data/out/bal
+    python -m ledgerline load_file /data/bank/detail --table ft_balance_f --file /data/in/balances.csv --root /data/bank/wh
 
 The job's result is shown, or written as Parquet with ``--out``. Jobs that keep
 tables write them under ``--root`` or the session's checkpoint folder.
@@ -33,6 +34,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("source_dir", help="folder with one <table>.parquet per detail table or extract")
     for option in DATE_OPTIONS:
         parser.add_argument(f"--{option.replace('_', '-')}", dest=option)
+    parser.add_argument("--table", help="detail table that load_file fills")
+    parser.add_argument("--file", help="delimited file that load_file reads")
+    parser.add_argument("--encoding", help="code page of that file, UTF-8 by default")
     parser.add_argument("--root", help="warehouse folder for jobs that write")
     parser.add_argument("--out", help="write the result here as Parquet instead of showing it")
     parser.add_argument("--rows", type=int, default=20, help="rows to show")
@@ -40,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
 
     fn = getattr(jobs, args.job)
     accepted = inspect.signature(fn).parameters
-    kwargs = {k: getattr(args, k) for k in (*DATE_OPTIONS, "root") if getattr(args, k) and k in accepted}
+    kwargs = {k: getattr(args, k) for k in (*DATE_OPTIONS, "table", "file", "encoding", "root") if getattr(args, k) and k in accepted}
     spark = SparkSession.builder.appName(f"ledgerline-{args.job}").getOrCreate()
     result = fn(spark, args.source_dir, **kwargs)
     if args.out:

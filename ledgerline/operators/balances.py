@@ -8,9 +8,9 @@ computed for a whole date range in one plan:
   currency) is brought together by one shuffle on ``account_rk``; versions are
   expanded into days only after that shuffle, so the dense account x day grid is
   never moved between executors;
-* per account in date order, a row starts a new segment when the day before
-  has no row or a NULL balance (the balance then restarts from 0), and the
-  balance is the running sum of the signed turnover within its segment;
+* per account in date order, the balance restarts from 0 when the day before has
+  no row or a NULL balance; so it is the running sum of the signed turnover less
+  that sum as it stood before the last restart, both from one window;
 * conversion uses the day's rate of the snapshot currency, looked up in a
   broadcast day table whose size is counted first.
 
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import as_date
 from ledgerline.functions.money import amount, rate_in_force, signed_delta, to_roubles, zero
 from ledgerline.operators.temporal import accounts_valid_on, lit_date, rate_lookup
-from ledgerline.schemas import AMOUNT
+from ledgerline.schemas import AMOUNT, ASSET, LIABILITY
 
 
 def opening_balances(snapshots: DataFrame, rates: DataFrame, day) -> DataFrame:
@@ -94,7 +94,7 @@ def _rows(df: DataFrame, **cols) -> DataFrame:
         "account_rk": F.lit(None).cast("long"),
         "lo": F.lit(None).cast("date"),
         "hi": F.lit(None).cast("date"),
-        "char_type": F.lit(None).cast("string"),
+        "sign": F.lit(None).cast("int"),
         "bad": F.lit(0),
         "is_version": F.lit(0),
         "credit": F.lit(None).cast(AMOUNT),
@@ -175,7 +175,9 @@ def balance_periods(accounts: DataFrame, seeds: DataFrame, turnover_raw: DataFra
             in_range,
             account_rk=F.col("account_rk"), period=F.col("period"),
             lo=F.greatest(F.col("lo"), starts), hi=F.col("hi"),
-            char_type=F.col("char_type"), bad=F.col("bad"), is_version=F.lit(1),
+            # A number, not the type's letter: text would force a sort-based aggregation.
+            sign=F.when(F.col("char_type") == ASSET, 1).when(F.col("char_type") == LIABILITY, -1),
+            bad=F.col("bad"), is_version=F.lit(1),
         ),
         _rows(
             turnover_raw.where(F.col("on_date").between(lit_date(lo_all), lit_date(hi_all))).select(
@@ -208,10 +210,11 @@ def balance_periods(accounts: DataFrame, seeds: DataFrame, turnover_raw: DataFra
         .groupBy("account_rk", "period", "on_date")
         .agg(
             F.sum("is_version").alias("versions"),
-            F.max("char_type").alias("char_type"),
+            F.max("sign").alias("sign"),
             F.max("bad").alias("bad"),
-            F.sum("credit").alias("credit"),
-            F.sum("debet").alias("debet"),
+            # Kept at the mart's width, so that the running sums below stay exact.
+            amount(F.sum("credit")).alias("credit"),
+            amount(F.sum("debet")).alias("debet"),
             F.sum("is_seed").alias("seeds"),
             F.max("seed").alias("seed"),
             F.max("currency_rk").alias("currency_rk"),
@@ -220,25 +223,23 @@ def balance_periods(accounts: DataFrame, seeds: DataFrame, turnover_raw: DataFra
     )
 
     is_eve = F.col("on_date") < F.col("period")
+    net = F.coalesce("debet", zero()) - F.coalesce("credit", zero())
     delta = F.when(is_eve, F.coalesce(F.col("seed"), zero())).otherwise(
-        signed_delta("char_type", F.coalesce("debet", zero()), F.coalesce("credit", zero()))
+        F.when(F.col("sign") == 1, net).when(F.col("sign") == -1, -net)
     )
     by_day = Window.partitionBy("account_rk", "period").orderBy("on_date")
     step = days.withColumn("delta", delta).withColumn(
-        "starts",
-        (
-            F.lag("on_date").over(by_day).isNull()
-            | (F.lag("on_date").over(by_day) != F.date_sub("on_date", 1))
-            | F.lag("delta").over(by_day).isNull()
-        ).cast("int"),
-    )
-    step = step.withColumn("segment", F.sum("starts").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
-    running = F.sum("delta").over(
-        Window.partitionBy("account_rk", "period", "segment").orderBy("on_date")
-        .rowsBetween(Window.unboundedPreceding, 0)
+        "restarts",
+        F.lag("on_date").over(by_day).isNull()
+        | (F.lag("on_date").over(by_day) != F.date_sub("on_date", 1))
+        | F.lag("delta").over(by_day).isNull(),
     )
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    step = step.withColumn("total", F.sum(F.coalesce("delta", zero())).over(so_far))
+    before_restart = F.when(F.col("restarts"), F.col("total") - F.coalesce("delta", zero()))
+    step = step.withColumn("base", F.last(before_restart, ignorenulls=True).over(so_far))
     balances = (
-        step.withColumn("balance", F.when(F.col("delta").isNotNull(), running))
+        step.withColumn("balance", F.when(F.col("delta").isNotNull(), F.col("total") - F.col("base")))
         .where(~is_eve)
         .join(rate_lookup(rates, lo_all, hi_all), ["currency_rk", "on_date"], "left")
         .select(
@@ -267,3 +268,28 @@ def balance_range(accounts: DataFrame, seed: DataFrame, turnover_raw: DataFrame,
         accounts, seeds, turnover_raw, snapshots, rates, [(start, end, quarantine_from or start)]
     )
     return balances.drop("period"), quarantine.select("account_rk")
+
+
+def average_balances(balances: DataFrame) -> DataFrame:
+    """Mean daily balance per account and calendar month over the days that have one."""
+    # With at most 31 days, three places beyond the eighth decide the rounding rightly.
+    days = F.count("balance_out").cast("decimal(2,0)")
+    mean = lambda c: amount(F.try_divide(F.sum(F.when(F.col("balance_out").isNotNull(), F.col(c))), days))
+    return balances.groupBy(F.trunc("on_date", "month").alias("month"), "account_rk").agg(
+        F.count("balance_out").alias("days"),
+        mean("balance_out").alias("average_balance"),
+        mean("balance_out_rub").alias("average_balance_rub"),
+    )
+
+
+def currency_position(balances: DataFrame, accounts: DataFrame, rates: DataFrame, start, end) -> DataFrame:
+    """Asset less liability balances per day and currency of the account, also in roubles."""
+    versions = accounts.select("account_rk", "currency_rk", "char_type", "data_actual_date", "data_actual_end_date")
+    owned = balances.join(versions, "account_rk").where(F.col("on_date").between(F.col("data_actual_date"), F.col("data_actual_end_date")))
+    total = lambda kind: amount(F.coalesce(F.sum(F.when(F.col("char_type") == kind, F.col("balance_out"))), zero()))
+    sums = owned.groupBy("on_date", "currency_rk").agg(total(ASSET).alias("assets"), total(LIABILITY).alias("liabilities"))
+    position = amount(F.col("assets") - F.col("liabilities"))
+    return sums.join(rate_lookup(rates, start, end), ["currency_rk", "on_date"], "left").select(
+        "on_date", "currency_rk", "assets", "liabilities", position.alias("position"),
+        to_roubles(position, rate_in_force()).alias("position_rub"),
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.money import amount
+from ledgerline.functions.money import amount, zero
 from ledgerline.functions.text import code_points
 from ledgerline.operators.report import ledger_prefix_number
 from ledgerline.operators.temporal import clipped_days, daily_rates, interval_overlaps, lit_date, sized_broadcast
@@ -181,15 +181,11 @@ def balance_snapshot_diff(balances: DataFrame, snapshots: DataFrame, start, end)
 
 def changed_days(old: DataFrame, new: DataFrame) -> DataFrame:
     """Days whose postings differ as multisets between two posting tables."""
-    o = old.groupBy(*POSTING_COLUMNS).agg(F.count(F.lit(1)).alias("old_n"))
-    n = new.groupBy(*POSTING_COLUMNS).agg(F.count(F.lit(1)).alias("new_n"))
-    cond = [o[c].eqNullSafe(n[c]) for c in POSTING_COLUMNS]
-    joined = o.join(n, cond, "full").select(
-        F.coalesce(o["oper_date"], n["oper_date"]).alias("on_date"),
-        F.coalesce("old_n", F.lit(0)).alias("old_n"),
-        F.coalesce("new_n", F.lit(0)).alias("new_n"),
-    )
-    per_day = joined.groupBy("on_date").agg(
+    marked = old.select(*POSTING_COLUMNS, F.lit(1).alias("old_n"), F.lit(0).alias("new_n")).unionByName(
+        new.select(*POSTING_COLUMNS, F.lit(0).alias("old_n"), F.lit(1).alias("new_n"))
+    )
+    copies = marked.groupBy(*POSTING_COLUMNS).agg(F.sum("old_n").alias("old_n"), F.sum("new_n").alias("new_n"))
+    per_day = copies.groupBy(F.col("oper_date").alias("on_date")).agg(
         F.sum("old_n").alias("old_rows"),
         F.sum("new_n").alias("new_rows"),
         F.max((F.col("old_n") != F.col("new_n")).cast("int")).alias("changed"),
@@ -213,3 +209,24 @@ def open_close_balances(accounts: DataFrame, opening: DataFrame, closing: DataFr
     return versions.join(o, "account_rk", "left").join(c, "account_rk", "left").select(
         "account_rk", "data_actual_date", "balance_in", "balance_out"
     )
+
+
+def posting_balance_check(postings: DataFrame) -> DataFrame:
+    """Debit against credit legs in roubles per day and leg currency, and how many postings
+    with a leg in that currency have two sides of different value. Takes the rows of
+    ``turnover.postings_in_roubles``."""
+    differs = F.col("debet_rub") != F.col("credit_rub")
+    # A posting with both legs in one currency counts once there.
+    second = differs & ~F.col("debet_currency_rk").eqNullSafe(F.col("credit_currency_rk"))
+    legs = F.array(
+        F.struct(F.col("debet_currency_rk").alias("currency_rk"), F.col("debet_rub").alias("debet"),
+                 zero().alias("credit"), differs.cast("long").alias("unbalanced")),
+        F.struct(F.col("credit_currency_rk").alias("currency_rk"), zero().alias("debet"),
+                 F.col("credit_rub").alias("credit"), second.cast("long").alias("unbalanced")),
+    )
+    return postings.select("oper_date", F.inline(legs)).groupBy("oper_date", "currency_rk").agg(
+        amount(F.sum("debet")).alias("debet_rub"),
+        amount(F.sum("credit")).alias("credit_rub"),
+        amount(F.sum("debet") - F.sum("credit")).alias("difference"),
+        F.sum("unbalanced").alias("unbalanced_postings"),
+    )

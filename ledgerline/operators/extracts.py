@@ -27,6 +27,7 @@ class Field:
     width: int | None = None
     precision: int = 23
     scale: int = 8
+    width_rejects: bool = True
 
 
 @dataclass(frozen=True)
@@ -37,8 +38,8 @@ class ExtractSpec:
     key: tuple[str, ...] = ()
 
 
-def _f(source, kind, required=False, width=None, precision=23, target=None):
-    return Field(source, target or source.lower(), kind, required, width, precision)
+def _f(source, kind, required=False, width=None, precision=23, width_rejects=True):
+    return Field(source, source.lower(), kind, required, width, precision, width_rejects=width_rejects)
 
 
 EXTRACTS = {
@@ -80,19 +81,19 @@ EXTRACTS = {
             _f("CURRENCY_CODE", "cut", width=3),
             _f("CODE_ISO_CHAR", "cut", width=2),
         ), ("currency_rk", "data_actual_date")),
-        # The chart's text widths are not enforced: the stored chart already holds
-        # chapter names longer than the declared width.
+        # Longer chart texts are listed as violations but accepted: the stored chart
+        # already holds chapter names longer than the declared width.
         ExtractSpec("ledger_extract", "md_ledger_account_s", (
-            _f("CHAPTER", "text"),
-            _f("CHAPTER_NAME", "text"),
+            _f("CHAPTER", "text", width=1, width_rejects=False),
+            _f("CHAPTER_NAME", "text", width=16, width_rejects=False),
             _f("SECTION_NUMBER", "int"),
-            _f("SECTION_NAME", "text"),
-            _f("SUBSECTION_NAME", "text"),
+            _f("SECTION_NAME", "text", width=22, width_rejects=False),
+            _f("SUBSECTION_NAME", "text", width=21, width_rejects=False),
             _f("LEDGER1_ACCOUNT", "int"),
-            _f("LEDGER1_ACCOUNT_NAME", "text"),
+            _f("LEDGER1_ACCOUNT_NAME", "text", width=47, width_rejects=False),
             _f("LEDGER_ACCOUNT", "int", True),
-            _f("LEDGER_ACCOUNT_NAME", "text"),
-            _f("CHARACTERISTIC", "text"),
+            _f("LEDGER_ACCOUNT_NAME", "text", width=153, width_rejects=False),
+            _f("CHARACTERISTIC", "text", width=1, width_rejects=False),
             _f("START_DATE", "iso_date", True),
             _f("END_DATE", "lenient_date"),
         ), ("ledger_account", "start_date")),
@@ -168,7 +169,8 @@ def check(extract: DataFrame, spec: ExtractSpec) -> int:
     """Count the extract's lines and its broken fields in one pass; raise on any."""
     broken = F.lit(0)
     for f in spec.fields:
-        broken = broken + F.count_if(field_rule(f).isNotNull())
+        rule = field_rule(f)
+        broken = broken + F.count_if(rule.isNotNull() if f.width_rejects else rule != "length")
     row = extract.agg(F.count(F.lit(1)).alias("lines"), broken.alias("broken")).first()
     if row["broken"]:
         raise LoadRejected(f"{spec.extract}: {row['broken']} broken field(s); extract_violations lists them")

@@ -39,12 +39,11 @@ def rates_valid_on(rates: DataFrame, day: str | dt.date) -> DataFrame:
     return rates.where((F.col("data_actual_date") <= d) & (F.col("data_actual_end_date") > d))
 
 
-def day_spine(spark, start: str | dt.date, end: str | dt.date, name: str = "on_date") -> DataFrame:
-    """One row per calendar day of [start, end]; none when start > end."""
-    start, end = as_date(start), as_date(end)
-    if start > end:
-        return spark.createDataFrame([], f"{name} date")
-    return spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias(name))
+def close_superseded(accounts: DataFrame) -> DataFrame:
+    """Account versions of which each ends, at the latest, the day before the next one starts."""
+    next_start = F.lead("data_actual_date").over(Window.partitionBy("account_rk").orderBy("data_actual_date"))
+    end = F.col("data_actual_end_date")
+    return accounts.withColumn("data_actual_end_date", F.when(end >= next_start, F.date_sub(next_start, 1)).otherwise(end))
 
 
 def clipped_days(lo: Column, hi: Column, start, end) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import amount, rate_in_force, to_roubles, zero
-from ledgerline.operators.temporal import lit_date, rate_lookup
+from ledgerline.operators.temporal import lit_date, rate_lookup, sized_broadcast
 from ledgerline.schemas import AMOUNT
 
 
@@ -122,3 +122,49 @@ def period_turnover(turnover_rows: DataFrame, start, end) -> DataFrame:
             amount(F.sum("credit_amount_rub")).alias("credit_amount_rub"),
         )
     )
+
+
+def postings_in_roubles(postings: DataFrame, snapshots: DataFrame, rates: DataFrame) -> DataFrame:
+    """Every posting with the currency and rouble value of both legs: debet_currency_rk,
+    debet_rub, credit_currency_rk, credit_rub. Currency and rate are those of the daily
+    turnover; a NULL amount is worth 0."""
+    first, last = postings.agg(F.min("oper_date"), F.max("oper_date")).first()
+    if first is None:
+        first = last = "1970-01-01"
+    known = (
+        snapshots.where(F.col("on_date").between(lit_date(first), lit_date(last)))
+        .groupBy("on_date", "account_rk").agg(F.max("currency_rk").alias("currency_rk"))
+        .join(rate_lookup(rates, first, last), ["currency_rk", "on_date"], "left")
+    )
+    known = sized_broadcast(known)
+    rows = postings.withColumnRenamed("oper_date", "on_date")
+    for side in ("debet", "credit"):
+        joined = rows.join(known.withColumnRenamed("account_rk", f"{side}_account_rk"), ["on_date", f"{side}_account_rk"], "left")
+        rows = joined.select(
+            *rows.columns, F.col("currency_rk").alias(f"{side}_currency_rk"),
+            to_roubles(F.coalesce(f"{side}_amount", zero()), rate_in_force()).alias(f"{side}_rub"),
+        )
+    return rows.withColumnRenamed("on_date", "oper_date")
+
+
+def ledger_correspondence(postings: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Monthly turnover between ledger accounts: which were debited against which credited.
+
+    Takes the rows of ``postings_in_roubles``. An account's ledger is the number prefix of
+    its version valid on the day, the latest one if several are, and NULL if none is.
+    """
+    pairs = postings.groupBy("oper_date", "debet_account_rk", "credit_account_rk").agg(
+        F.count(F.lit(1)).alias("postings"), F.sum("debet_rub").alias("debet"), F.sum("credit_rub").alias("credit")
+    )
+    version = F.struct("data_actual_date", "data_actual_end_date", F.substring("account_number", 1, 5).alias("ledger"))
+    versions = sized_broadcast(accounts.groupBy("account_rk").agg(F.sort_array(F.collect_list(version), asc=False).alias("versions")))
+    for side in ("debet", "credit"):
+        valid = F.filter("versions", lambda v: F.col("oper_date").between(v["data_actual_date"], v["data_actual_end_date"]))
+        pairs = pairs.join(versions.withColumnRenamed("account_rk", f"{side}_account_rk"), f"{side}_account_rk", "left").select(
+            *pairs.columns, F.get(valid, F.lit(0))["ledger"].alias(f"{side}_ledger")
+        )
+    return pairs.groupBy(F.trunc("oper_date", "month").alias("month"), "debet_ledger", "credit_ledger").agg(
+        F.sum("postings").alias("postings"),
+        amount(F.sum("debet")).alias("debet_amount_rub"),
+        amount(F.sum("credit")).alias("credit_amount_rub"),
+    )

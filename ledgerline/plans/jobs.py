@@ -49,8 +49,8 @@ def _detail(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_detail(spark, source_dir, name)
 
 
-def warehouse(spark: SparkSession, label: str, root: str | None = None) -> Warehouse:
-    return Warehouse(spark, root or new_warehouse_root(spark, label))
+def warehouse(spark: SparkSession, label: str, root: str | None = None, source_dir: str | None = None) -> Warehouse:
+    return Warehouse(spark, root or new_warehouse_root(spark, label), source_dir)
 
 
 # ----------------------------------------------------------------- lookups
@@ -257,18 +257,19 @@ def period_turnover(spark: SparkSession, source_dir: str, start=RANGE_START, end
     return T.period_turnover(tv, start, end)
 
 
-def _report_inputs(spark: SparkSession, source_dir: str, run_dates, wh: Warehouse | None = None):
+def _report_inputs(spark: SparkSession, source_dir: str | None, run_dates, wh: Warehouse | None = None):
     """Opening balances, turnover and closing balances for the report periods of
     ``run_dates``, each period seeded from the snapshots of its eve. With a
-    warehouse, the turnover is written once to its staging area so that the
-    balances and the report share one aggregation of the postings."""
+    warehouse, its detail tables are read, and the turnover is written once to its
+    staging area so that the balances and the report share one aggregation of the postings."""
+    detail = wh.read if wh is not None else lambda name: _detail(spark, source_dir, name)
     bounds = [report_period(d) for d in run_dates]
     lo, hi = min(s for s, _, _ in bounds), max(e for _, e, _ in bounds)
-    snaps = _detail(spark, source_dir, "ft_balance_f")
-    rates = _detail(spark, source_dir, "md_exchange_rate_d")
-    accounts = _detail(spark, source_dir, "md_account_d")
+    snaps = detail("ft_balance_f")
+    rates = detail("md_exchange_rate_d")
+    accounts = detail("md_account_d")
     opening = B.opening_balances_on(snaps, rates, [o for _, _, o in bounds])
-    tv = T.turnover(_detail(spark, source_dir, "ft_posting_f"), snaps, rates, lo, hi)
+    tv = T.turnover(detail("ft_posting_f"), snaps, rates, lo, hi)
     if wh is not None:
         tv = wh.stage(tv)
     seeds = opening.select(F.date_add("on_date", 1).alias("period"), "account_rk", "balance_out")
@@ -288,11 +289,26 @@ def open_close_balances(spark: SparkSession, source_dir: str, run_date=REPORT_DA
 def trial_balance_rows(spark: SparkSession, source_dir: str, run_date=REPORT_DATE,
                        wh: Warehouse | None = None, run_dates=None) -> DataFrame:
     """The report rows of one or several periods as a single plan (nothing written)."""
-    run_dates = list(run_dates or [run_date])
-    accounts, opening, tv, closing = _report_inputs(spark, source_dir, run_dates, wh)
-    return R.trial_balance_periods(
-        accounts, _detail(spark, source_dir, "md_ledger_account_s"), opening, closing, tv, run_dates
-    )
+    detail = wh.read if wh is not None else lambda name: _detail(spark, source_dir, name)
+    rows = None
+    for dates in _distinct_starts(run_dates or [run_date]):
+        accounts, opening, tv, closing = _report_inputs(spark, source_dir, dates, wh)
+        report = R.trial_balance_periods(accounts, detail("md_ledger_account_s"), opening, closing, tv, dates)
+        rows = report if rows is None else rows.unionByName(report)
+    return rows
+
+
+def _distinct_starts(run_dates) -> list[list[dt.date]]:
+    """Run dates in groups whose periods start on different days, as one plan needs. After a
+    short month two run dates can share a start: 30 and 31 March both begin on 28 February."""
+    groups: list[dict[dt.date, dt.date]] = []
+    for day in dict.fromkeys(as_date(d) for d in run_dates):
+        start = report_period(day)[0]
+        group = next((g for g in groups if start not in g), None)
+        if group is None:
+            groups.append(group := {})
+        group[start] = day
+    return [list(g.values()) for g in groups]
 
 
 def _write_reports(wh: Warehouse, rows: Callable[[], DataFrame], run_dates) -> None:
@@ -310,7 +326,7 @@ def _write_reports(wh: Warehouse, rows: Callable[[], DataFrame], run_dates) -> N
 
 def trial_balance(spark: SparkSession, source_dir: str, run_date=REPORT_DATE, root: str | None = None) -> DataFrame:
     """Form 101 for the month before ``run_date``, written to its report period."""
-    wh = warehouse(spark, "trial_balance", root)
+    wh = warehouse(spark, "trial_balance", root, source_dir)
     _write_reports(wh, lambda: trial_balance_rows(spark, source_dir, run_date, wh=wh), [run_date])
     return Marts(wh, source_dir).report_rows(run_date)
 
@@ -319,8 +335,12 @@ def trial_balance_months(spark: SparkSession, source_dir: str, run_dates=REPORT_
                          root: str | None = None) -> DataFrame:
     """One report per month of the data span, each by its own rules (accounts valid
     on its first day, balances seeded on its eve), computed as one plan."""
-    wh = warehouse(spark, "trial_balance_months", root)
-    _write_reports(wh, lambda: trial_balance_rows(spark, source_dir, wh=wh, run_dates=run_dates), run_dates)
+    return stored_reports(warehouse(spark, "trial_balance_months", root, source_dir), run_dates)
+
+
+def stored_reports(wh: Warehouse, run_dates=REPORT_MONTHS) -> DataFrame:
+    """Write the reports of ``run_dates`` from the warehouse's detail tables and return them."""
+    _write_reports(wh, lambda: trial_balance_rows(wh.spark, None, wh=wh, run_dates=run_dates), run_dates)
     first, _, _ = report_period(run_dates[0])
     _, last, _ = report_period(run_dates[-1])
     return wh.read(REPORT).where(F.col("from_date").between(TM.lit_date(first), TM.lit_date(last)))
@@ -347,15 +367,47 @@ def balance_quarantine(spark: SparkSession, source_dir: str, start=BALANCE_SPAN[
     )
 
 
-def balance_snapshot_diff(spark: SparkSession, source_dir: str, start=BALANCE_SPAN[0], end=BALANCE_SPAN[1]) -> DataFrame:
+def _span_balances(spark: SparkSession, source_dir: str, start, end) -> DataFrame:
     snaps = _detail(spark, source_dir, "ft_balance_f")
     rates = _detail(spark, source_dir, "md_exchange_rate_d")
     seed = B.opening_balances(snaps, rates, as_date(start) - dt.timedelta(days=1))
     raw = T.turnover_amounts(_detail(spark, source_dir, "ft_posting_f"), start, end)
-    bal, _ = B.balance_range(
+    return B.balance_range(
         _detail(spark, source_dir, "md_account_d"), seed.select("account_rk", "balance_out"), raw, snaps, rates, start, end
+    )[0]
+
+
+def average_balances(spark: SparkSession, source_dir: str, start=BALANCE_SPAN[0], end=BALANCE_SPAN[1]) -> DataFrame:
+    """Average daily balance per account and month, the base for interest and reserves."""
+    return B.average_balances(_span_balances(spark, source_dir, start, end))
+
+
+def currency_position(spark: SparkSession, source_dir: str, start=BALANCE_SPAN[0], end=BALANCE_SPAN[1]) -> DataFrame:
+    """Open position per day and currency: what assets exceed liabilities by."""
+    return B.currency_position(
+        _span_balances(spark, source_dir, start, end), _detail(spark, source_dir, "md_account_d"),
+        _detail(spark, source_dir, "md_exchange_rate_d"), start, end,
+    )
+
+
+def _postings_in_roubles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return T.postings_in_roubles(*[_detail(spark, source_dir, n) for n in ("ft_posting_f", "ft_balance_f", "md_exchange_rate_d")])
+
+
+def posting_balance_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where the two sides of postings disagree in roubles, per day and currency."""
+    return C.posting_balance_check(_postings_in_roubles(spark, source_dir))
+
+
+def ledger_correspondence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly turnover matrix of debited against credited ledger accounts."""
+    return T.ledger_correspondence(_postings_in_roubles(spark, source_dir), _detail(spark, source_dir, "md_account_d"))
+
+
+def balance_snapshot_diff(spark: SparkSession, source_dir: str, start=BALANCE_SPAN[0], end=BALANCE_SPAN[1]) -> DataFrame:
+    return C.balance_snapshot_diff(
+        _span_balances(spark, source_dir, start, end), _detail(spark, source_dir, "ft_balance_f"), start, end
     )
-    return C.balance_snapshot_diff(bal, snaps, start, end)
 
 
 # ------------------------------------------------------------------ report
@@ -389,12 +441,8 @@ def report_consistency(spark: SparkSession, source_dir: str, run_date=REPORT_DAT
 
 # ------------------------------------------------------------------- loads
 def _load_job(spark: SparkSession, source_dir: str, target: str, extract: str, label: str,
-              root: str | None = None, start_empty: bool = False) -> DataFrame:
-    wh = warehouse(spark, label, root)
-    if not start_empty:
-        wh.copy_from(target, read_detail(spark, source_dir, target))
-    else:
-        wh.copy_from(target, spark.createDataFrame([], wh.spec(target).schema))
+              root: str | None = None) -> DataFrame:
+    wh = warehouse(spark, label, root, source_dir)
     try:
         L.LOADERS[target](wh, read_extract(spark, source_dir, extract))
     except LoadRejected:
@@ -406,6 +454,11 @@ def load_balances(spark: SparkSession, source_dir: str, root: str | None = None)
     return _load_job(spark, source_dir, "ft_balance_f", "balance_extract", "load_balances", root)
 
 
+def load_balances_clean(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The corrected balance delivery merged into the snapshots."""
+    return _load_job(spark, source_dir, "ft_balance_f", "balance_extract_clean", "load_balances_clean", root)
+
+
 def load_postings(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     return _load_job(spark, source_dir, "ft_posting_f", "posting_extract", "load_postings", root)
 
@@ -415,7 +468,7 @@ def load_accounts(spark: SparkSession, source_dir: str, root: str | None = None)
 
 
 def load_currencies(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    return _load_job(spark, source_dir, "md_currency_d", "currency_extract", "load_currencies", root, start_empty=True)
+    return _load_job(spark, source_dir, "md_currency_d", "currency_extract", "load_currencies", root)
 
 
 def load_rates(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -427,24 +480,64 @@ def load_ledger_accounts(spark: SparkSession, source_dir: str, root: str | None
     return out.select("ledger_account", "start_date", "chapter", "ledger1_account", "ledger_account_name", "end_date")
 
 
+def account_history(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The corrected account delivery merged, with every superseded version ended the day
+    before its successor starts."""
+    wh = warehouse(spark, "account_history", root, source_dir)
+    L.load_account_history(wh, read_extract(spark, source_dir, "account_extract_clean"))
+    return wh.read("md_account_d")
+
+
+def load_file(spark: SparkSession, source_dir: str, table: str, file: str, encoding: str = "UTF-8",
+              root: str | None = None) -> DataFrame:
+    """Load one delimited file into its detail table and return the table. A broken file is
+    logged and raises."""
+    wh = warehouse(spark, "load_file", root, source_dir)
+    L.load_file(wh, L.ExtractFile(file, table, file, encoding))
+    return wh.read(table)
+
+
+def rebuild(wh: Warehouse, files, start=BALANCE_SPAN[0], end=BALANCE_SPAN[1], run_dates=REPORT_MONTHS) -> DataFrame:
+    """Empty all layers, load the detail tables from ``files``, write both daily marts for
+    [start, end] and every report of ``run_dates``; returns the reports."""
+    wh.reset()
+    L.load_files(wh, files)
+    m = Marts(wh)
+    m.seed(as_date(start) - dt.timedelta(days=1))
+    m.turnover(start, end)
+    m.balances(start, end)
+    return stored_reports(wh, run_dates)
+
+
+def restated_reports(spark: SparkSession, source_dir: str, run_dates=REPORT_MONTHS, root: str | None = None) -> DataFrame:
+    """Every figure of the monthly reports that a corrected delivery changes."""
+    wh = warehouse(spark, "restated_reports", root, source_dir)
+    # Reports are bounded by the chart of accounts; the old ones are kept beside the new.
+    old = stored_reports(wh, run_dates)
+    before = f"{wh.root}/files/reports_before"
+    old.write.mode("overwrite").parquet(before)
+    for table, extract in L.LOAD_ORDER:
+        name = extract if extract == "ledger_extract" else f"{extract}_clean"
+        try:
+            L.LOADERS[table](wh, read_extract(spark, source_dir, name))
+        except LoadRejected:
+            pass  # logged; the table keeps its previous contents
+    changed = R.compare(spark.read.parquet(before), stored_reports(wh, run_dates))
+    return changed.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
 def _detail_layer(spark: SparkSession, source_dir: str, wh: Warehouse) -> list[tuple[str, int, bool]]:
-    for target, _ in L.LOAD_ORDER:
-        if target == "md_currency_d":
-            wh.copy_from(target, spark.createDataFrame([], wh.spec(target).schema))
-        else:
-            wh.copy_from(target, read_detail(spark, source_dir, target))
-    extracts = {name: read_extract(spark, source_dir, name) for _, name in L.LOAD_ORDER}
-    return L.load_detail_layer(wh, extracts)
+    return L.load_detail_layer(wh, {name: read_extract(spark, source_dir, name) for _, name in L.LOAD_ORDER})
 
 
 def load_detail_layer(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    wh = warehouse(spark, "load_detail_layer", root)
+    wh = warehouse(spark, "load_detail_layer", root, source_dir)
     outcome = _detail_layer(spark, source_dir, wh)
     return spark.createDataFrame(outcome, "table_name string, rows_read long, failed boolean")
 
 
 def load_audit_log(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    wh = warehouse(spark, "load_audit_log", root)
+    wh = warehouse(spark, "load_audit_log", root, source_dir)
     _detail_layer(spark, source_dir, wh)
     return wh.read("data_load_log").select(
         "file_name", "count_row", F.col("error_message").isNotNull().alias("failed")
@@ -460,9 +553,9 @@ def extract_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def parsed_postings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The posting extract parsed as its load does; fails on any broken field."""
+    """The corrected posting delivery parsed as its load does; fails on any broken field."""
     spec = EXTRACTS["posting_extract"]
-    extract = read_extract(spark, source_dir, "posting_extract")
+    extract = read_extract(spark, source_dir, "posting_extract_clean")
     check(extract, spec)
     return typed(extract, spec).drop("line_no")
 
@@ -477,16 +570,17 @@ def refresh_from_date(spark: SparkSession, source_dir: str, start=RANGE_START, e
     turnover and balance days from the earliest changed day. A rejected reload
     leaves the postings, and so every day, as they were."""
     start, end = as_date(start), as_date(end)
-    wh = warehouse(spark, "refresh_from_date", root)
-    old = read_detail(spark, source_dir, "ft_posting_f")
-    wh.copy_from("ft_posting_f", old)
-    m = Marts(wh, source_dir)
+    wh = warehouse(spark, "refresh_from_date", root, source_dir)
+    # Postings this warehouse already holds are about to be replaced, so they are set aside.
+    old = wh.read("ft_posting_f")
+    old = wh.stage(old) if wh.exists("ft_posting_f") else old
+    m = Marts(wh)
     m.seed(start - dt.timedelta(days=1))
     m.turnover(start, end)
     m.balances(start, end)
     try:
-        L.load_postings(wh, read_extract(spark, source_dir, "posting_extract"))
+        L.load_postings(wh, read_extract(spark, source_dir, "posting_extract_clean"))
+        m.refresh_from(old, start, end)
     except LoadRejected:
-        pass  # logged; postings unchanged
-    m.refresh_from(old, start, end)
+        pass  # logged; postings and marts unchanged
     return m.mart(BALANCES, start, end).select(*BALANCE_COLUMNS)

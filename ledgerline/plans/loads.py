@@ -7,7 +7,12 @@ A successful load logs the number of extract lines read, repeated keys counted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.audit import run_logged
@@ -19,7 +24,9 @@ from ledgerline.operators.extracts import (
     merge_ledger,
     typed,
 )
+from ledgerline.operators.temporal import close_superseded
 from ledgerline.schemas import TABLES
+from ledgerline.sources.extracts import read_delimited
 from ledgerline.warehouse import Warehouse
 
 # Run order of the detail-layer load, with the extract each target is fed from.
@@ -33,20 +40,28 @@ LOAD_ORDER = (
 )
 
 
-def _load(wh: Warehouse, extract: DataFrame, extract_name: str, mode: str) -> int:
+Extract = DataFrame | Callable[[], DataFrame]
+
+
+def _load(wh: Warehouse, extract: Extract, extract_name: str, mode: str,
+          finish: Callable[[DataFrame], DataFrame] | None = None) -> int:
+    """Check, merge and log one extract. An extract given as a function is opened inside the
+    logged step; ``finish`` is applied to the merged table before it is written."""
     spec = EXTRACTS[extract_name]
     table = TABLES[spec.table]
     columns = table.column_names
 
     def job() -> int:
-        lines = check(extract, spec)
-        rows = typed(extract, spec)
+        opened = extract() if callable(extract) else extract
+        lines = check(opened, spec)
+        rows = typed(opened, spec)
+        stored = wh.exists(spec.table)
         if mode == "replace":
             wh.overwrite(spec.table, rows.select(*columns), reads_target=False)
         elif mode == "partial":
             file_columns = [f.target for f in spec.fields]
-            wh.overwrite(spec.table, merge_ledger(wh.read(spec.table), rows, columns, file_columns))
-        elif table.partition_by and set(table.partition_by) <= set(spec.key):
+            wh.overwrite(spec.table, merge_ledger(wh.read(spec.table), rows, columns, file_columns), stored)
+        elif stored and table.partition_by and set(table.partition_by) <= set(spec.key):
             # Only the partitions (days) named by the extract change: merge those and
             # swap them in, leaving every other day untouched.
             part = table.partition_by[0]
@@ -56,38 +71,49 @@ def _load(wh: Warehouse, extract: DataFrame, extract_name: str, mode: str) -> in
                 merged = merge_last_wins(wh.read(spec.table).where(scope), rows, spec.key, columns)
                 wh.replace_partitions(spec.table, merged, scope)
         else:
-            wh.overwrite(spec.table, merge_last_wins(wh.read(spec.table), rows, spec.key, columns))
+            merged = merge_last_wins(wh.read(spec.table), rows, spec.key, columns)
+            wh.overwrite(spec.table, finish(merged) if finish else merged, stored)
         return lines
 
     return run_logged(wh, spec.table, job)
 
 
-def load_balances(wh: Warehouse, extract: DataFrame) -> int:
+def load_balances(wh: Warehouse, extract: Extract) -> int:
     """Upsert balance snapshots by (on_date, account_rk); the last line wins."""
     return _load(wh, extract, "balance_extract", "upsert")
 
 
-def load_postings(wh: Warehouse, extract: DataFrame) -> int:
+def load_postings(wh: Warehouse, extract: Extract) -> int:
     """Replace every posting with the extract's lines; repeated lines stay."""
     return _load(wh, extract, "posting_extract", "replace")
 
 
-def load_accounts(wh: Warehouse, extract: DataFrame) -> int:
+def load_accounts(wh: Warehouse, extract: Extract) -> int:
     """Upsert account versions by (data_actual_date, account_rk)."""
     return _load(wh, extract, "account_extract", "upsert")
 
 
-def load_currencies(wh: Warehouse, extract: DataFrame) -> int:
+def load_account_history(wh: Warehouse, extract: Extract) -> int:
+    """Upsert account versions, then end each one the day before its successor starts.
+    A rejected extract is logged, and the stored versions are still closed."""
+    try:
+        return _load(wh, extract, "account_extract", "upsert", close_superseded)
+    except LoadRejected:
+        run_logged(wh, "md_account_d", lambda: wh.overwrite("md_account_d", close_superseded(wh.read("md_account_d"))))
+        return 0
+
+
+def load_currencies(wh: Warehouse, extract: Extract) -> int:
     """Upsert currencies by (currency_rk, data_actual_date); codes cut to width."""
     return _load(wh, extract, "currency_extract", "upsert")
 
 
-def load_rates(wh: Warehouse, extract: DataFrame) -> int:
+def load_rates(wh: Warehouse, extract: Extract) -> int:
     """Upsert rates by (data_actual_date, currency_rk); unreadable end dates become NULL."""
     return _load(wh, extract, "rate_extract", "upsert")
 
 
-def load_ledger_accounts(wh: Warehouse, extract: DataFrame) -> int:
+def load_ledger_accounts(wh: Warehouse, extract: Extract) -> int:
     """Partial upsert of the chart of accounts by (ledger_account, start_date)."""
     return _load(wh, extract, "ledger_extract", "partial")
 
@@ -113,3 +139,54 @@ def load_detail_layer(wh: Warehouse, extracts: dict[str, DataFrame]) -> list[tup
         except LoadRejected:
             outcome.append((table, 0, True))
     return outcome
+
+
+class ExtractFile(NamedTuple):
+    """A delivered file, or folder of part files, for one detail table."""
+
+    name: str
+    table: str
+    path: str
+    encoding: str = "UTF-8"
+
+
+@contextmanager
+def code_pages(spark: SparkSession) -> Iterator[None]:
+    """Allow every code page the JVM knows while files are read, not only the standard ones."""
+    setting = "spark.sql.legacy.javaCharsets"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def load_file(wh: Warehouse, file: ExtractFile) -> int:
+    """Load a ';'-separated file with a header line into its table; columns bind by position.
+    A line with too many or too few fields rejects the file like any other broken rule."""
+    columns = [f.source for f in EXTRACTS[dict(LOAD_ORDER)[file.table]].fields]
+
+    def lines() -> DataFrame:
+        return read_delimited(wh.spark, file.path, columns, encoding=file.encoding).withColumnRenamed("line_no", "LINE_NO")
+
+    with code_pages(wh.spark):
+        try:
+            return LOADERS[file.table](wh, lines)
+        except Py4JJavaError as exc:  # how a failed task reaches Python
+            if "MALFORMED_CSV_RECORD" in str(exc):
+                raise LoadRejected(f"{file.path}: a line has too many or too few fields") from exc
+            raise
+
+
+def load_files(wh: Warehouse, files: Iterable[ExtractFile]) -> list[tuple[str, str, bool, int, int]]:
+    """Load files in order; a rejected one does not stop the others. Returns (file_name,
+    table_name, failed, rows_read, rows_after) per file."""
+    outcome = []
+    for file in files:
+        try:
+            rows, failed = load_file(wh, file), False
+        except LoadRejected:
+            rows, failed = 0, True
+        outcome.append((file.name, file.table, failed, rows, wh.read(file.table).count()))
+    return outcome

@@ -123,10 +123,17 @@ def reference_queries() -> dict[str, str]:
         "balance_quarantine": _fmt("balance_quarantine", start=J.BALANCE_SPAN[0], end=J.BALANCE_SPAN[1]),
         "balance_resume": balance_sql(J.RANGE_START, J.RANGE_END),
         "refresh_from_date": (
-            f"WITH reloaded AS ({load_sql('posting_extract')}) "
+            f"WITH reloaded AS ({load_sql('posting_extract', source='posting_extract_clean')}) "
             f"SELECT * FROM ({balance_sql(J.RANGE_START, J.RANGE_END).replace('FROM ft_posting_f', 'FROM reloaded')})"
         ),
         "load_balances": load_sql("balance_extract"),
+        "load_balances_clean": load_sql("balance_extract", source="balance_extract_clean"),
+        "account_history": _fmt("account_history", merged_sql=load_sql("account_extract", source="account_extract_clean")),
+        "changed_posting_days": _fmt("changed_posting_days", fresh_sql=load_sql("posting_extract", source="posting_extract_clean")),
+        "average_balances": _fmt("average_balances", balance_sql=balance_sql(*J.BALANCE_SPAN)),
+        "currency_position": _fmt("currency_position", balance_sql=balance_sql(*J.BALANCE_SPAN)),
+        "posting_balance_check": _fmt("posting_balance_check", legs_sql=_fmt("posting_legs_in_roubles")),
+        "ledger_correspondence": _fmt("ledger_correspondence", legs_sql=_fmt("posting_legs_in_roubles")),
         "load_postings": load_sql("posting_extract"),
         "load_accounts": load_sql("account_extract"),
         "load_rates": load_sql("rate_extract"),

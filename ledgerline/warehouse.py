@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.schemas import TABLES, TableSpec
+from ledgerline.sources.detail import read_detail
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -64,11 +65,16 @@ def _literal(value) -> str:
 
 
 class Warehouse:
-    """Tables of one deployment, stored as Parquet folders under ``root``."""
+    """Tables of one deployment, stored as Parquet folders under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With a ``source_dir``, detail tables that nothing has written yet are read
+    where they were delivered, so nothing is copied before a load replaces them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, source_dir: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.source_dir = source_dir
         self._made: list[str] = []
 
     # ------------------------------------------------------------------ paths
@@ -86,6 +92,8 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         spec = self.spec(name)
         if not self.exists(name):
+            if self.source_dir and spec.layer == "ds" and path_exists(self.spark, f"{self.source_dir}/{name}.parquet"):
+                return read_detail(self.spark, self.source_dir, name)
             return self.spark.createDataFrame([], spec.schema)
         df = self.spark.read.schema(spec.schema).parquet(self.path(name))
         return df.select(*spec.column_names)
@@ -172,25 +180,11 @@ class Warehouse:
         return int(metrics["n"])
 
     def partitions(self, name: str, scope: Column | None = None) -> set[tuple]:
-        """Partition values that hold data files, read from the file listing only."""
+        """Partition values in ``scope`` that hold rows; partitions outside it are not opened."""
         if not self.exists(name):
             return set()
-        spec = self.spec(name)
-        parts = list(spec.partition_by)
-        types = {f.name: f.dataType for f in spec.schema.fields}
-        values = set()
-        for path in self.spark.read.schema(spec.schema).parquet(self.path(name)).inputFiles():
-            found = dict(seg.split("=", 1) for seg in path.split("/") if "=" in seg and seg.split("=", 1)[0] in parts)
-            if len(found) == len(parts):
-                values.add(tuple(found[c] for c in parts))
-        if not values:
-            return set()
-        listing = self.spark.createDataFrame(sorted(values), ", ".join(f"{c} string" for c in parts)).select(
-            *[F.col(c).cast(types[c]).alias(c) for c in parts]
-        )
-        if scope is not None:
-            listing = listing.where(scope)
-        return {tuple(r) for r in listing.collect()}
+        rows = self.read(name) if scope is None else self.read(name).where(scope)
+        return {tuple(r) for r in rows.select(*self.spec(name).partition_by).distinct().collect()}
 
     def _clear_partitions(self, name: str, values: list[tuple]) -> None:
         spec = self.spec(name)
@@ -236,6 +230,11 @@ class Warehouse:
             names.append(qualified)
         return names
 
+    def reset(self) -> None:
+        """Start the detail, mart and log layers afresh: every table becomes empty."""
+        for name, spec in TABLES.items():
+            self.copy_from(name, self.spark.createDataFrame([], spec.schema))
+
     def copy_from(self, name: str, df: DataFrame) -> None:
         """Initialise a table from another source (no self-read, so no staging)."""
         spec = self.spec(name)

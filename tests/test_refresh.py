@@ -22,7 +22,7 @@ def test_refresh_rewrites_from_the_earliest_changed_day(spark, scratch):
     src = L.write_source(spark, f"{scratch}/source")
     new_postings = [p for p in L.POSTINGS if p[0] != d(2018, 1, 4)] + [(d(2018, 1, 4), 4, 1, Decimal("30"), Decimal("30"))]
     schema = "LINE_NO long, OPER_DATE string, CREDIT_ACCOUNT_RK string, DEBET_ACCOUNT_RK string, CREDIT_AMOUNT string, DEBET_AMOUNT string"
-    spark.createDataFrame(_extract_rows(new_postings), schema).write.parquet(f"{src}/posting_extract.parquet")
+    spark.createDataFrame(_extract_rows(new_postings), schema).write.parquet(f"{src}/posting_extract_clean.parquet")
 
     root = f"{scratch}/wh"
     refreshed = sorted(map(tuple, jobs.refresh_from_date(spark, src, root=root).collect()))
