@@ -1,9 +1,10 @@
 """Quality verdicts: plain text rules and a likelihood ratio against trusted documents.
 
-Words are hashed into buckets. How often each bucket occurs in trusted documents and in the
-whole raw corpus gives two multinomials; a document's score is its mean log ratio per word.
-Text the trusted documents never contain, such as words with stray symbols, scores far
-below zero, while ordinary text in any trusted language stays close to it.
+Words are hashed into buckets. How often each bucket occurs in the trusted documents and in
+all documents of a language gives two multinomials; a document's score is its mean log ratio
+per word. Text the trusted documents never contain, such as words with stray symbols, scores
+far below zero, while ordinary text stays close to it. As each language is compared with
+itself, it does not matter how common it is in the corpus or among the trusted documents.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ BUCKETS = 8192
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MIN_SCORE = -0.1
-TRUSTED_DOCUMENTS = 10_000
 
 
 def words_of(text: Column) -> Column:
@@ -62,37 +62,44 @@ def union_size(starts: Column) -> Column:
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """One row with the log ratio of every bucket, in order.
+    """lang and the log ratio of every bucket, in order, for languages with trusted documents.
 
-    The corpus counts cover all documents. The trusted sample holds TRUSTED_DOCUMENTS ids
-    at most, chosen by hash.
+    A bucket's trusted count is compared with the one expected if trusted documents were like
+    all others of their language. One occurrence, that of the word to be judged, does not count.
     """
-    sample = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS)
-    marked = docs.join(F.broadcast(sample.withColumn("trusted", F.lit(1))), "doc_id", "left")
-    seen = marked.select("trusted", F.explode(buckets_of(words_of(F.col("text")))).alias("bucket"))
-    counts = seen.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("good"))
-    every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
-    full = every.join(counts, "bucket", "left").select("bucket", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("raw", "good")])
-    table = full.agg(F.sort_array(F.collect_list(F.struct("bucket", "raw", "good"))).alias("t"), F.sum("raw").alias("raw"), F.sum("good").alias("good"))
-    ratio = lambda b: F.log((b["good"] + 1) / (F.col("good") + BUCKETS)) - F.log((b["raw"] + 1) / (F.col("raw") + BUCKETS))
-    return settle(table.select(F.when(F.col("good") > 0, F.transform("t", ratio)).otherwise(F.transform("t", lambda b: F.lit(0.0))).alias("ratios")))
+    hashed = docs.select("doc_id", "lang", buckets_of(words_of(F.col("text"))).cast("array<smallint>").alias("buckets"))
+    marked = hashed.join(trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1)), "doc_id", "left")
+    seen = marked.select("lang", "trusted", F.explode("buckets").alias("bucket"))
+    counts = seen.groupBy("lang", "bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("good"))
+    table = counts.groupBy("lang").agg(
+        F.sort_array(F.collect_list(F.struct("bucket", "raw", "good"))).alias("t"), (F.sum("good") / F.sum("raw")).alias("share")
+    )
+    # Settled before the gaps are filled, as the sorting would else be repeated for every bucket.
+    table = settle(table.where("share > 0"))
+    expected = lambda b: (b["raw"] - 1) * F.col("share")
+    # The last term offsets that the logarithm of a varying count is too low on average.
+    ratio = lambda b: F.log((b["good"] + 1) / (expected(b) + 1)) + expected(b) / (2 * (expected(b) + 1) * (expected(b) + 1))
+    unused = lambda b, i: (b["bucket"] - F.coalesce(F.get("t", i - 1)["bucket"], F.lit(-1)) - 1).cast("int")
+    ratios = F.flatten(F.transform("t", lambda b, i: F.concat(F.array_repeat(F.lit(0.0), unused(b, i)), F.array(ratio(b)))))
+    return table.select("lang", ratios.alias("ratios"))
 
 
 def judge_rows(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """The columns of `judge_quality` and the whole input row as `row`."""
-    ratios = log_ratios(docs.select("doc_id", "text"), trusted)
-    docs = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    lang = F.coalesce("lang", F.lit("")) if "lang" in docs.columns else F.lit("")
+    ratios = log_ratios(docs.select("doc_id", "text", lang.alias("lang")), trusted)
+    docs = docs.select("doc_id", "text", lang.alias("lang"), F.struct(*docs.columns).alias("row"))
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda l: F.rlike(l, F.lit(r"[^ \t-\r]")))
     parts = docs.select(
-        "row", "doc_id", words_of(F.col("text")).alias("words"),
+        "row", "doc_id", "lang", words_of(F.col("text")).alias("words"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
     )
     hashed = parts.select(
-        "row", "doc_id", "n_symbols", "n_dup_lines", F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        "row", "doc_id", "lang", "n_symbols", "n_dup_lines", F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
-    ).withColumn("ratios", ratios.scalar())
+    ).join(F.broadcast(ratios), "lang", "left")
     scored = hashed.withColumn("mask", position_mask(F.size("hashes"))).select(
         "row", "doc_id", "n_symbols", "n_dup_lines", "word_chars", F.size("hashes").cast("long").alias("n_words"), "mask",
         sorted_windows(F.col("hashes"), F.col("mask")).alias("windows"),
@@ -111,9 +118,9 @@ def judge_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """Text measures and a verdict for every document; `trusted` names good ones by doc_id.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, score,
-    base_failed and kept. A null or empty text has no words and fails. Without trusted
-    documents every score is 0 and only the rules decide. Repeated rows are judged each;
-    other columns are ignored.
+    base_failed and kept. A null or empty text has no words and fails. In a language without
+    trusted documents every score is 0 and only the rules decide. Without a column lang all
+    documents count as one language. Repeated rows are judged each; other columns are ignored.
     """
     return judge_rows(docs, trusted).drop("row")
 

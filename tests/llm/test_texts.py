@@ -102,3 +102,15 @@ def test_quality_measures_and_verdicts(spark):
     assert all(got[n].kept for n in range(40)) and not got[50].kept and not got[50].base_failed
     assert (got[52].n_words, got[52].word_chars, got[52].n_symbols, got[52].n_dup_lines, got[52].n_repeat_words) == (8, 8, 2, 1, 6)
     assert got[51].n_words == 0 and got[51].base_failed and got[53].n_repeat_words == 120 and got[53].base_failed
+
+
+def test_quality_does_not_depend_on_how_common_a_language_is(spark):
+    rng = random.Random(8)
+    prose = lambda lang: " ".join(f"{lang}{min(rng.randrange(300), rng.randrange(300))}" for _ in range(100))
+    rows = [(n, "aa" if n < 120 else "bb", prose("aa" if n < 120 else "bb")) for n in range(200)]
+    # Made-up junk in both languages, and a language that no trusted document has.
+    rows += [(200 + n, lang, prose(lang).replace(" ", "%%% ")) for n, lang in enumerate(["aa", "bb"] * 5)] + [(300, None, prose("cc"))]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    trusted = docs.where("doc_id < 80 OR doc_id BETWEEN 120 AND 129").select("doc_id")
+    kept = {r.doc_id for r in judge_quality(docs, trusted).collect() if r.kept}
+    assert kept == {*range(200), 300}
