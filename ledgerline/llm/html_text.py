@@ -39,6 +39,7 @@ ASIDE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|header|menu|nav\w*|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe)(?=$|[\s_-])",
     re.I,
 )
+ROOTS = frozenset("html body main article".split())  # hold the article, whatever their class names say
 Slots = list[tuple[str, str]]
 Wrapper = list[tuple[str, bool, bool, int]]  # slot name, repeated, optional, characters
 
@@ -70,8 +71,8 @@ def text_slots(page: str) -> Slots:
                 del stack[found:]
         else:
             labels = " ".join("".join(n) for n in NAMES.findall(mark[4]))
-            inside = any(name in ("article", "main") for name in stack)
-            aside = tag in ASIDE and not (tag == "header" and inside) or ASIDE_NAME.search(labels)
+            heading = tag == "header" and any(name in ("article", "main") for name in stack)
+            aside = tag not in ROOTS and not heading and (tag in ASIDE or ASIDE_NAME.search(labels))
             stack.append(f"-{tag}" if aside else tag)
     words.append(page[at:])
     close()

@@ -62,6 +62,16 @@ def test_pages_lose_everything_around_the_article(spark):
     assert {r.page_id: r.text for r in got} == {1: "A & B\none two xy\nthree", 2: "only", 3: "", 4: "", 5: "plain text"}
 
 
+def test_class_names_do_not_hide_the_article(spark):
+    rows = [
+        (1, "http://a.org/", "<html class='has-menu'><body class='no-sidebar'><p>body text<div class='sidebar'>aside</div></body></html>"),
+        (2, "http://b.org/", "<article class='has-comments'><header class='entry-header'><h1>title</h1></header><p>text</article>"),
+        (3, "http://c.org/", "<header>site</header><main class='no-banner'><header class='page-header'>title</header><p>text</main>"),
+    ]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {1: "body text", 2: "title\ntext", 3: "title\ntext"}
+
+
 def test_longest_url_rule_wins(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("e.net", "/en/", "allow")], "host string, path string, verdict string")
     urls = {1: "http://a.E.net/en/x?q", 2: "https://e.net/de", 3: "http://xe.net", 4: None, 5: "e.net/", 6: "http://notnet/"}
