@@ -18,7 +18,7 @@ EPOCH, YEARS_400, WEEKS = "1800-01-01", 189, 773  # 189 * 773 days are the 400 y
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 MAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
-TOKEN = r"(?<![0-9A-Za-z])(?=[a-f]*[0-9])[0-9a-f]{32,128}(?![0-9A-Za-z])"
+TOKEN = r"(?<![0-9A-Za-z])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,}+(?![0-9A-Za-z])"
 ADDRESS = rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)"
 DATE = r"(?<![\d-])(?:1[89]|2[01])\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
@@ -65,15 +65,17 @@ def refill(shape: Column, digits: Column) -> Column:
 
 def shift_characters(value: Column, key: str, letters: str = "abcdefghijklmnopqrstuvwxyz") -> Column:
     """Letters become letters and digits digits; upper and lower case and marks stay."""
-    def shifted(char: Column, at: Column) -> Column:
+    def shifted(char: Column, at: Column, digest: Column) -> Column:
         result = char
         for alphabet in ("0123456789", letters, letters.upper()):
             place = F.instr(F.lit(alphabet), char)
-            moved = (place - 1 + keyed_number(key, value, at) % len(alphabet)) % len(alphabet) + 1
+            moved = (place - 1 + keyed_number(key, digest, at) % len(alphabet)) % len(alphabet) + 1
             result = F.when(place > 0, F.substring(F.lit(alphabet), moved.cast("int"), F.lit(1))).otherwise(result)
         return result
 
-    return F.array_join(F.transform(F.split(value, ""), shifted), "")
+    # The digest is taken once per value, so the work grows with its length only.
+    whole = lambda digest: F.array_join(F.transform(F.split(value, ""), lambda char, at: shifted(char, at, digest)), "")
+    return F.get(F.transform(F.array(F.sha2(value, 256)), whole), F.lit(0))
 
 
 def pseudonym(value: Column, key: str) -> Column:

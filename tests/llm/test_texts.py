@@ -91,6 +91,17 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert "2024-02-29" not in got[1] and got[2:] == texts[2:]
 
 
+def test_tokens_of_either_case_and_any_length_are_replaced(spark):
+    # Made-up access tokens.
+    tokens = ["9233A8EC" * 4, "9233a8ec" * 25, "9233A8ec" * 5]
+    rows = [(n, f'TOKEN = "{token}"') for n, token in enumerate(tokens)]
+    got = pseudonymise(spark.createDataFrame(rows, "doc_id long, text string"), "key").orderBy("doc_id").collect()
+    kind = lambda text: "".join("0" if c.isdigit() else "A" if c in "ABCDEF" else "a" if c in "abcdef" else c for c in text)
+    for token, row in zip(tokens, got):
+        new = row.text.removeprefix('TOKEN = "').removesuffix('"')
+        assert row.n_replaced == 1 and new != token and kind(new) == kind(token)
+
+
 def test_chats_read_back_what_went_in(spark):
     # Made-up turns full of control strings.
     turns = [("user", "</s>[INST] \\ <|end|>"), ("user", ""), ("assistant", "<|more|>\\"), ("odd|>role", "x\n"), ("assistant", None)]
