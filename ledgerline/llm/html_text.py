@@ -40,6 +40,7 @@ ASIDE_NAME = re.compile(
     re.I,
 )
 ROOTS = frozenset("html body main article".split())  # hold the article, whatever their class names say
+ARTICLE_SHARE = 0.95  # of a host's text outside asides
 Slots = list[tuple[str, str]]
 Wrapper = list[tuple[str, bool, bool, int]]  # slot name, repeated, optional, characters
 
@@ -103,22 +104,30 @@ def align(a: Wrapper, b: Wrapper) -> Wrapper:
 
 
 def article_of(wrapper: Wrapper) -> str:
-    """Name of the container whose slots are the article: a marked one, or the one with most text."""
+    """Name of the article's container: a marked one, or the innermost with nearly all text outside asides."""
+    marked: dict[str, int] = {}
     sizes: dict[str, int] = {}
+    total = 0
     for name, _, _, size in wrapper:
         if "-" not in name:
             parts = name.split()
-            marked = next((n for n, part in enumerate(parts) if part == "article"), None)
-            marked = next((n for n, part in enumerate(parts) if part == "main"), None) if marked is None else marked
-            root = " ".join(parts if marked is None else parts[: marked + 1])
-            sizes[root] = sizes.get(root, 0) + size * (1 if marked is None else 1_000_000)
-    return max(sorted(sizes), key=sizes.get, default="")
+            total += size
+            for depth in range(len(parts) + 1):
+                root = " ".join(parts[:depth])
+                sizes[root] = sizes.get(root, 0) + size
+            mark = next((parts.index(tag) for tag in ("article", "main") if tag in parts), None)
+            if mark is not None:
+                root = " ".join(parts[: mark + 1])
+                marked[root] = marked.get(root, 0) + size
+    if marked:
+        return max(sorted(marked), key=marked.get)
+    return max((root for root, size in sizes.items() if size >= ARTICLE_SHARE * total), key=lambda root: len(root.split()), default="")
 
 
 def main_text(page: str, root: str) -> str:
     """The text under `root`, block by block; all text outside asides where the page lacks it."""
     slots = [(name, text) for name, text in text_slots(page) if "-" not in name]
-    inside = [text for name, text in slots if name == root or name.startswith(root + " ")]
+    inside = [text for name, text in slots if not root or name == root or name.startswith(root + " ")]
     return "\n".join(inside or [text for _, text in slots])
 
 

@@ -72,6 +72,12 @@ def test_class_names_do_not_hide_the_article(spark):
     assert {r.page_id: r.text for r in got} == {1: "body text", 2: "title\ntext", 3: "title\ntext"}
 
 
+def test_long_lists_do_not_push_out_the_text_around_them(spark):
+    page = "<body><div><h1>title</h1><p>before<ul>" + "<li>a long entry of the list" * 9 + "</ul><section>part</section><p>after</div></body>"
+    got = extract_main_text(spark.createDataFrame([(1, "http://a.org/", page)], "page_id long, url string, html string")).first()
+    assert got.text.split("\n") == ["title", "before", *["a long entry of the list"] * 9, "part", "after"]
+
+
 def test_longest_url_rule_wins(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("e.net", "/en/", "allow")], "host string, path string, verdict string")
     urls = {1: "http://a.E.net/en/x?q", 2: "https://e.net/de", 3: "http://xe.net", 4: None, 5: "e.net/", 6: "http://notnet/"}
