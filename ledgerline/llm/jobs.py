@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, html_text, lines, packing, pseudonyms, quality, repeats, simhash
+from ledgerline.llm import decontamination, html_text, lines, packing, phrases, pseudonyms, quality, repeats, simhash, token_counts
 
 PSEUDONYM_KEY = "ledgerline"
 
@@ -66,3 +66,14 @@ def trusted_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Text measures and quality verdict of each document."""
     return quality.judge_quality(table(spark, source_dir, "documents"), trusted_documents(spark, source_dir))
+
+
+def collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The strongest phrases of two or three words per language."""
+    return phrases.phrases(table(spark, source_dir, "documents"), least=10, absorbed_percent=50, top=2000)
+
+
+def document_token_counts(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of each document, and whether they exceed a context of 2048."""
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_counts.count_tokens(table(spark, source_dir, "documents"), vocabulary, limit=2048)
