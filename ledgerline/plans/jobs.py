@@ -19,14 +19,16 @@ from pyspark.sql import functions as F
 from ledgerline.audit import run_logged
 from ledgerline.functions.dates import as_date, period_bound_columns, report_period
 from ledgerline.functions.money import rate_in_force, to_roubles, zero
+from ledgerline.operators import balance_history as H
 from ledgerline.operators import balances as B
 from ledgerline.operators import checks as C
+from ledgerline.operators import flows, profiles
 from ledgerline.operators import report as R
 from ledgerline.operators import temporal as TM
 from ledgerline.operators import turnover as T
 from ledgerline.operators.extracts import EXTRACTS, LoadRejected, check, typed, violations
 from ledgerline.plans import loads as L
-from ledgerline.plans.marts import BALANCES, REPORT, TURNOVER, Marts
+from ledgerline.plans.marts import BALANCES, REPORT, SUMMARIES, TURNOVER, Marts
 from ledgerline.plans.report_files import round_trip, write_report_csv
 from ledgerline.sources.detail import read_detail, read_extract
 from ledgerline.warehouse import Warehouse, new_warehouse_root
@@ -111,6 +113,44 @@ def sum_debit(spark: SparkSession, source_dir: str) -> DataFrame:
     return T.sum_debit(_detail(spark, source_dir, "ft_posting_f"))
 
 
+def posting_bursts(spark: SparkSession, source_dir: str, gap: int = 7) -> DataFrame:
+    """Periods of activity per account, separated by more than ``gap`` days without postings."""
+    return flows.posting_bursts(posting_legs(spark, source_dir), gap)
+
+
+def linked_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of accounts that depend on each other for most of their turnover."""
+    return flows.linked_accounts(_detail(spark, source_dir, "ft_posting_f"))
+
+
+def money_round_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rings of two or three accounts through which about the same money returns within a month."""
+    return flows.money_rings(_detail(spark, source_dir, "ft_posting_f"))
+
+
+def correction_postings(spark: SparkSession, source_dir: str, booking_day=dt.date(2018, 7, 2), root: str | None = None) -> DataFrame:
+    """Book a corrected delivery as reversals and new postings on ``booking_day``, leaving every
+    stored posting as it is, and return them. A rejected delivery is logged and books nothing."""
+    wh = warehouse(spark, "correction_postings", root, source_dir)
+    return L.book_corrections(wh, read_extract(spark, source_dir, "posting_extract_clean"), booking_day).select(
+        "oper_date", "entry", "original_date", *C.POSTING_COLUMNS[1:]
+    )
+
+
+PROFILE_PERIODS = tuple(
+    (dt.date(2018, first, 1), dt.date(2018, last + 1, 1) - dt.timedelta(days=1))
+    for first, last in [*((m, m) for m in range(1, 7)), (1, 3), (4, 6), (1, 6)]
+)
+
+
+def account_profiles(spark: SparkSession, source_dir: str, periods=PROFILE_PERIODS, root: str | None = None) -> DataFrame:
+    """Activity of each account over months, quarters and the half-year, from one stored summary
+    per account and day."""
+    m = Marts(warehouse(spark, "account_profiles", root), source_dir)
+    m.summaries(min(first for first, _ in periods), max(last for _, last in periods))
+    return profiles.account_profiles(m.mart(SUMMARIES), spark.createDataFrame(list(periods), "from_date date, to_date date"))
+
+
 def duplicate_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.duplicate_postings(_detail(spark, source_dir, "ft_posting_f"))
 
@@ -377,6 +417,27 @@ def _span_balances(spark: SparkSession, source_dir: str, start, end) -> DataFram
     )[0]
 
 
+def _balances_and_eve(spark: SparkSession, source_dir: str, start, end) -> DataFrame:
+    """Daily balances over [start, end] after those of the day before, converted snapshots."""
+    eve = as_date(start) - dt.timedelta(days=1)
+    seed = B.opening_balances(_detail(spark, source_dir, "ft_balance_f"), _detail(spark, source_dir, "md_exchange_rate_d"), eve)
+    columns = ["on_date", "account_rk", "balance_out"]
+    return seed.select(*columns).unionByName(_span_balances(spark, source_dir, start, end).select(*columns))
+
+
+def balance_age(spark: SparkSession, source_dir: str, start=BALANCE_SPAN[0], end=BALANCE_SPAN[1]) -> DataFrame:
+    """How long the money in each account has been there at every month end, first in, first out."""
+    return H.balance_age(_balances_and_eve(spark, source_dir, start, end), start)
+
+
+def currency_revaluation(spark: SparkSession, source_dir: str, start=BALANCE_SPAN[0], end=BALANCE_SPAN[1]) -> DataFrame:
+    """Monthly change in roubles of foreign-currency accounts: money moved and rate differences."""
+    return H.currency_revaluation(
+        _balances_and_eve(spark, source_dir, start, end), _detail(spark, source_dir, "md_account_d"),
+        _detail(spark, source_dir, "md_exchange_rate_d"), as_date(start), as_date(end), SPAN_START,
+    )
+
+
 def average_balances(spark: SparkSession, source_dir: str, start=BALANCE_SPAN[0], end=BALANCE_SPAN[1]) -> DataFrame:
     """Average daily balance per account and month, the base for interest and reserves."""
     return B.average_balances(_span_balances(spark, source_dir, start, end))

@@ -7,12 +7,11 @@ A successful load logs the number of extract lines read, repeated keys counted.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.audit import run_logged
@@ -24,10 +23,11 @@ from ledgerline.operators.extracts import (
     merge_ledger,
     typed,
 )
-from ledgerline.operators.temporal import close_superseded
+from ledgerline.operators.flows import posting_corrections
+from ledgerline.operators.temporal import close_superseded, lit_date
 from ledgerline.schemas import TABLES
 from ledgerline.sources.extracts import read_delimited
-from ledgerline.warehouse import Warehouse
+from ledgerline.warehouse import Warehouse, session_setting
 
 # Run order of the detail-layer load, with the extract each target is fed from.
 LOAD_ORDER = (
@@ -43,39 +43,41 @@ LOAD_ORDER = (
 Extract = DataFrame | Callable[[], DataFrame]
 
 
-def _load(wh: Warehouse, extract: Extract, extract_name: str, mode: str,
-          finish: Callable[[DataFrame], DataFrame] | None = None) -> int:
+def _load(wh: Warehouse, extract: Extract, extract_name: str, mode: str) -> int:
     """Check, merge and log one extract. An extract given as a function is opened inside the
-    logged step; ``finish`` is applied to the merged table before it is written."""
+    logged step."""
+    return run_logged(wh, EXTRACTS[extract_name].table, lambda: _merge(wh, extract, extract_name, mode))
+
+
+def _merge(wh: Warehouse, extract: Extract, extract_name: str, mode: str,
+           finish: Callable[[DataFrame], DataFrame] | None = None) -> int:
+    """Check an extract and merge it into its table; ``finish`` is applied to the merged table
+    before it is written."""
     spec = EXTRACTS[extract_name]
     table = TABLES[spec.table]
     columns = table.column_names
-
-    def job() -> int:
-        opened = extract() if callable(extract) else extract
-        lines = check(opened, spec)
-        rows = typed(opened, spec)
-        stored = wh.exists(spec.table)
-        if mode == "replace":
-            wh.overwrite(spec.table, rows.select(*columns), reads_target=False)
-        elif mode == "partial":
-            file_columns = [f.target for f in spec.fields]
-            wh.overwrite(spec.table, merge_ledger(wh.read(spec.table), rows, columns, file_columns), stored)
-        elif stored and table.partition_by and set(table.partition_by) <= set(spec.key):
-            # Only the partitions (days) named by the extract change: merge those and
-            # swap them in, leaving every other day untouched.
-            part = table.partition_by[0]
-            days = [r[0] for r in rows.select(part).distinct().collect()]
-            if days:
-                scope = F.col(part).isin(days)
-                merged = merge_last_wins(wh.read(spec.table).where(scope), rows, spec.key, columns)
-                wh.replace_partitions(spec.table, merged, scope)
-        else:
-            merged = merge_last_wins(wh.read(spec.table), rows, spec.key, columns)
-            wh.overwrite(spec.table, finish(merged) if finish else merged, stored)
-        return lines
-
-    return run_logged(wh, spec.table, job)
+    opened = extract() if callable(extract) else extract
+    lines = check(opened, spec)
+    rows = typed(opened, spec)
+    stored = wh.exists(spec.table)
+    if mode == "replace":
+        wh.overwrite(spec.table, rows.select(*columns), reads_target=False)
+    elif mode == "partial":
+        file_columns = [f.target for f in spec.fields]
+        wh.overwrite(spec.table, merge_ledger(wh.read(spec.table), rows, columns, file_columns), stored)
+    elif stored and table.partition_by and set(table.partition_by) <= set(spec.key):
+        # Only the partitions (days) named by the extract change: merge those and
+        # swap them in, leaving every other day untouched.
+        part = table.partition_by[0]
+        days = [r[0] for r in rows.select(part).distinct().collect()]
+        if days:
+            scope = F.col(part).isin(days)
+            merged = merge_last_wins(wh.read(spec.table).where(scope), rows, spec.key, columns)
+            wh.replace_partitions(spec.table, merged, scope)
+    else:
+        merged = merge_last_wins(wh.read(spec.table), rows, spec.key, columns)
+        wh.overwrite(spec.table, finish(merged) if finish else merged, stored)
+    return lines
 
 
 def load_balances(wh: Warehouse, extract: Extract) -> int:
@@ -88,6 +90,33 @@ def load_postings(wh: Warehouse, extract: Extract) -> int:
     return _load(wh, extract, "posting_extract", "replace")
 
 
+def book_corrections(wh: Warehouse, extract: Extract, booking_day) -> DataFrame:
+    """Book on ``booking_day`` what makes the stored postings equal the extract, and return it.
+
+    Stored postings are only added to. The corrections are also kept with their original days, so
+    the same delivery books nothing again. A rejected extract is logged and books nothing.
+    """
+    booked: list[DataFrame] = []
+
+    def job() -> int:
+        opened = extract() if callable(extract) else extract
+        lines = check(opened, EXTRACTS["posting_extract"])
+        if not wh.exists("ft_posting_f"):
+            wh.copy_from("ft_posting_f", wh.read("ft_posting_f"))
+        known = wh.read("posting_corrections")
+        new = posting_corrections(wh.read("ft_posting_f"), typed(opened, EXTRACTS["posting_extract"]), known)
+        booked.append(wh.stage(new.withColumn("oper_date", lit_date(booking_day))))
+        wh.append("ft_posting_f", booked[0])
+        wh.append("posting_corrections", booked[0])
+        return lines
+
+    try:
+        run_logged(wh, "posting_corrections", job)
+    except LoadRejected:
+        return wh.read("posting_corrections").limit(0)
+    return booked[0]
+
+
 def load_accounts(wh: Warehouse, extract: Extract) -> int:
     """Upsert account versions by (data_actual_date, account_rk)."""
     return _load(wh, extract, "account_extract", "upsert")
@@ -96,10 +125,16 @@ def load_accounts(wh: Warehouse, extract: Extract) -> int:
 def load_account_history(wh: Warehouse, extract: Extract) -> int:
     """Upsert account versions, then end each one the day before its successor starts.
     A rejected extract is logged, and the stored versions are still closed."""
+    def job() -> int:
+        try:
+            return _merge(wh, extract, "account_extract", "upsert", close_superseded)
+        except LoadRejected:
+            wh.overwrite("md_account_d", close_superseded(wh.read("md_account_d")))
+            raise
+
     try:
-        return _load(wh, extract, "account_extract", "upsert", close_superseded)
+        return run_logged(wh, "md_account_d", job)
     except LoadRejected:
-        run_logged(wh, "md_account_d", lambda: wh.overwrite("md_account_d", close_superseded(wh.read("md_account_d"))))
         return 0
 
 
@@ -150,18 +185,6 @@ class ExtractFile(NamedTuple):
     encoding: str = "UTF-8"
 
 
-@contextmanager
-def code_pages(spark: SparkSession) -> Iterator[None]:
-    """Allow every code page the JVM knows while files are read, not only the standard ones."""
-    setting = "spark.sql.legacy.javaCharsets"
-    before = spark.conf.get(setting, "false")
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def load_file(wh: Warehouse, file: ExtractFile) -> int:
     """Load a ';'-separated file with a header line into its table; columns bind by position.
     A line with too many or too few fields rejects the file like any other broken rule."""
@@ -170,7 +193,8 @@ def load_file(wh: Warehouse, file: ExtractFile) -> int:
     def lines() -> DataFrame:
         return read_delimited(wh.spark, file.path, columns, encoding=file.encoding).withColumnRenamed("line_no", "LINE_NO")
 
-    with code_pages(wh.spark):
+    # Every code page that the JVM knows may be read, not only the standard ones.
+    with session_setting(wh.spark, "spark.sql.legacy.javaCharsets", "true"):
         try:
             return LOADERS[file.table](wh, lines)
         except Py4JJavaError as exc:  # how a failed task reaches Python

@@ -18,6 +18,7 @@ from ledgerline.functions.dates import as_date, report_period
 from ledgerline.operators import balances as B
 from ledgerline.operators import report as R
 from ledgerline.operators import turnover as T
+from ledgerline.operators.profiles import daily_summaries
 from ledgerline.operators.temporal import lit_date, sized_broadcast
 from ledgerline.schemas import JOB_STEPS
 from ledgerline.sources.detail import read_detail
@@ -26,6 +27,7 @@ from ledgerline.warehouse import Warehouse
 BALANCES = "dm_account_balance_f"
 TURNOVER = "dm_account_turnover_f"
 REPORT = "dm_f101_round_f"
+SUMMARIES = "dm_account_day_summary"
 
 
 ONE_DAY = dt.timedelta(days=1)
@@ -66,6 +68,12 @@ class Marts:
         return run_logged(self.wh, TURNOVER, lambda: self.wh.replace_partitions(
             TURNOVER, rows, F.col("on_date").between(lit_date(start), lit_date(end))))
 
+    def summaries(self, start, end) -> int:
+        """Replace the days of [start, end] of the daily account summaries."""
+        rows = daily_summaries(T.postings_in(self.ds("ft_posting_f"), start, end))
+        return run_logged(self.wh, SUMMARIES, lambda: self.wh.replace_partitions(
+            SUMMARIES, rows, F.col("on_date").between(lit_date(start), lit_date(end))))
+
     def balances(self, start, end, quarantine_from=None) -> int:
         """Replace the days of [start, end] of the balance mart, carried from the stored
         day before ``start``; accounts with overlapping versions are quarantined."""

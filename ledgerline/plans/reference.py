@@ -64,10 +64,31 @@ def trial_balance_months_sql(run_dates=J.REPORT_MONTHS) -> str:
     return "\nUNION ALL\n".join(f"SELECT * FROM ({report_sql(d)})" for d in run_dates)
 
 
+def corrections_sql(booking_day=dt.date(2018, 7, 2)) -> str:
+    return _fmt("correction_postings", booking_day=booking_day, fresh_sql=load_sql("posting_extract", source="posting_extract_clean"))
+
+
+def reversals_sql() -> str:
+    """Reversals among the stored postings and the corrections booked on top of them."""
+    columns = "oper_date, credit_account_rk, debet_account_rk, credit_amount, debet_amount"
+    return _fmt("posting_reversals", postings_sql=f"SELECT {columns} FROM ft_posting_f UNION ALL SELECT {columns} FROM ({corrections_sql()})")
+
+
 def reference_queries() -> dict[str, str]:
     """SQL per job name, at the jobs' default parameters."""
     start, end, eve = report_period(J.REPORT_DATE)
+    span = {
+        "start": J.BALANCE_SPAN[0], "end": J.BALANCE_SPAN[1], "balance_sql": balance_sql(*J.BALANCE_SPAN),
+        "opening_sql": opening_sql(J.BALANCE_SPAN[0] - dt.timedelta(days=1)),
+    }
     return {
+        "posting_bursts": _fmt("posting_bursts", gap=7),
+        "correction_postings": corrections_sql(),
+        "posting_reversals": reversals_sql(),
+        "linked_accounts": _fmt("linked_accounts"),
+        "money_round_trips": _fmt("money_round_trips"),
+        "balance_age": _fmt("balance_age", **span),
+        "currency_revaluation": _fmt("currency_revaluation", rates_sql=_fmt("daily_rates", start=J.SPAN_START, end=J.SPAN_END), **span),
         "snapshots_in_roubles": _fmt("snapshots_in_roubles"),
         "account_day_grid": _fmt("account_day_grid", start=J.RANGE_START, end=J.RANGE_END),
         "currency_class": _fmt("currency_class"),

@@ -157,6 +157,20 @@ JOB_STEPS = _struct(
 # Postings as they arrived on a stream, by micro-batch, so a replayed batch replaces itself.
 RECEIVED_POSTINGS = T.StructType(FT_POSTING_F.fields + [T.StructField("batch_id", T.LongType(), True)])
 
+# Corrections booked for earlier days; they are postings of their booking day as well.
+POSTING_CORRECTIONS = T.StructType(
+    FT_POSTING_F.fields + [T.StructField("entry", T.StringType(), True), T.StructField("original_date", T.DateType(), True)]
+)
+
+# Daily activity per account, with mergeable sketches of its counterparties and amounts.
+ACCOUNT_DAY_SUMMARY = _struct(
+    ("on_date", T.DateType()),
+    ("account_rk", T.LongType()),
+    ("legs", T.LongType()),
+    ("counterparties", T.BinaryType()),
+    ("amounts", T.BinaryType()),
+)
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -188,6 +202,8 @@ TABLES = {
         TableSpec("dm_f101_round_f_v2", "dm", DM_F101_ROUND_F),
         TableSpec("data_load_log", "logs", DATA_LOAD_LOG),
         TableSpec("dm_balance_quarantine", "dm", BALANCE_QUARANTINE, partition_by=("from_date", "to_date")),
+        TableSpec("posting_corrections", "ds", POSTING_CORRECTIONS, partition_by=("oper_date",)),
+        TableSpec("dm_account_day_summary", "dm", ACCOUNT_DAY_SUMMARY, partition_by=("on_date",)),
         TableSpec("job_steps", "logs", JOB_STEPS),
         TableSpec("received_postings", "ds", RECEIVED_POSTINGS, partition_by=("oper_date", "batch_id")),
     )

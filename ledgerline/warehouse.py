@@ -7,9 +7,8 @@ Writes follow the marts' grain:
   folder first, because the merge reads the table it replaces.
 * ``replace_partitions``: recompute a set of days or one report period.
   Partitions with new rows are swapped in by dynamic partition overwrite;
-  partitions in scope that got no rows are emptied with a static
-  ``INSERT OVERWRITE ... PARTITION`` so that a rerun with fewer postings
-  leaves no stale day behind.
+  partitions in scope that got no rows are emptied together in one
+  statement, so that a rerun with fewer postings leaves no stale day behind.
 * ``append``: the audit log.
 
 One writer per table is assumed; the final swap of a whole-table overwrite
@@ -20,6 +19,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,17 @@ def new_warehouse_root(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/ledgerline/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one setting of the session for the block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def _literal(value) -> str:
     if isinstance(value, dt.date):
         return f"DATE'{value.isoformat()}'"
@@ -118,17 +130,23 @@ class Warehouse:
         self._made.append(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def _remove(self, path: str) -> None:
+        """Remove one staging folder that this object wrote."""
+        self._made.remove(path)
+        p, fs = _hadoop_path(self.spark, path)
+        fs.delete(p, True)
+
     def cleanup(self) -> None:
         """Remove the staging folders this object wrote."""
-        while self._made:
-            p, fs = _hadoop_path(self.spark, self._made.pop())
-            fs.delete(p, True)
+        for path in list(self._made):
+            self._remove(path)
 
     def overwrite(self, name: str, df: DataFrame, reads_target: bool = True) -> int:
         """Replace a whole table; returns the number of rows written. A frame that
         reads the table it replaces is staged first."""
         conformed = self._clustered(name, self._conform(name, df))
         staged = self.stage(conformed) if reads_target else conformed
+        own = self._made[-1] if reads_target else None  # other staged frames may still be read
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         # Static mode whatever the session says: a whole-table overwrite drops every old partition.
         writer = (
@@ -140,7 +158,8 @@ class Warehouse:
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
         writer.parquet(self.path(name))
-        self.cleanup()
+        if reads_target:
+            self._remove(own)
         return int(obs.get["n"])
 
     def append(self, name: str, df: DataFrame) -> None:
@@ -187,28 +206,28 @@ class Warehouse:
         return {tuple(r) for r in rows.select(*self.spec(name).partition_by).distinct().collect()}
 
     def _clear_partitions(self, name: str, values: list[tuple]) -> None:
+        """Empty the given partitions in one statement: a scratch table that lists exactly these
+        partitions, where they are stored, is overwritten with nothing."""
         spec = self.spec(name)
-        parts = list(spec.partition_by)
-        data_cols = [f for f in spec.schema.fields if f.name not in parts]
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
         table = f"ledgerline_{name}_{uuid.uuid4().hex[:8]}"
-        empty = f"{table}_empty"
-        cols_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols)
-        part_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields if f.name in parts)
-        self.spark.createDataFrame([], ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols)).createOrReplaceTempView(empty)
-        self.spark.sql(
-            f"CREATE TABLE {table} ({cols_ddl}, {part_ddl}) USING parquet "
-            f"PARTITIONED BY ({', '.join(parts)}) LOCATION '{self.path(name)}'"
-        )
+        data = [f.name for f in spec.schema.fields if f.name not in spec.partition_by]
+        nothing = self.spark.createDataFrame([], spec.schema).select(*data, *spec.partition_by)
+        self.stage(nothing)
+        home = self._made[-1]
+        self.spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet PARTITIONED BY ({', '.join(spec.partition_by)}) LOCATION '{home}'")
         try:
+            listed = []
             for value in values:
-                spec_sql = ", ".join(f"{c} = {_literal(v)}" for c, v in zip(parts, value))
-                self.spark.sql(
-                    f"INSERT OVERWRITE TABLE {table} PARTITION ({spec_sql}) "
-                    f"SELECT {', '.join('`' + f.name + '`' for f in data_cols)} FROM {empty}"
-                )
+                pairs = list(zip(spec.partition_by, value))
+                folder = "/".join(f"{c}={v}" for c, v in pairs)
+                listed.append(f"PARTITION ({', '.join(f'{c} = {_literal(v)}' for c, v in pairs)}) LOCATION '{self.path(name)}/{folder}'")
+            self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(listed)}")
+            with session_setting(self.spark, "spark.sql.sources.partitionOverwriteMode", "static"):
+                nothing.write.mode("overwrite").insertInto(table)
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-            self.spark.catalog.dropTempView(empty)
+            self._remove(home)
 
     def register_tables(self, prefix: str = "") -> list[str]:
         """Declare every table in the session catalog: one database per layer

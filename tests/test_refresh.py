@@ -5,6 +5,7 @@ import datetime as dt
 from decimal import Decimal
 
 import ledger_fixture as L
+from ledgerline import schemas as S
 from ledgerline.plans import jobs
 from ledgerline.warehouse import Warehouse
 
@@ -28,8 +29,6 @@ def test_refresh_rewrites_from_the_earliest_changed_day(spark, scratch):
     refreshed = sorted(map(tuple, jobs.refresh_from_date(spark, src, root=root).collect()))
 
     fresh_src = L.write_source(spark, f"{scratch}/fresh")
-    from ledgerline import schemas as S
-
     spark.createDataFrame(new_postings, S.FT_POSTING_F).write.mode("overwrite").parquet(f"{fresh_src}/ft_posting_f.parquet")
     fresh = sorted(map(tuple, jobs.balance_range(spark, fresh_src, root=f"{scratch}/wh2").collect()))
     assert refreshed == fresh
@@ -43,3 +42,15 @@ def test_refresh_rewrites_from_the_earliest_changed_day(spark, scratch):
     assert by_day["dm_account_turnover_f"] == [7, 2]
     day4 = {r.account_rk: r.debet_amount for r in wh.read("dm_account_turnover_f").where("on_date = DATE'2018-01-04'").collect()}
     assert day4[1] == 30
+
+
+def test_a_second_refresh_of_one_warehouse(spark, scratch):
+    src = L.write_source(spark, f"{scratch}/source")
+    schema = "LINE_NO long, OPER_DATE string, CREDIT_ACCOUNT_RK string, DEBET_ACCOUNT_RK string, CREDIT_AMOUNT string, DEBET_AMOUNT string"
+    deliveries = [L.POSTINGS[:4], [*L.POSTINGS[1:], (d(2018, 1, 3), 1, 3, Decimal("7"), Decimal("7"))]]
+    for number, postings in enumerate(deliveries):
+        spark.createDataFrame(_extract_rows(postings), schema).write.mode("overwrite").parquet(f"{src}/posting_extract_clean.parquet")
+        refreshed = sorted(map(tuple, jobs.refresh_from_date(spark, src, root=f"{scratch}/wh").collect()))
+        fresh_src = L.write_source(spark, f"{scratch}/fresh{number}")
+        spark.createDataFrame(postings, S.FT_POSTING_F).write.mode("overwrite").parquet(f"{fresh_src}/ft_posting_f.parquet")
+        assert refreshed == sorted(map(tuple, jobs.balance_range(spark, fresh_src, root=f"{scratch}/wh{number}").collect()))

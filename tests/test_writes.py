@@ -137,3 +137,32 @@ def test_emptied_day_is_no_longer_a_partition(spark, scratch):
                           F.col("on_date").between(F.lit(JAN1), F.lit(d(2018, 1, 2))))
     assert wh.partitions("dm_account_turnover_f") == {(d(2018, 1, 1),)}
     assert [r.on_date for r in wh.read("dm_account_turnover_f").collect()] == [d(2018, 1, 1)]
+
+
+def test_emptied_days_are_cleared_together(spark, scratch):
+    """The number of jobs does not depend on how many days end up empty."""
+    wh = Warehouse(spark, f"{scratch}/wh")
+    days = [(d(2018, 1, 1) + dt.timedelta(days=n), 1, Decimal(n), Decimal(n)) for n in range(20)]
+    rows = spark.createDataFrame(days, S.DM_ACCOUNT_BALANCE_F)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        jobs = []
+        for kept in (18, 2):
+            wh.replace_partitions(BALANCES, rows, F.col("on_date") >= F.lit(JAN1))
+            spark.sparkContext.setJobGroup(f"clear {kept}", "days that end up empty")
+            first = rows.where(F.col("on_date") < F.lit(JAN1 + dt.timedelta(days=kept)))
+            wh.replace_partitions(BALANCES, first, F.col("on_date") >= F.lit(JAN1))
+            jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"clear {kept}")))
+            assert sorted(_counts(wh.read(BALANCES))) == [day for day, *_ in days[:kept]]
+        assert jobs[0] == jobs[1] > 0
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_a_write_removes_only_its_own_staging(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    kept = wh.stage(spark.range(3))
+    accounts = spark.createDataFrame(L.ACCOUNTS, S.MD_ACCOUNT_D)
+    assert wh.overwrite("md_account_d", accounts) == wh.overwrite("md_account_d", wh.read("md_account_d")) == len(L.ACCOUNTS)
+    assert kept.count() == 3
