@@ -35,11 +35,12 @@ def format_chats(turns: DataFrame) -> DataFrame:
 
     The segments put together are the formatted conversation; those with `loss` are the
     texts to train on. Turns follow `turn`, then role and text where it ties or is null.
-    Null roles and texts are empty; repeated rows are repeated turns; rows without a
-    conv_id form one conversation. Other columns are ignored.
+    Null roles and texts are empty; repeated rows are repeated turns; every row without a
+    conv_id is a conversation of its own. Other columns are ignored.
     """
+    nobodys = F.when(F.col("conv_id").isNull(), F.monotonically_increasing_id())
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    ordered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    ordered = turns.select("conv_id", nobodys.alias("nobodys"), turn.alias("said")).groupBy("conv_id", "nobodys").agg(F.sort_array(F.collect_list("said")).alias("turns"))
 
     def segments(item: Column, at: Column) -> Column:
         before, after = F.get("turns", at - 1)["role"], F.get("turns", at + 1)["role"]

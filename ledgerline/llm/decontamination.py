@@ -56,7 +56,7 @@ def index_items(texts: list[bytes], words: int, multipliers: np.ndarray) -> list
         hashes = shingle_hashes(word_hashes(np.frombuffer(text, np.uint8))[1], words)
         if len(hashes):
             minima = (hashes * multipliers[:, None]).min(1)
-            by_size.setdefault(max(8, 1 << (len(hashes) - 1).bit_length()), []).append((item, minima))
+            by_size.setdefault(1 << (len(hashes) - 1).bit_length(), []).append((item, minima))
     groups = []
     for size, members in sorted(by_size.items()):
         minima = np.stack([m for _, m in members], 1)
@@ -65,6 +65,16 @@ def index_items(texts: list[bytes], words: int, multipliers: np.ndarray) -> list
     return groups
 
 
+def short_items(texts: list[bytes], words: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Items of fewer words than a shingle, by their number of words: sorted hashes and the items."""
+    found: dict[int, list[tuple[int, int]]] = {}
+    for item, text in enumerate(texts):
+        hashed = word_hashes(np.frombuffer(text, np.uint8))[1]
+        if 0 < len(hashed) < words:
+            found.setdefault(len(hashed), []).append((int(shingle_hashes(hashed, len(hashed))[0]), item))
+    return {size: (np.array([h for h, _ in sorted(known)], np.uint64), np.array([i for _, i in sorted(known)])) for size, known in found.items()}
+
+
 def candidates(hashes: np.ndarray, lengths: np.ndarray, groups: list[Group], multipliers: np.ndarray) -> np.ndarray:
     """Distinct (document, item) pairs that share a minimum.
 
@@ -103,8 +113,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, containment: fl
     """Pairs of a document and a test item of whose shingles it holds at least `containment`.
 
     Returns doc_id, item_id, item_shingles and shared_shingles (distinct ones). A-Z count
-    as a-z and ASCII white space separates words. Null and empty texts, and items shorter
-    than one shingle, match nothing. Repeated items and repeated rows each give their own
+    as a-z and ASCII white space separates words. An item shorter than one shingle is looked up
+    as a whole. Null and empty texts match nothing. Repeated items and repeated rows each give their own
     pair. Other columns are ignored.
     """
     multipliers = np.random.default_rng(5).integers(1, 2**63, hashes, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -124,7 +134,7 @@ def keep_clean(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _search(docs, ids, texts, words, containment, multipliers) -> DataFrame:
-    groups = index_items(texts, words, multipliers)
+    groups, short = index_items(texts, words, multipliers), short_items(texts, words)
     wanted = [shingles(t, words) for t in texts]
 
     def search(doc_ids: list, bodies: list[bytes]) -> pa.RecordBatch:
@@ -143,6 +153,14 @@ def _search(docs, ids, texts, words, containment, multipliers) -> DataFrame:
             shared = len(wanted[item] & own)
             if shared >= containment * len(wanted[item]):
                 rows.append((doc_ids[document], ids[item], len(wanted[item]), shared))
+        document_of = np.repeat(np.arange(len(bodies)), counts)
+        for size, (known, items) in short.items():
+            every = shingle_hashes(hashed, size)
+            whole = document_of[: len(every)] == document_of[size - 1 :]
+            first, end = np.searchsorted(known, every, "left"), np.searchsorted(known, every, "right")
+            hits = np.flatnonzero(whole & (first < end)).tolist()
+            pairs = {(int(document_of[at]), int(items[place])) for at in hits for place in range(first[at], end[at])}
+            rows += [(doc_ids[d], ids[i], 1, 1) for d, i in sorted(pairs) if wanted[i] <= shingles(bodies[d], size)]
         columns = list(zip(*rows)) or [[]] * 4
         types = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
         return pa.RecordBatch.from_arrays(

@@ -7,14 +7,13 @@ labels as `<table>.parquet`, and returns a DataFrame.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import decontamination, html_text, lines, packing, phrases, pseudonyms, quality, repeats, simhash, token_counts
 
-PSEUDONYM_KEY = "ledgerline"
-
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
@@ -49,9 +48,10 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     return html_text.extract_main_text(table(spark, source_dir, "pages"))
 
 
-def pseudonymised_documents(spark: SparkSession, source_dir: str, key: str = PSEUDONYM_KEY) -> DataFrame:
-    """Documents with personal data replaced by linked pseudonyms."""
-    return pseudonyms.pseudonymise(table(spark, source_dir, "documents").select("doc_id", "text"), key)
+def pseudonymised_documents(spark: SparkSession, source_dir: str, key: str | None = None) -> DataFrame:
+    """Documents with personal data replaced by linked pseudonyms. Without a key a new secret one
+    is drawn, so nobody can undo them and the pseudonyms of separate runs are not linked."""
+    return pseudonyms.pseudonymise(table(spark, source_dir, "documents").select("doc_id", "text"), key or secrets.token_hex(32))
 
 
 def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -98,37 +98,48 @@ def repeated_lines(docs: DataFrame, text: DataFrame) -> DataFrame:
     return copies.unionByName(near).distinct().select("place.doc_id", "place.line")
 
 
-def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """The documents without lines that an earlier line repeats, with n_lines and n_removed.
-
-    Earlier means a smaller doc_id, or the same document further up; the input decides, not
-    what is left. Lines count as equal when their words are (ASCII white space separates),
-    and as near copies when one word of at least MIN_WORDS differs, is added or missing.
-    Lines without words stay. A null text stays null with no lines. Rows that repeat a doc_id
-    are one document whose copies do not remove each other, and rows without a doc_id stay as
-    they are. All columns are kept.
-    """
+def mark_repeated_lines(docs: DataFrame) -> DataFrame:
+    """doc_id, the text without repeated lines, n_lines and n_removed; all other columns of the
+    documents follow with `input_` before their names, so that none can clash."""
+    docs = docs.select("doc_id", "text", *[F.col(c).alias(f"input_{c}") for c in docs.columns if c not in ("doc_id", "text")])
     named = docs.where("doc_id IS NOT NULL")
     text = named.repartition(shuffle_tasks(docs.sparkSession), "doc_id")
     found = repeated_lines(named, text).groupBy("doc_id").agg(F.collect_list("line").alias("_removed"))
-    marked = text.join(found, "doc_id", "left").select(*[docs[c] for c in docs.columns], "_removed")
+    marked = text.join(found, "doc_id", "left").select(*docs.columns, "_removed")
     nameless = docs.where("doc_id IS NULL").withColumn("_removed", F.lit(None).cast("array<int>"))
     rows = marked.unionByName(nameless).withColumn("_lines", F.split("text", "\n"))
     left = F.filter("_lines", lambda line, at: ~F.array_contains("_removed", at))
     return rows.select(
-        *[F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text") if c == "text" else F.col(c) for c in docs.columns],
+        "doc_id", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),
         F.coalesce(F.size("_lines"), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(F.size("_removed"), F.lit(0)).cast("long").alias("n_removed"),
+        F.coalesce(F.size("_removed"), F.lit(0)).cast("long").alias("n_removed"), *docs.columns[2:],
     )
 
 
+def input_columns(columns: list[str]) -> list[Column]:
+    return [F.col(c if c in ("doc_id", "text") else f"input_{c}").alias(c) for c in columns]
+
+
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+    """The documents without lines that an earlier line repeats, with n_lines and n_removed.
+
+    Earlier means a smaller doc_id, or the same document further up; the input decides, not
+    what is left. Lines count as equal when their words are (ASCII white space separates),
+    and as near copies when one word of at least MIN_WORDS differs, is added or missing.
+    Lines without words stay. A null text stays null with no lines. Rows that repeat a doc_id
+    are one document whose copies do not remove each other, and rows without a doc_id stay as
+    they are. All columns are kept; n_lines and n_removed keep their own values if they are
+    among them.
+    """
+    rows = mark_repeated_lines(docs)
+    return rows.select(*input_columns(docs.columns), *[c for c in ("n_lines", "n_removed") if c not in docs.columns])
+
+
 def keep_new_lines(docs: DataFrame) -> DataFrame:
     """The documents without repeated lines; those with nothing else to say go entirely.
 
     A column n_chars is brought up to date. All columns are kept.
     """
-    rows = drop_repeated_lines(docs)
-    left = rows.where((F.col("n_removed") == 0) | F.rlike("text", F.lit(r"[^ \t-\r]")))
-    if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return left.select(docs.columns)
+    rows = mark_repeated_lines(docs)
+    left = rows.where((F.col("n_removed") == 0) | F.rlike("text", F.lit(r"[^ \t-\r]"))).select(*input_columns(docs.columns))
+    return left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else left

@@ -109,8 +109,13 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     Covers mail addresses, access tokens (32 or more hexadecimal digits), IPv4 addresses, ISO
     dates, phone numbers and card numbers with a right check digit; anything else stays byte
     for byte. A null text stays null. Rows are independent, so repeated rows give equal
-    results. All columns are kept.
+    results. All columns are kept; if n_replaced is one of them, it keeps its own values. The
+    key is needed and should be secret, as whoever has it can undo the pseudonyms.
     """
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
+    inputs = docs.columns
+    docs = docs.select("text", *[F.col(c).alias(f"input_{c}") for c in inputs if c != "text"])
     found = F.when(F.rlike("text", F.lit(HINT)), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
     rows = docs.withColumn("_found", found)
     rows = rows.withColumn("_new", F.transform("_found", lambda v: pseudonym(v, key)))
@@ -118,6 +123,6 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     joined = F.array_join(F.zip_with(between, F.col("_new"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     changed = F.size(F.filter(F.zip_with("_found", "_new", lambda a, b: a != b), lambda x: x))
     return rows.select(
-        *[F.when(F.size("_found") > 0, joined).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in docs.columns],
-        F.when(F.size("_found") > 0, changed).otherwise(0).cast("long").alias("n_replaced"),
+        *[F.when(F.size("_found") > 0, joined).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"input_{c}").alias(c) for c in inputs],
+        *[F.when(F.size("_found") > 0, changed).otherwise(0).cast("long").alias(c) for c in ["n_replaced"] if c not in inputs],
     )

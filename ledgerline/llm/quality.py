@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.storage import settle
+from ledgerline.llm.url_filter import BITS_PER_KEY, MAX_FILTER_BITS, bloom_filter, might_hold
 
 BUCKETS = 8192
 MIN_WORDS = 50
@@ -67,10 +68,17 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     A bucket's trusted count is compared with the one expected if trusted documents were like
     all others of their language. One occurrence, that of the word to be judged, does not count.
     """
-    hashed = docs.select("doc_id", "lang", buckets_of(words_of(F.col("text"))).cast("array<smallint>").alias("buckets"))
-    marked = hashed.join(trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1)), "doc_id", "left")
-    seen = marked.select("lang", "trusted", F.explode("buckets").alias("bucket"))
-    counts = seen.groupBy("lang", "bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("good"))
+    def count(texts: DataFrame, name: str) -> DataFrame:
+        return texts.select("lang", F.explode("buckets").alias("bucket")).groupBy("lang", "bucket").agg(F.count("*").alias(name))
+
+    hashed = lambda rows: rows.select("doc_id", "lang", buckets_of(words_of(F.col("text"))).cast("array<smallint>").alias("buckets"))
+    # Only documents that a filter of the trusted ids lets through are moved to be joined with them.
+    ids = settle(trusted.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("key")).distinct())
+    bits = min(MAX_FILTER_BITS, 64 * (1 + ids.count() * BITS_PER_KEY // 64))
+    likely = might_hold(settle(bloom_filter(ids, bits, 0)).scalar(), F.col("doc_id"), bits, 0)
+    good = hashed(docs.where(likely)).join(ids.withColumnRenamed("key", "doc_id"), "doc_id", "left_semi")
+    both = count(hashed(docs), "raw").unionByName(count(good, "good"), allowMissingColumns=True)
+    counts = both.groupBy("lang", "bucket").agg(F.sum("raw").alias("raw"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"))
     table = counts.groupBy("lang").agg(
         F.sort_array(F.collect_list(F.struct("bucket", "raw", "good"))).alias("t"), (F.sum("good") / F.sum("raw")).alias("share")
     )

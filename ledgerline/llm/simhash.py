@@ -181,6 +181,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
 def keep_one_of_each(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest doc_id.
 
-    All columns are kept, and so are rows without a doc_id.
+    Of rows that repeat a doc_id one stays. All columns are kept, and so are rows without a doc_id.
     """
-    return docs.join(near_duplicates(docs, shingle, radius).where("doc_id > component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    others = near_duplicates(docs, shingle, radius).where("doc_id > component_id").select("doc_id").distinct()
+    named = docs.where("doc_id IS NOT NULL").join(others, "doc_id", "left_anti").select(docs.columns)
+    return named.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL"))

@@ -2,14 +2,17 @@
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from ledgerline.llm.chat import chat_digests, format_chats, formatted, read_turns
 from ledgerline.llm.decontamination import leaks
-from ledgerline.llm.html_text import extract_main_text
+from ledgerline.llm.html_text import extract_main_text, text_slots
+from ledgerline.llm.lines import drop_repeated_lines, keep_new_lines
 from ledgerline.llm.packing import pack
 from ledgerline.llm.pseudonyms import pseudonymise
 from ledgerline.llm.quality import judge_quality
@@ -19,7 +22,7 @@ from ledgerline.llm.url_filter import judge_urls
 def test_packing_keeps_every_token(spark):
     rng = random.Random(2)
     texts = {n: " ".join(rng.choice(["the", "cat's", "Ünï", "12", "\n", " "]) for _ in range(rng.randrange(90))) for n in range(60)}
-    texts |= {100: None, 101: "", 102: "a " * 500}
+    texts |= {100: None, 101: "", 102: "a " * 500, 103: "one<|endoftext|> two"}
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
     rows = pack(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), folder, size=64).collect()
@@ -42,10 +45,10 @@ def test_leaks_need_most_of_an_item(spark):
     items = {n: text(rng.choice([5, 20, 60, 300])) for n in range(30)}
     docs = {n: f"{text(rng.randrange(3000))} {items[n].upper()} {text(40)}" for n in items}
     half = items[0].split()
-    docs |= {100: " ".join(half[: len(half) // 2]) + " " + text(100), 101: None, 102: "", 103: text(50)}
-    bench = spark.createDataFrame([*items.items(), (50, None), (51, ""), (52, "short one")], "item_id long, text string")
+    docs |= {100: " ".join(half[: len(half) // 2]) + " " + text(100), 101: None, 102: "", 103: text(50), 104: "here short\nitems are found again", 105: "short"}
+    bench = spark.createDataFrame([*items.items(), (50, None), (51, ""), (52, "Short Items are found"), (53, "short items")], "item_id long, text string")
     got = leaks(spark.createDataFrame(list(docs.items()), "doc_id long, text string"), bench).collect()
-    assert {(r.doc_id, r.item_id) for r in got} == {(n, n) for n in items}
+    assert {(r.doc_id, r.item_id) for r in got} == {*((n, n) for n in items), (104, 52), (104, 53)}
 
 
 def test_pages_lose_everything_around_the_article(spark):
@@ -78,6 +81,22 @@ def test_long_lists_do_not_push_out_the_text_around_them(spark):
     assert got.text.split("\n") == ["title", "before", *["a long entry of the list"] * 9, "part", "after"]
 
 
+def test_text_that_all_pages_share_is_not_theirs(spark):
+    page = "<article><p>Share this story<h1>title {0}</h1><p>text {0}</article><article><h2>other</h2></article>"
+    rows = [(n, f"http://a.org/{n}", page.format(n)) for n in range(6)]
+    rows += [(10 + n, "http://copies.org/", "<article><p>the same page</article>") for n in range(6)]
+    rows += [(20, "http://b.org/", "<article><section class='share-price'>up 3%</section><div class='ad-hoc'>news</div><div class='share-buttons'>x</div></article>")]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {**{n: f"title {n}\ntext {n}" for n in range(6)}, **{10 + n: "the same page" for n in range(6)}, 20: "up 3%\nnews"}
+
+
+def test_broken_markup_takes_linear_time():
+    for part in ("<b", "<b \"", "<a '<i \"", "<b a=", "<!-", "<p class='x"):
+        started = time.process_time()
+        text_slots(part * (1_000_000 // len(part)) + '"')
+        assert time.process_time() - started < 5, part
+
+
 def test_longest_url_rule_wins(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("e.net", "/en/", "allow")], "host string, path string, verdict string")
     urls = {1: "http://a.E.net/en/x?q", 2: "https://e.net/de", 3: "http://xe.net", 4: None, 5: "e.net/", 6: "http://notnet/"}
@@ -97,6 +116,21 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert "2024-02-29" not in got[1] and got[2:] == texts[2:]
 
 
+def test_columns_keep_their_own_values(spark):
+    # Made-up mail address; the column names are those of the operators' own results.
+    docs = spark.createDataFrame([(1, "to a@x.org\nto a@x.org", "f", "n", 7, 8)], "doc_id long, text string, _found string, _removed string, n_replaced int, n_lines int")
+    for result in (pseudonymise(docs, "key"), drop_repeated_lines(docs), keep_new_lines(docs)):
+        row = result.first()
+        assert (row.doc_id, row._found, row._removed, row.n_replaced, row.n_lines) == (1, "f", "n", 7, 8) and row.text != "to a@x.org\nto a@x.org"
+    with pytest.raises(ValueError):
+        pseudonymise(docs, "")
+
+
+def test_rows_without_a_conversation_stay_apart(spark):
+    rows = spark.createDataFrame([(None, 0, "user", "a"), (None, 1, "user", "b")], "conv_id long, turn int, role string, text string")
+    assert [r.n_turns for r in chat_digests(rows).collect()] == [1, 1]
+
+
 def test_tokens_of_either_case_and_any_length_are_replaced(spark):
     # Made-up access tokens.
     tokens = ["9233A8EC" * 4, "9233a8ec" * 25, "9233A8ec" * 5]
