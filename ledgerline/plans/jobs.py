@@ -27,9 +27,11 @@ from ledgerline.operators import report as R
 from ledgerline.operators import temporal as TM
 from ledgerline.operators import turnover as T
 from ledgerline.operators.extracts import EXTRACTS, LoadRejected, check, typed, violations
+from ledgerline.plans import history
 from ledgerline.plans import loads as L
 from ledgerline.plans.marts import BALANCES, REPORT, SUMMARIES, TURNOVER, Marts
 from ledgerline.plans.report_files import round_trip, write_report_csv
+from ledgerline.schemas import DETAIL_TABLES
 from ledgerline.sources.detail import read_detail, read_extract
 from ledgerline.warehouse import Warehouse, new_warehouse_root
 
@@ -570,6 +572,13 @@ def rebuild(wh: Warehouse, files, start=BALANCE_SPAN[0], end=BALANCE_SPAN[1], ru
     return stored_reports(wh, run_dates)
 
 
+def corrected_delivery(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The extracts of a corrected delivery; the chart of accounts has one delivery only."""
+    return {
+        name: read_extract(spark, source_dir, name if name == "ledger_extract" else f"{name}_clean") for _, name in L.LOAD_ORDER
+    }
+
+
 def restated_reports(spark: SparkSession, source_dir: str, run_dates=REPORT_MONTHS, root: str | None = None) -> DataFrame:
     """Every figure of the monthly reports that a corrected delivery changes."""
     wh = warehouse(spark, "restated_reports", root, source_dir)
@@ -577,16 +586,32 @@ def restated_reports(spark: SparkSession, source_dir: str, run_dates=REPORT_MONT
     old = stored_reports(wh, run_dates)
     before = f"{wh.root}/files/reports_before"
     old.write.mode("overwrite").parquet(before)
-    for table, extract in L.LOAD_ORDER:
-        name = extract if extract == "ledger_extract" else f"{extract}_clean"
-        try:
-            L.LOADERS[table](wh, read_extract(spark, source_dir, name))
-        except LoadRejected:
-            pass  # logged; the table keeps its previous contents
+    L.load_detail_layer(wh, corrected_delivery(spark, source_dir))
     changed = R.compare(spark.read.parquet(before), stored_reports(wh, run_dates))
     return changed.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
 
 
+def report_as_known_on(spark: SparkSession, source_dir: str, known_on=(dt.date(2018, 7, 31), dt.date(2018, 8, 1)),
+                       given=dt.date(2018, 7, 1), delivered=dt.date(2018, 8, 1), run_dates=REPORT_MONTHS,
+                       root: str | None = None) -> DataFrame:
+    """The monthly reports as they stood at the end of each day of ``known_on``.
+
+    The tables as given are known from the day ``given``; a corrected delivery is loaded on the
+    day ``delivered``. Days before ``given`` have no rows.
+    """
+    wh = warehouse(spark, "report_as_known_on", root, source_dir)
+    for name in DETAIL_TABLES:
+        # What was given, even if an earlier run has loaded the delivery since.
+        history.record(wh, name, Warehouse(spark, f"{wh.root}/given", source_dir).read(name), as_date(given))
+    L.load_detail_layer(wh, corrected_delivery(spark, source_dir))
+    history.record_all(wh, as_date(delivered))
+    out = None
+    for day in map(as_date, known_on):
+        report = stored_reports(history.KnownOn(wh, day), run_dates).select(TM.lit_date(day).alias("known_on"), "*")
+        out = report if out is None else out.unionByName(report)
+    return out
+
+
 def _detail_layer(spark: SparkSession, source_dir: str, wh: Warehouse) -> list[tuple[str, int, bool]]:
     return L.load_detail_layer(wh, {name: read_extract(spark, source_dir, name) for _, name in L.LOAD_ORDER})
 

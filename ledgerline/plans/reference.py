@@ -7,11 +7,13 @@ test the Spark plans. Queries that build on others embed them as CTEs.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from pathlib import Path
 
 from ledgerline.functions.dates import as_date, report_period
 from ledgerline.operators.extracts import EXTRACTS
 from ledgerline.plans import jobs as J
+from ledgerline.plans.loads import LOAD_ORDER
 from ledgerline.plans.load_sql import load_outcome_sql, load_sql, violations_sql
 
 SQL_DIR = Path(__file__).with_name("sql")
@@ -64,6 +66,17 @@ def trial_balance_months_sql(run_dates=J.REPORT_MONTHS) -> str:
     return "\nUNION ALL\n".join(f"SELECT * FROM ({report_sql(d)})" for d in run_dates)
 
 
+def known_reports_sql() -> str:
+    """The monthly reports over the tables as given, and over those after the corrected delivery."""
+    loads = {EXTRACTS[x].table: load_sql(x, source=x if x == "ledger_extract" else f"{x}_clean") for _, x in LOAD_ORDER if x != "currency_extract"}
+    loaded = ", ".join(f"loaded_{table} AS ({sql})" for table, sql in loads.items())
+    after = re.sub(rf"\b({'|'.join(loads)})\b", r"loaded_\1", trial_balance_months_sql())
+    return (
+        f"WITH {loaded} SELECT DATE '2018-07-31' AS known_on, * FROM ({trial_balance_months_sql()}) "
+        f"UNION ALL SELECT DATE '2018-08-01', * FROM ({after})"
+    )
+
+
 def corrections_sql(booking_day=dt.date(2018, 7, 2)) -> str:
     return _fmt("correction_postings", booking_day=booking_day, fresh_sql=load_sql("posting_extract", source="posting_extract_clean"))
 
@@ -118,6 +131,7 @@ def reference_queries() -> dict[str, str]:
         "balance_day": balance_day_sql(J.RUN_DAY),
         "balance_range": balance_sql(J.RANGE_START, J.RANGE_END),
         "trial_balance": report_sql(J.REPORT_DATE),
+        "report_as_known_on": known_reports_sql(),
         "trial_balance_months": trial_balance_months_sql(),
         "month_close": _report_based("month_close"),
         "report_export": _report_based("report_export"),

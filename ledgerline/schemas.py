@@ -208,3 +208,18 @@ TABLES = {
         TableSpec("received_postings", "ds", RECEIVED_POSTINGS, partition_by=("oper_date", "batch_id")),
     )
 }
+
+DETAIL_TABLES = ("ft_balance_f", "ft_posting_f", "md_account_d", "md_currency_d", "md_exchange_rate_d", "md_ledger_account_s")
+
+
+def change_log(name: str) -> str:
+    """Name of the log of a detail table's changes."""
+    return f"{name}_changes"
+
+
+# How many copies of a row came into a detail table (above zero) or went (below) on a day.
+for _name in DETAIL_TABLES:
+    _fields = TABLES[_name].schema.fields + [T.StructField("copies", T.LongType(), True), T.StructField("known_from", T.DateType(), True)]
+    TABLES[change_log(_name)] = TableSpec(
+        change_log(_name), "ds", T.StructType(_fields), partition_by=("known_from", *TABLES[_name].partition_by)
+    )
