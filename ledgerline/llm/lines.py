@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.quality import words_of
 from ledgerline.llm.storage import settle, shuffle_tasks
 
-MIN_WORDS = 10
+MIN_WORDS = 6
 
 
 def half_keys(words: Column, size: Column) -> list[Column]:

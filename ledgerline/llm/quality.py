@@ -35,25 +35,35 @@ def position_mask(size: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), F.ceil(F.log2(size + 1)).cast("int")) - 1
 
 
+def window_hash(hashes: Column, at: Column) -> Column:
+    return F.xxhash64(F.get(hashes, at), F.get(hashes, at + 1), F.get(hashes, at + 2))
+
+
 def sorted_windows(hashes: Column, mask: Column) -> Column:
     """Hashes of all three-word windows with their position in the low bits, in order.
 
     Equal windows become neighbours, so finding them stays near-linear in the text's length.
     """
-    window = lambda i: F.xxhash64(F.get(hashes, i), F.get(hashes, i + 1), F.get(hashes, i + 2))
-    windows = F.transform(F.sequence(F.lit(0), F.size(hashes) - 3), lambda i: window(i).bitwiseAND(F.bitwise_not(mask)).bitwiseOR(i.cast("long")))
+    windows = F.transform(F.sequence(F.lit(0), F.size(hashes) - 3), lambda i: window_hash(hashes, i).bitwiseAND(F.bitwise_not(mask)).bitwiseOR(i.cast("long")))
     return F.when(F.size(hashes) >= 3, F.sort_array(windows)).otherwise(F.array().cast("array<bigint>"))
 
 
-def repeated_starts(windows: Column, mask: Column) -> Column:
-    """Positions of the windows that equal a neighbour, in order."""
+def likely_repeats(windows: Column, mask: Column, hashes: Column) -> Column:
+    """Full hash and position of the windows that equal a neighbour in their high bits, in order."""
     same = lambda a, b: a.bitwiseOR(mask).eqNullSafe(b.bitwiseOR(mask))
     pairs = F.filter(windows, lambda w, i: same(w, F.get(windows, i + 1)))
     found = F.filter(windows, lambda w, i: same(w, F.get(windows, i + 1)) | same(w, F.get(windows, i - 1)))
+    at = lambda w: w.bitwiseAND(mask)
+    full = F.transform(found, lambda w: F.struct(window_hash(hashes, at(w).cast("int")).alias("hash"), at(w).alias("at")))
     # Most texts repeat nothing, which the first look at the neighbours tells.
-    return F.when(F.size(pairs) == 0, F.array().cast("array<bigint>")).otherwise(
-        F.sort_array(F.transform(found, lambda w: w.bitwiseAND(mask)))
-    )
+    return F.when(F.size(pairs) > 0, F.sort_array(full)).otherwise(F.array().cast("array<struct<hash:bigint,at:bigint>>"))
+
+
+def repeated_starts(likely: Column) -> Column:
+    """Positions of the likely repeats whose full hash equals a neighbour's, in order."""
+    same = lambda w, other: w["hash"].eqNullSafe(other["hash"])
+    found = F.filter(likely, lambda w, i: same(w, F.get(likely, i + 1)) | same(w, F.get(likely, i - 1)))
+    return F.sort_array(F.transform(found, lambda w: w["at"]))
 
 
 def union_size(starts: Column) -> Column:
@@ -109,11 +119,12 @@ def judge_rows(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
     ).join(F.broadcast(ratios), "lang", "left")
     scored = hashed.withColumn("mask", position_mask(F.size("hashes"))).select(
-        "row", "doc_id", "n_symbols", "n_dup_lines", "word_chars", F.size("hashes").cast("long").alias("n_words"), "mask",
+        "row", "doc_id", "n_symbols", "n_dup_lines", "word_chars", F.size("hashes").cast("long").alias("n_words"), "mask", "hashes",
         sorted_windows(F.col("hashes"), F.col("mask")).alias("windows"),
         F.aggregate("hashes", F.lit(0.0), lambda s, h: s + F.get("ratios", F.pmod(h, F.lit(BUCKETS)).cast("int"))).alias("total"),
     )
-    counted = scored.withColumn("starts", repeated_starts(F.col("windows"), F.col("mask"))).withColumn("n_repeat_words", union_size(F.col("starts")))
+    likely = scored.withColumn("likely", likely_repeats(F.col("windows"), F.col("mask"), F.col("hashes")))
+    counted = likely.withColumn("starts", repeated_starts(F.col("likely"))).withColumn("n_repeat_words", union_size(F.col("starts")))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     score = F.coalesce(F.try_divide("total", "n_words"), F.lit(0.0))
     return counted.select(

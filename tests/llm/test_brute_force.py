@@ -5,9 +5,11 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.llm.decontamination import leaks
-from ledgerline.llm.quality import judge_quality
+from ledgerline.llm.lines import drop_repeated_lines
+from ledgerline.llm.quality import judge_quality, likely_repeats, repeated_starts, sorted_windows
 from ledgerline.llm.url_filter import judge_urls
 
 
@@ -61,3 +63,38 @@ def test_text_measures(spark):
         expected = (len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated))
         assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == expected
         assert row.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words)) and not (row.base_failed and row.kept)
+
+
+def test_long_texts_confirm_repeats_by_the_whole_hash(spark):
+    # Positions take 58 of 64 bits here, so that windows often look alike without being equal.
+    mask, hashes = F.lit((1 << 58) - 1), F.col("hashes")
+    words = [f"w{n}" for n in range(400)] + ["w7", "w8", "w9"]
+    rows = spark.createDataFrame([(words,)], "words array<string>").select(F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+    likely = rows.withColumn("windows", sorted_windows(hashes, mask)).withColumn("likely", likely_repeats(F.col("windows"), mask, hashes))
+    found = likely.select(F.size("likely").alias("n_likely"), repeated_starts(F.col("likely")).alias("starts")).first()
+    assert found.n_likely > 100 and found.starts == [7, 400]
+
+
+def test_lines_but_for_one_word(spark):
+    pick = random.Random(4)
+    lines = [" ".join(pick.choice("abc") for _ in range(pick.choice([3, 5, 6, 6, 7, 9, 12]))) for _ in range(400)]
+    docs = {n: lines[n * 8 : n * 8 + 8] for n in range(50)}
+
+    def near(a, b):
+        if a == b or min(len(a), len(b)) < 6 or abs(len(a) - len(b)) > 1:
+            return a == b
+        short, long = sorted((a, b), key=len)
+        same = next((i for i, w in enumerate(short) if w != long[i]), len(short))
+        return short[same + (len(a) == len(b)) :] == long[same + 1 :]
+
+    seen, expected = [], {}
+    for doc, body in docs.items():
+        kept = []
+        for line in body:
+            words = line.split()
+            if not any(near(words, other) for other in seen):
+                kept.append(line)
+            seen.append(words)
+        expected[doc] = "\n".join(kept)
+    frame = spark.createDataFrame([(n, "\n".join(body)) for n, body in docs.items()], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in drop_repeated_lines(frame).collect()} == expected
