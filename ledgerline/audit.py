@@ -4,24 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from ledgerline.schemas import DATA_LOAD_LOG
 from ledgerline.warehouse import Warehouse
 
 
-def _log_row(wh: Warehouse, file_name: str, start: dt.datetime, end: dt.datetime, count: int, error: str | None):
-    row = (
-        str(uuid.uuid4()),
-        file_name,
-        start.date(),
-        start,
-        end,
-        (end - start).total_seconds(),
-        int(count),
-        error,
-    )
-    wh.append("data_load_log", wh.spark.createDataFrame([row], DATA_LOAD_LOG))
+def log_runs(wh: Warehouse, runs: Iterable[tuple[str, dt.datetime, dt.datetime, int, str | None]]) -> None:
+    """Append one audit row per run: (file_name, start, end, row count, error message or None)."""
+    rows = [
+        (str(uuid.uuid4()), name, start.date(), start, end, (end - start).total_seconds(), int(count), error)
+        for name, start, end, count, error in runs
+    ]
+    wh.append("data_load_log", wh.spark.createDataFrame(rows, DATA_LOAD_LOG).coalesce(1))
 
 
 def run_logged(wh: Warehouse, file_name: str, job: Callable[[], int]) -> int:
@@ -35,7 +30,7 @@ def run_logged(wh: Warehouse, file_name: str, job: Callable[[], int]) -> int:
     try:
         count = job()
     except Exception as exc:
-        _log_row(wh, file_name, start, dt.datetime.now(), 0, f"{type(exc).__name__}: {exc}")
+        log_runs(wh, [(file_name, start, dt.datetime.now(), 0, f"{type(exc).__name__}: {exc}")])
         raise
-    _log_row(wh, file_name, start, dt.datetime.now(), count, None)
+    log_runs(wh, [(file_name, start, dt.datetime.now(), count, None)])
     return count

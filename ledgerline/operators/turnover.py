@@ -56,11 +56,11 @@ def _leg_rows(postings: DataFrame) -> DataFrame:
     return postings.select(F.col("oper_date").alias("on_date"), F.inline(legs))
 
 
-def turnover_amounts(postings: DataFrame, start, end) -> DataFrame:
-    """Raw daily sums per account for days of [start, end] with postings:
+def turnover_amounts(postings: DataFrame, start=None, end=None) -> DataFrame:
+    """Raw daily sums per account for days of [start, end] (default: all) with postings:
     (on_date, account_rk, credit_amount, debet_amount); a side with no non-NULL
     amount is NULL."""
-    legs = _leg_rows(postings_in(postings, start, end))
+    legs = _leg_rows(postings if start is None else postings_in(postings, start, end))
     return legs.groupBy("on_date", "account_rk").agg(
         amount(F.sum("credit")).alias("credit_amount"),
         amount(F.sum("debet")).alias("debet_amount"),
@@ -71,7 +71,13 @@ def turnover(postings: DataFrame, snapshots: DataFrame, rates: DataFrame, start,
     """The turnover mart for every day of [start, end]: one row per day and account
     with postings that day, raw and converted at the day's rate of the currency in
     the account's snapshot of that day (rate 1 when any of these is missing)."""
-    legs = _leg_rows(postings_in(postings, start, end)).select(
+    return turnover_of_sums(_leg_rows(postings_in(postings, start, end)), snapshots, rates, start, end)
+
+
+def turnover_of_sums(sums: DataFrame, snapshots: DataFrame, rates: DataFrame, start, end) -> DataFrame:
+    """The turnover mart from partial sums (on_date, account_rk, credit, debet) of days in
+    [start, end]; a day and account may have several."""
+    legs = sums.select(
         "on_date", "account_rk", "credit", "debet",
         F.lit(1).alias("legs"), F.lit(None).cast("long").alias("currency_rk"),
     )

@@ -68,6 +68,17 @@ class Marts:
         return run_logged(self.wh, TURNOVER, lambda: self.wh.replace_partitions(
             TURNOVER, rows, F.col("on_date").between(lit_date(start), lit_date(end))))
 
+    def turnover_on(self, days: list[dt.date], sums: DataFrame | None = None) -> int:
+        """Replace single days of the turnover mart, from the stored postings or from partial
+        sums (on_date, account_rk, credit, debet) of these days."""
+        first, last = min(days), max(days)
+        if sums is None:
+            make, rows = T.turnover, self.wh.read("ft_posting_f").where(F.col("oper_date").isin(days))
+        else:
+            make, rows = T.turnover_of_sums, sums
+        new = make(rows, self.ds("ft_balance_f"), self.ds("md_exchange_rate_d"), first, last)
+        return run_logged(self.wh, TURNOVER, lambda: self.wh.replace_partitions(TURNOVER, new, F.col("on_date").isin(days)))
+
     def summaries(self, start, end) -> int:
         """Replace the days of [start, end] of the daily account summaries."""
         rows = daily_summaries(T.postings_in(self.ds("ft_posting_f"), start, end))

@@ -154,8 +154,36 @@ JOB_STEPS = _struct(
     ("finished_at", T.TimestampType()),
 )
 
-# Postings as they arrived on a stream, by micro-batch, so a replayed batch replaces itself.
-RECEIVED_POSTINGS = T.StructType(FT_POSTING_F.fields + [T.StructField("batch_id", T.LongType(), True)])
+# Sums of streamed postings per day, account and micro-batch, so a replayed batch replaces itself.
+RECEIVED_TURNOVER = _struct(
+    ("on_date", T.DateType()),
+    ("account_rk", T.LongType()),
+    ("credit_amount", AMOUNT),
+    ("debet_amount", AMOUNT),
+    ("batch_id", T.LongType()),
+)
+
+# Posting files taken in, with the days whose postings each one supplied.
+POSTING_FILES = _struct(
+    ("file_name", T.StringType()),
+    ("delivered_at", T.TimestampType()),
+    ("lines", T.LongType()),
+    ("days", T.ArrayType(T.DateType())),
+    ("error_message", T.StringType()),
+    ("recorded_at", T.TimestampType()),
+)
+
+# Lines of rejected posting files as delivered, with the rules they break (none for sound lines).
+REJECTED_POSTING_LINES = _struct(
+    ("file_name", T.StringType()),
+    ("oper_date", T.StringType()),
+    ("credit_account_rk", T.StringType()),
+    ("debet_account_rk", T.StringType()),
+    ("credit_amount", T.StringType()),
+    ("debet_amount", T.StringType()),
+    ("broken_rules", T.ArrayType(T.StringType())),
+    ("recorded_at", T.TimestampType()),
+)
 
 # Corrections booked for earlier days; they are postings of their booking day as well.
 POSTING_CORRECTIONS = T.StructType(
@@ -205,7 +233,9 @@ TABLES = {
         TableSpec("posting_corrections", "ds", POSTING_CORRECTIONS, partition_by=("oper_date",)),
         TableSpec("dm_account_day_summary", "dm", ACCOUNT_DAY_SUMMARY, partition_by=("on_date",)),
         TableSpec("job_steps", "logs", JOB_STEPS),
-        TableSpec("received_postings", "ds", RECEIVED_POSTINGS, partition_by=("oper_date", "batch_id")),
+        TableSpec("received_turnover", "dm", RECEIVED_TURNOVER, partition_by=("on_date", "batch_id")),
+        TableSpec("posting_files", "logs", POSTING_FILES),
+        TableSpec("rejected_posting_lines", "logs", REJECTED_POSTING_LINES),
     )
 }
 
