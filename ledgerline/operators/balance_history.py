@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import amount, to_roubles, zero
@@ -17,40 +17,51 @@ def by_day() -> WindowSpec:
     return Window.partitionBy("account_rk").orderBy("on_date")
 
 
-def with_changes(balances: DataFrame) -> DataFrame:
-    """Daily balances with ``held``, NULL read as 0, and its ``change`` since the day before. A
-    day without a row is one without money."""
-    held = balances.select("on_date", "account_rk", "balance_out", F.coalesce("balance_out", zero()).alias("held"))
-    eve = F.lag("on_date").over(by_day()) == F.date_sub("on_date", 1)
+def with_changes(runs: DataFrame) -> DataFrame:
+    """Runs of equal balances (on_date to until) with ``held``, NULL read as 0, and its ``change`` since
+    the day before. A day without a row is one without money."""
+    held = runs.select("on_date", "until", "account_rk", "balance_out", F.coalesce("balance_out", zero()).alias("held"))
+    eve = F.lag("until").over(by_day()) == F.date_sub("on_date", 1)
     return held.withColumn("change", F.col("held") - F.when(eve, F.lag("held").over(by_day())).otherwise(zero()))
 
 
-def balance_age(balances: DataFrame, start) -> DataFrame:
+def month_ends(first: Column, last: Column) -> Column:
+    """The last days of months among the days from ``first`` to ``last``."""
+    months = F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("interval 1 month"))
+    return F.filter(F.transform(months, F.last_day), lambda day: day <= last)
+
+
+def balance_age(runs: DataFrame, start) -> DataFrame:
     """How old the money of every positive month-end balance from ``start`` on is, first in, first out.
 
-    ``balances`` begin with the day before ``start``. What is left on a day are the latest inflows
+    ``runs`` of equal balances begin with the day before ``start``. What is left on a day are the latest inflows
     that add up to its balance. With all inflows laid end to end, they begin at the running total
     less the balance; one pass over an account finds the inflow that lies there.
     """
-    day = F.datediff("on_date", F.lit("1970-01-01").cast("date"))
+    number = lambda day: F.datediff(day, F.lit("1970-01-01").cast("date"))
     inflow = F.greatest("change", zero())
     # Types wide enough for money times days, and narrow enough for Spark to keep all eight places.
     timed = lambda money, days: (amount(money) * days.cast("decimal(5,0)")).cast("decimal(28,8)")
-    rows = with_changes(balances).select(
-        "on_date", "account_rk", "balance_out", day.alias("day"), inflow.alias("inflow"),
+    day = number(F.col("on_date"))
+    rows = with_changes(runs).select(
+        "on_date", "until", "account_rk", "balance_out", day.alias("day"), inflow.alias("inflow"),
         F.sum(inflow).over(by_day()).alias("total"), F.sum(timed(inflow, day)).over(by_day()).cast("decimal(30,8)").alias("weighted"),
     )
-    ends = rows.where((F.col("on_date") >= lit_date(start)) & (F.col("on_date") == F.last_day("on_date")) & (F.col("balance_out") > 0))
-    inflows = rows.where("inflow > 0").select("account_rk", F.col("total").alias("place"), F.struct("on_date", "day", "total", "weighted").alias("oldest"))
-    asked = ends.select("account_rk", (F.col("total") - F.col("balance_out")).alias("place"), F.struct(*ends.columns).alias("end"))
+    # Every run once for its inflow, without an end, and once for each month end that asks for its oldest one.
+    ends = F.filter(month_ends(F.col("on_date"), F.col("until")), lambda end: end >= lit_date(start))
+    is_inflow = F.col("end").isNull()
+    places = rows.withColumn("end", F.explode(F.concat(F.array(F.lit(None).cast("date")), ends))).where(
+        F.when(is_inflow, F.col("inflow") > 0).otherwise(F.col("balance_out") > 0)
+    ).withColumn("place", F.col("total") - F.when(is_inflow, zero()).otherwise(F.col("balance_out")))
     # An inflow ends at its place, so the one asked for is the next beyond, and not one that ends here.
-    back = Window.partitionBy("account_rk").orderBy(F.desc("place"), F.col("end").isNull()).rowsBetween(Window.unboundedPreceding, 0)
-    found = inflows.unionByName(asked, allowMissingColumns=True).withColumn("oldest", F.last("oldest", True).over(back)).where("end is not null")
+    back = Window.partitionBy("account_rk").orderBy(F.desc("place"), is_inflow).rowsBetween(Window.unboundedPreceding, 0)
+    oldest = F.last(F.when(is_inflow, F.struct("on_date", "day", "total", "weighted")), True).over(back)
+    found = places.withColumn("oldest", oldest).where(~is_inflow)
     part = F.col("oldest.total") - F.col("place")
-    money_days = F.col("end.weighted") - F.col("oldest.weighted") + timed(part, F.col("oldest.day"))
+    money_days = F.col("weighted") - F.col("oldest.weighted") + timed(part, F.col("oldest.day"))
     return found.select(
-        "end.on_date", "account_rk", "end.balance_out", F.col("oldest.on_date").alias("oldest_inflow"),
-        ((timed(F.col("end.balance_out"), F.col("end.day")) - money_days).cast("double") / F.col("end.balance_out").cast("double")).alias("average_age"),
+        F.col("end").alias("on_date"), "account_rk", "balance_out", F.col("oldest.on_date").alias("oldest_inflow"),
+        ((timed(F.col("balance_out"), number(F.col("end"))) - money_days).cast("double") / F.col("balance_out").cast("double")).alias("average_age"),
     )
 
 
@@ -61,26 +72,30 @@ def latest_rates(rates: DataFrame, first, last) -> DataFrame:
     return daily_rate_grid(rates, first, last).select("currency_rk", "on_date", F.coalesce(known, F.lit(1).cast("decimal(14,8)")).alias("rate"))
 
 
-def currency_revaluation(balances: DataFrame, accounts: DataFrame, rates: DataFrame, start: dt.date, end: dt.date, rates_from) -> DataFrame:
+def currency_revaluation(runs: DataFrame, accounts: DataFrame, rates: DataFrame, start: dt.date, end: dt.date, rates_from) -> DataFrame:
     """Monthly change in roubles of foreign accounts, split into money moved and rate differences.
 
-    ``balances`` cover the day before ``start`` to ``end``; accounts that only have that first day
+    ``runs`` of equal balances cover the day before ``start`` to ``end``; accounts that only have that first day
     are left out. An account's currency is that of its last day.
     """
     eve = start - dt.timedelta(days=1)
-    rows = with_changes(balances)
-    last = rows.where(F.col("on_date") >= lit_date(start)).groupBy("account_rk").agg(F.max("on_date").alias("last_day"))
+    rows = with_changes(runs)
+    last = rows.where(F.col("on_date") >= lit_date(start)).groupBy("account_rk").agg(F.max("until").alias("last_day"))
     versions = accounts.select("account_rk", "currency_rk", "data_actual_date", "data_actual_end_date")
     foreign = versions.join(last, "account_rk").where(F.col("last_day").between(F.col("data_actual_date"), F.col("data_actual_end_date"))).join(
         sized_broadcast(rates.select("currency_rk").distinct()), "currency_rk", "left_semi"
     ).select("account_rk", "currency_rk")
 
     entry = lambda day, moved, held: F.struct(day.alias("on_date"), amount(moved).alias("moved"), amount(held).alias("held"))
-    next_day, gone = F.date_add("on_date", 1), F.coalesce(F.lead("on_date").over(by_day()) != F.date_add("on_date", 1), F.lit(True))
-    # A balance whose next day has no row leaves on that day.
+    next_day = F.date_add("until", 1)
+    gone = F.coalesce(F.lead("on_date").over(by_day()) != next_day, F.lit(True))
+    # A balance whose next day has no row leaves on that day. In between, only month ends ask for it.
     left = F.when(gone & (next_day <= lit_date(end)), F.array(entry(next_day, -F.col("held"), zero())))
     here = F.array(entry(F.col("on_date"), F.col("change"), F.col("held")))
-    entries = rows.select("account_rk", F.concat(here, F.coalesce(left, F.array().cast(rows.select(here).schema[0].dataType))).alias("entries"))
+    later = F.filter(month_ends(F.col("on_date"), F.col("until")), lambda day: day > F.col("on_date"))
+    stands = F.transform(later, lambda day: entry(day, zero(), F.col("held")))
+    none = F.array().cast(rows.select(here).schema[0].dataType)
+    entries = rows.select("account_rk", F.concat(here, stands, F.coalesce(left, none)).alias("entries"))
     months = F.transform(F.sequence(lit_date(start), lit_date(end), F.expr("interval 1 month")), lambda m: entry(m, zero(), zero()))
     all_entries = entries.select("account_rk", F.inline("entries")).where("moved <> 0 or held <> 0").unionByName(foreign.select("account_rk", F.inline(months)))
 

@@ -5,9 +5,12 @@ computed for a whole date range in one plan:
 
 * every input the recurrence needs (account versions, the day's raw turnover,
   the seed balances of the day before the range, and the day's snapshot
-  currency) is brought together by one shuffle on ``account_rk``; versions are
-  expanded into days only after that shuffle, so the dense account x day grid is
-  never moved between executors;
+  currency) is brought together by one shuffle on ``account_rk``, in more tasks
+  the more accounts there are;
+* a balance only changes on days with turnover or a new version, so these are the
+  only days sorted and summed. ``balance_runs`` returns them with the last day on
+  which each balance stands; the account x day grid is laid out from them at the
+  very end and is never sorted;
 * per account in date order, the balance restarts from 0 when the day before has
   no row or a NULL balance; so it is the running sum of the signed turnover less
   that sum as it stood before the last restart, both from one window;
@@ -31,9 +34,12 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import as_date
 from ledgerline.functions.money import amount, rate_in_force, signed_delta, to_roubles, zero
-from ledgerline.operators.temporal import accounts_valid_on, lit_date, rate_lookup
+from ledgerline.operators.temporal import accounts_valid_on, lit_date, rate_lookup, spread
 from ledgerline.schemas import AMOUNT, ASSET, LIABILITY
 
+# Accounts whose days with changes one task sorts.
+ACCOUNTS_PER_TASK = 25_000
+
 
 def opening_balances(snapshots: DataFrame, rates: DataFrame, day) -> DataFrame:
     """Snapshots of ``day`` converted at that day's rate of their own currency."""
@@ -92,14 +98,11 @@ def balance_day(accounts: DataFrame, prior: DataFrame, turnover_rows: DataFrame,
 def _rows(df: DataFrame, **cols) -> DataFrame:
     base = {
         "account_rk": F.lit(None).cast("long"),
-        "lo": F.lit(None).cast("date"),
-        "hi": F.lit(None).cast("date"),
+        "on_date": F.lit(None).cast("date"),
+        "valid_until": F.lit(None).cast("date"),
         "sign": F.lit(None).cast("int"),
-        "bad": F.lit(0),
-        "is_version": F.lit(0),
         "credit": F.lit(None).cast(AMOUNT),
         "debet": F.lit(None).cast(AMOUNT),
-        "is_seed": F.lit(0),
         "seed": F.lit(None).cast(AMOUNT),
         "currency_rk": F.lit(None).cast("long"),
     }
@@ -150,16 +153,14 @@ def period_versions(accounts: DataFrame, periods) -> DataFrame:
     ).drop("overlap")
 
 
-def balance_periods(accounts: DataFrame, seeds: DataFrame, turnover_raw: DataFrame, snapshots: DataFrame,
-                    rates: DataFrame, periods) -> tuple[DataFrame, DataFrame]:
-    """Balances for several independent periods in one plan.
+def balance_runs(accounts: DataFrame, seeds: DataFrame, turnover_raw: DataFrame, snapshots: DataFrame,
+                 rates: DataFrame, periods, with_eve: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Balances as runs of days on which they stand still, for the arguments of ``balance_periods``.
 
-    ``periods`` is a list of (start, end, quarantine_from); each period is carried
-    from its own seed: ``seeds`` holds (period, account_rk, balance_out), where
-    ``period`` is the period's start and the balance is that of the day before.
-    ``turnover_raw`` holds (on_date, account_rk, credit_amount, debet_amount).
-    Returns (period, on_date, account_rk, balance_out, balance_out_rub) and the
-    quarantine (period, account_rk).
+    Returns (period, account_rk, on_date, until, balance_out, reduced_cource, rate_matches) and
+    the quarantine (period, account_rk). A run holds from ``on_date`` to ``until``; the rate, if
+    any, is that of its first day. Every day with a snapshot begins a run. ``with_eve`` adds the
+    seeds, as runs of the day before their period.
     """
     periods = [(as_date(p[0]), as_date(p[1]), as_date(p[2]) if len(p) > 2 and p[2] else as_date(p[0]))
                for p in periods]
@@ -169,34 +170,32 @@ def balance_periods(accounts: DataFrame, seeds: DataFrame, turnover_raw: DataFra
     quarantine = versions.where(F.col("bad") == 1).select("period", "account_rk").distinct()
     starts = F.col("period")
 
-    in_range = versions.where(F.col("hi") >= starts)
+    in_range = versions.where((F.col("hi") >= starts) & (F.col("bad") == 0))
     parts = [
         _rows(
             in_range,
             account_rk=F.col("account_rk"), period=F.col("period"),
-            lo=F.greatest(F.col("lo"), starts), hi=F.col("hi"),
+            on_date=F.greatest(F.col("lo"), starts), valid_until=F.col("hi"),
             # A number, not the type's letter: text would force a sort-based aggregation.
-            sign=F.when(F.col("char_type") == ASSET, 1).when(F.col("char_type") == LIABILITY, -1),
-            bad=F.col("bad"), is_version=F.lit(1),
+            sign=F.when(F.col("char_type") == ASSET, 1).when(F.col("char_type") == LIABILITY, -1).otherwise(0),
         ),
         _rows(
             turnover_raw.where(F.col("on_date").between(lit_date(lo_all), lit_date(hi_all))).select(
                 "*", F.explode(_period_of(F.col("on_date"), periods)).alias("period")
             ),
-            account_rk=F.col("account_rk"), period=F.col("period"), lo=F.col("on_date"), hi=F.col("on_date"),
+            account_rk=F.col("account_rk"), period=F.col("period"), on_date=F.col("on_date"),
             credit=F.col("credit_amount").cast(AMOUNT), debet=F.col("debet_amount").cast(AMOUNT),
         ),
         _rows(
             seeds,
             account_rk=F.col("account_rk"), period=F.col("period"),
-            lo=F.date_sub(F.col("period"), 1), hi=F.date_sub(F.col("period"), 1),
-            is_seed=F.lit(1), seed=F.col("balance_out").cast(AMOUNT),
+            on_date=F.date_sub(F.col("period"), 1), seed=F.col("balance_out").cast(AMOUNT),
         ),
         _rows(
             snapshots.where(F.col("on_date").between(lit_date(lo_all), lit_date(hi_all))).select(
                 "*", F.explode(_period_of(F.col("on_date"), periods)).alias("period")
             ),
-            account_rk=F.col("account_rk"), period=F.col("period"), lo=F.col("on_date"), hi=F.col("on_date"),
+            account_rk=F.col("account_rk"), period=F.col("period"), on_date=F.col("on_date"),
             currency_rk=F.col("currency_rk"),
         ),
     ]
@@ -204,53 +203,74 @@ def balance_periods(accounts: DataFrame, seeds: DataFrame, turnover_raw: DataFra
     for p in parts[1:]:
         rows = rows.unionByName(p)
 
+    by_day = Window.partitionBy("account_rk", "period").orderBy("on_date")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    is_eve = F.col("on_date") < F.col("period")
     days = (
-        rows.repartition("account_rk")
-        .withColumn("on_date", F.explode(F.sequence("lo", "hi")))
+        spread(rows.repartition("account_rk"), accounts.count(), ACCOUNTS_PER_TASK, "account_rk")
         .groupBy("account_rk", "period", "on_date")
         .agg(
-            F.sum("is_version").alias("versions"),
+            F.max("valid_until").alias("valid_until"),
             F.max("sign").alias("sign"),
-            F.max("bad").alias("bad"),
             # Kept at the mart's width, so that the running sums below stay exact.
             amount(F.sum("credit")).alias("credit"),
             amount(F.sum("debet")).alias("debet"),
-            F.sum("is_seed").alias("seeds"),
             F.max("seed").alias("seed"),
             F.max("currency_rk").alias("currency_rk"),
         )
-        .where(((F.col("versions") > 0) & (F.col("bad") == 0)) | (F.col("seeds") > 0))
+        # Versions do not overlap here, so the latest one to begin is the one that may be valid.
+        .withColumn("valid_until", F.when(is_eve, F.col("on_date")).otherwise(F.last("valid_until", True).over(so_far)))
+        .withColumn("sign", F.last("sign", True).over(so_far))
+        .where(F.col("on_date") <= F.col("valid_until"))
     )
 
-    is_eve = F.col("on_date") < F.col("period")
     net = F.coalesce("debet", zero()) - F.coalesce("credit", zero())
     delta = F.when(is_eve, F.coalesce(F.col("seed"), zero())).otherwise(
         F.when(F.col("sign") == 1, net).when(F.col("sign") == -1, -net)
     )
-    by_day = Window.partitionBy("account_rk", "period").orderBy("on_date")
     step = days.withColumn("delta", delta).withColumn(
         "restarts",
         F.lag("on_date").over(by_day).isNull()
-        | (F.lag("on_date").over(by_day) != F.date_sub("on_date", 1))
+        | (F.lag("valid_until").over(by_day) < F.date_sub("on_date", 1))
         | F.lag("delta").over(by_day).isNull(),
-    )
-    so_far = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    ).withColumn("until", F.least("valid_until", F.date_sub(F.lead("on_date").over(by_day), 1)))
     step = step.withColumn("total", F.sum(F.coalesce("delta", zero())).over(so_far))
     before_restart = F.when(F.col("restarts"), F.col("total") - F.coalesce("delta", zero()))
     step = step.withColumn("base", F.last(before_restart, ignorenulls=True).over(so_far))
-    balances = (
+    runs = (
         step.withColumn("balance", F.when(F.col("delta").isNotNull(), F.col("total") - F.col("base")))
-        .where(~is_eve)
+        .where(F.lit(with_eve) | ~is_eve)
         .join(rate_lookup(rates, lo_all, hi_all), ["currency_rk", "on_date"], "left")
-        .select(
-            "period",
-            "on_date",
-            "account_rk",
-            amount("balance").alias("balance_out"),
-            to_roubles("balance", rate_in_force()).alias("balance_out_rub"),
-        )
+        .select("period", "account_rk", "on_date", "until", amount("balance").alias("balance_out"), "reduced_cource", "rate_matches")
+    )
+    return runs, quarantine
+
+
+def days_of(runs: DataFrame) -> DataFrame:
+    """One row per day of every run, in the columns of ``balance_periods``."""
+    days = runs.withColumnRenamed("on_date", "first").withColumn("on_date", F.explode(F.sequence("first", "until")))
+    # The rate goes with the snapshot of the first day only.
+    begins = F.col("on_date") == F.col("first")
+    for name in ("reduced_cource", "rate_matches"):
+        days = days.withColumn(name, F.when(begins, F.col(name)))
+    return days.select(
+        "period", "on_date", "account_rk", "balance_out", to_roubles("balance_out", rate_in_force()).alias("balance_out_rub")
     )
-    return balances, quarantine
+
+
+def balance_periods(accounts: DataFrame, seeds: DataFrame, turnover_raw: DataFrame, snapshots: DataFrame,
+                    rates: DataFrame, periods) -> tuple[DataFrame, DataFrame]:
+    """Balances for several independent periods in one plan.
+
+    ``periods`` is a list of (start, end, quarantine_from); each period is carried
+    from its own seed: ``seeds`` holds (period, account_rk, balance_out), where
+    ``period`` is the period's start and the balance is that of the day before.
+    ``turnover_raw`` holds (on_date, account_rk, credit_amount, debet_amount).
+    Returns (period, on_date, account_rk, balance_out, balance_out_rub) and the
+    quarantine (period, account_rk).
+    """
+    runs, quarantine = balance_runs(accounts, seeds, turnover_raw, snapshots, rates, periods)
+    return days_of(runs), quarantine
 
 
 def balance_range(accounts: DataFrame, seed: DataFrame, turnover_raw: DataFrame, snapshots: DataFrame,
@@ -282,12 +302,17 @@ def average_balances(balances: DataFrame) -> DataFrame:
     )
 
 
-def currency_position(balances: DataFrame, accounts: DataFrame, rates: DataFrame, start, end) -> DataFrame:
-    """Asset less liability balances per day and currency of the account, also in roubles."""
+def currency_position(runs: DataFrame, accounts: DataFrame, rates: DataFrame, start, end) -> DataFrame:
+    """Asset less liability balances per day and currency of the account, also in roubles.
+
+    ``runs`` are those of ``balance_runs``. They meet the account versions before they are laid
+    out in days, and no run spans two versions.
+    """
     versions = accounts.select("account_rk", "currency_rk", "char_type", "data_actual_date", "data_actual_end_date")
-    owned = balances.join(versions, "account_rk").where(F.col("on_date").between(F.col("data_actual_date"), F.col("data_actual_end_date")))
+    owned = runs.join(versions, "account_rk").where(F.col("on_date").between(F.col("data_actual_date"), F.col("data_actual_end_date")))
+    days = owned.select("currency_rk", "char_type", "balance_out", F.explode(F.sequence("on_date", "until")).alias("on_date"))
     total = lambda kind: amount(F.coalesce(F.sum(F.when(F.col("char_type") == kind, F.col("balance_out"))), zero()))
-    sums = owned.groupBy("on_date", "currency_rk").agg(total(ASSET).alias("assets"), total(LIABILITY).alias("liabilities"))
+    sums = days.groupBy("on_date", "currency_rk").agg(total(ASSET).alias("assets"), total(LIABILITY).alias("liabilities"))
     position = amount(F.col("assets") - F.col("liabilities"))
     return sums.join(rate_lookup(rates, start, end), ["currency_rk", "on_date"], "left").select(
         "on_date", "currency_rk", "assets", "liabilities", position.alias("position"),

@@ -167,11 +167,13 @@ def report_excluded_accounts(postings: DataFrame, accounts: DataFrame, ledger: D
     return joined.select("account_rk", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def balance_snapshot_diff(balances: DataFrame, snapshots: DataFrame, start, end) -> DataFrame:
+def balance_snapshot_diff(runs: DataFrame, snapshots: DataFrame, start, end) -> DataFrame:
+    """Snapshots beside the balance computed for their day. ``runs`` come from ``balance_runs`` over
+    the same snapshots, where every day with a snapshot begins a run."""
     s = snapshots.where(F.col("on_date").between(lit_date(start), lit_date(end))).select(
         "on_date", "account_rk", F.col("balance_out").alias("supplied")
     )
-    b = balances.select("on_date", "account_rk", F.col("balance_out").alias("computed"))
+    b = runs.select("on_date", "account_rk", F.col("balance_out").alias("computed"))
     joined = s.join(b, ["on_date", "account_rk"])
     return joined.select(
         "on_date", "account_rk", "computed", "supplied",

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import report_period
 from ledgerline.functions.money import amount, zero
-from ledgerline.operators.temporal import lit_date, sized_broadcast
+from ledgerline.operators.temporal import lit_date, sized_broadcast, spread
 from ledgerline.schemas import ASSET, LIABILITY, LOCAL_CODES, REPORT_KEY, REPORT_MEASURES
 
+# Accounts and periods whose measures one task gathers.
+ACCOUNTS_PER_TASK = 200_000
 MEASURES = ("balance_in", "turn_deb", "turn_cre", "balance_out")
 
 
@@ -124,6 +126,7 @@ def trial_balance_periods(accounts: DataFrame, ledger: DataFrame, opening: DataF
         )
     )
     per_account = Window.partitionBy("account_rk", "period")
+    rows = spread(rows, candidates.count() * len(bounds), ACCOUNTS_PER_TASK, "account_rk", "period")
     accounts_measured = rows.select(
         "period", "is_version", "currency_code", "account_number", "char_type",
         *[F.sum(m).over(per_account).alias(m) for m in MEASURES],

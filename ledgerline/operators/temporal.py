@@ -29,6 +29,13 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataF
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def spread(df: DataFrame, size: int, per_task: int, *keys: str) -> DataFrame:
+    """``df`` with equal ``keys`` together in one task, in so many tasks that each gets about
+    ``per_task`` of ``size``. Where the session's number of shuffle partitions is enough, ``df`` stays as it is."""
+    tasks = -(-size // per_task)
+    return df.repartition(tasks, *keys) if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else df
+
+
 def accounts_valid_on(accounts: DataFrame, day: str | dt.date) -> DataFrame:
     d = lit_date(day)
     return accounts.where((F.col("data_actual_date") <= d) & (F.col("data_actual_end_date") >= d))

@@ -1,9 +1,8 @@
 """Daily debit and credit turnover per account, raw and converted to roubles.
 
 Each posting is split into its two legs in one scan, and both sides are summed in
-one aggregation keyed by (day, account). Partial aggregation before the shuffle
-absorbs busy accounts: a map task sends one row per day and account however many
-postings name it. The account's currency for a day comes from that day's balance
+one aggregation keyed by (day, account), so that a busy account is spread over its
+days. A large ledger is summed in more tasks, not in larger ones. The account's currency for a day comes from that day's balance
 snapshot; the snapshots are folded into the same aggregation instead of being
 joined, so the whole mart costs a single shuffle.
 """
@@ -14,9 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import amount, rate_in_force, to_roubles, zero
-from ledgerline.operators.temporal import lit_date, rate_lookup, sized_broadcast
+from ledgerline.operators.temporal import lit_date, rate_lookup, sized_broadcast, spread
 from ledgerline.schemas import AMOUNT
 
+# Legs of postings that one task sums.
+LEGS_PER_TASK = 2_000_000
+
 
 def posting_legs(postings: DataFrame) -> DataFrame:
     """Two rows per posting: side 'D' for the debited account, 'C' for the credited one."""
@@ -56,11 +58,17 @@ def _leg_rows(postings: DataFrame) -> DataFrame:
     return postings.select(F.col("oper_date").alias("on_date"), F.inline(legs))
 
 
+def _spread_legs(legs: DataFrame) -> DataFrame:
+    """In a large ledger most accounts have one posting a day, so there is little to sum before the
+    shuffle, and the number of tasks must follow the number of legs."""
+    return spread(legs, legs.count(), LEGS_PER_TASK, "on_date", "account_rk")
+
+
 def turnover_amounts(postings: DataFrame, start=None, end=None) -> DataFrame:
     """Raw daily sums per account for days of [start, end] (default: all) with postings:
     (on_date, account_rk, credit_amount, debet_amount); a side with no non-NULL
     amount is NULL."""
-    legs = _leg_rows(postings if start is None else postings_in(postings, start, end))
+    legs = _spread_legs(_leg_rows(postings if start is None else postings_in(postings, start, end)))
     return legs.groupBy("on_date", "account_rk").agg(
         amount(F.sum("credit")).alias("credit_amount"),
         amount(F.sum("debet")).alias("debet_amount"),
@@ -87,7 +95,7 @@ def turnover_of_sums(sums: DataFrame, snapshots: DataFrame, rates: DataFrame, st
         F.lit(0).alias("legs"), F.col("currency_rk"),
     )
     daily = (
-        legs.unionByName(snaps)
+        _spread_legs(legs.unionByName(snaps))
         .groupBy("on_date", "account_rk")
         .agg(
             amount(F.sum("credit")).alias("credit_amount"),

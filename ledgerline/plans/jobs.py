@@ -409,46 +409,40 @@ def balance_quarantine(spark: SparkSession, source_dir: str, start=BALANCE_SPAN[
     )
 
 
-def _span_balances(spark: SparkSession, source_dir: str, start, end) -> DataFrame:
+def _span_runs(spark: SparkSession, source_dir: str, start, end, with_eve: bool = False) -> DataFrame:
+    """Balances over [start, end] as runs of equal days, seeded from the snapshots of the day before."""
+    start, end = as_date(start), as_date(end)
     snaps = _detail(spark, source_dir, "ft_balance_f")
     rates = _detail(spark, source_dir, "md_exchange_rate_d")
-    seed = B.opening_balances(snaps, rates, as_date(start) - dt.timedelta(days=1))
+    seeds = B.opening_balances(snaps, rates, start - dt.timedelta(days=1)).select(
+        TM.lit_date(start).alias("period"), "account_rk", "balance_out"
+    )
     raw = T.turnover_amounts(_detail(spark, source_dir, "ft_posting_f"), start, end)
-    return B.balance_range(
-        _detail(spark, source_dir, "md_account_d"), seed.select("account_rk", "balance_out"), raw, snaps, rates, start, end
-    )[0]
-
-
-def _balances_and_eve(spark: SparkSession, source_dir: str, start, end) -> DataFrame:
-    """Daily balances over [start, end] after those of the day before, converted snapshots."""
-    eve = as_date(start) - dt.timedelta(days=1)
-    seed = B.opening_balances(_detail(spark, source_dir, "ft_balance_f"), _detail(spark, source_dir, "md_exchange_rate_d"), eve)
-    columns = ["on_date", "account_rk", "balance_out"]
-    return seed.select(*columns).unionByName(_span_balances(spark, source_dir, start, end).select(*columns))
+    return B.balance_runs(_detail(spark, source_dir, "md_account_d"), seeds, raw, snaps, rates, [(start, end)], with_eve)[0]
 
 
 def balance_age(spark: SparkSession, source_dir: str, start=BALANCE_SPAN[0], end=BALANCE_SPAN[1]) -> DataFrame:
     """How long the money in each account has been there at every month end, first in, first out."""
-    return H.balance_age(_balances_and_eve(spark, source_dir, start, end), start)
+    return H.balance_age(_span_runs(spark, source_dir, start, end, with_eve=True), start)
 
 
 def currency_revaluation(spark: SparkSession, source_dir: str, start=BALANCE_SPAN[0], end=BALANCE_SPAN[1]) -> DataFrame:
     """Monthly change in roubles of foreign-currency accounts: money moved and rate differences."""
     return H.currency_revaluation(
-        _balances_and_eve(spark, source_dir, start, end), _detail(spark, source_dir, "md_account_d"),
+        _span_runs(spark, source_dir, start, end, with_eve=True), _detail(spark, source_dir, "md_account_d"),
         _detail(spark, source_dir, "md_exchange_rate_d"), as_date(start), as_date(end), SPAN_START,
     )
 
 
 def average_balances(spark: SparkSession, source_dir: str, start=BALANCE_SPAN[0], end=BALANCE_SPAN[1]) -> DataFrame:
     """Average daily balance per account and month, the base for interest and reserves."""
-    return B.average_balances(_span_balances(spark, source_dir, start, end))
+    return B.average_balances(B.days_of(_span_runs(spark, source_dir, start, end)))
 
 
 def currency_position(spark: SparkSession, source_dir: str, start=BALANCE_SPAN[0], end=BALANCE_SPAN[1]) -> DataFrame:
     """Open position per day and currency: what assets exceed liabilities by."""
     return B.currency_position(
-        _span_balances(spark, source_dir, start, end), _detail(spark, source_dir, "md_account_d"),
+        _span_runs(spark, source_dir, start, end), _detail(spark, source_dir, "md_account_d"),
         _detail(spark, source_dir, "md_exchange_rate_d"), start, end,
     )
 
@@ -469,7 +463,7 @@ def ledger_correspondence(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def balance_snapshot_diff(spark: SparkSession, source_dir: str, start=BALANCE_SPAN[0], end=BALANCE_SPAN[1]) -> DataFrame:
     return C.balance_snapshot_diff(
-        _span_balances(spark, source_dir, start, end), _detail(spark, source_dir, "ft_balance_f"), start, end
+        _span_runs(spark, source_dir, start, end), _detail(spark, source_dir, "ft_balance_f"), start, end
     )
 
 
