@@ -3,11 +3,13 @@
 import datetime as dt
 from decimal import Decimal as D
 
-from ledger_fixture import frames
+from ledger_fixture import frames, write_source
 from ledgerline import schemas as S
 from ledgerline.operators import balance_history as H
 from ledgerline.operators import balances as B
 from ledgerline.operators import turnover as T
+from ledgerline.plans.marts import BALANCES, Marts
+from ledgerline.warehouse import Warehouse
 
 d = dt.date
 EVE, START, END = d(2017, 12, 31), d(2018, 1, 1), d(2018, 6, 30)
@@ -52,3 +54,18 @@ def test_more_accounts_make_more_tasks_and_the_same_rows(spark, monkeypatch):
     monkeypatch.setattr(T, "LEGS_PER_TASK", 1)
     assert days().rdd.getNumPartitions() == frames(spark)["md_account_d"].count()
     assert sorted(map(str, B.days_of(days()).collect())) == want
+
+
+def test_a_batch_that_names_most_accounts_recomputes_all(spark, scratch, monkeypatch):
+    m = Marts(Warehouse(spark, f"{scratch}/wh"), write_source(spark, f"{scratch}/src"))
+    last = d(2018, 1, 3)
+    m.seed(EVE)
+    m.turnover(START, last)
+    ranges, whole = [], m.balances
+    monkeypatch.setattr(m, "balances", lambda *days, **more: ranges.append(days) or whole(*days, **more))
+    rows = []
+    for named in ([1, 2, 3, 4, 5, 6, 7], [1]):
+        m.balances_for(spark.createDataFrame([(rk,) for rk in named], "account_rk long"), START, last, START)
+        rows.append(sorted(map(str, m.mart(BALANCES, START, last).collect())))
+    assert ranges == [(START, last)]
+    assert rows[0] == rows[1] != []
