@@ -47,6 +47,19 @@ def test_month_ends_inside_a_run_are_answered(spark):
     assert got[d(2018, 3, 31)] == (D(120), EVE, round((100 * 90 + 20 * 21) / 120, 6))
 
 
+def test_only_closing_days_are_laid_out(spark):
+    f, periods = frames(spark), [(START, d(2018, 1, 2)), (d(2018, 1, 3), d(2018, 1, 31))]
+    seeds = spark.createDataFrame([(START, 1, D(1000)), (START, 2, D(10))], "period date, account_rk long, balance_out decimal(23,8)")
+    raw = T.turnover_amounts(f["ft_posting_f"])
+    runs, _ = B.balance_runs(f["md_account_d"], seeds, raw, f["ft_balance_f"], f["md_exchange_rate_d"], periods)
+    closing = B.closing_balances(runs, periods)
+    last_days = {end for _, end in periods}
+    want = sorted(str(r) for r in B.days_of(runs).collect() if r.on_date in last_days)
+    assert sorted(map(str, closing.collect())) == want != []
+    assert "explode" not in closing._jdf.queryExecution().optimizedPlan().toString().split("Join LeftOuter")[0]
+
+
+
 def test_more_accounts_make_more_tasks_and_the_same_rows(spark, monkeypatch):
     days = lambda: _runs(spark, frames(spark), START, d(2018, 1, 31))
     want = sorted(map(str, B.days_of(days()).collect()))
