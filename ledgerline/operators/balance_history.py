@@ -72,34 +72,42 @@ def latest_rates(rates: DataFrame, first, last) -> DataFrame:
     return daily_rate_grid(rates, first, last).select("currency_rk", "on_date", F.coalesce(known, F.lit(1).cast("decimal(14,8)")).alias("rate"))
 
 
-def currency_revaluation(runs: DataFrame, accounts: DataFrame, rates: DataFrame, start: dt.date, end: dt.date, rates_from) -> DataFrame:
+def foreign_versions(accounts: DataFrame, rates: DataFrame) -> DataFrame:
+    """Account versions in a currency that has exchange rates."""
+    return accounts.join(sized_broadcast(rates.select("currency_rk").distinct()), "currency_rk", "left_semi")
+
+
+def currency_revaluation(runs: DataFrame, foreign: DataFrame, rates: DataFrame, start: dt.date, end: dt.date, rates_from) -> DataFrame:
     """Monthly change in roubles of foreign accounts, split into money moved and rate differences.
 
     ``runs`` of equal balances cover the day before ``start`` to ``end``; accounts that only have that first day
-    are left out. An account's currency is that of its last day.
+    are left out. An account's currency is that of its last day, and ``foreign`` holds the versions of
+    ``foreign_versions``. The runs are gone through once, as they are the costly part.
     """
     eve = start - dt.timedelta(days=1)
-    rows = with_changes(runs)
-    last = rows.where(F.col("on_date") >= lit_date(start)).groupBy("account_rk").agg(F.max("until").alias("last_day"))
-    versions = accounts.select("account_rk", "currency_rk", "data_actual_date", "data_actual_end_date")
-    foreign = versions.join(last, "account_rk").where(F.col("last_day").between(F.col("data_actual_date"), F.col("data_actual_end_date"))).join(
-        sized_broadcast(rates.select("currency_rk").distinct()), "currency_rk", "left_semi"
-    ).select("account_rk", "currency_rk")
+    of_account = Window.partitionBy("account_rk")
+    rows = with_changes(runs).withColumn("next_on", F.lead("on_date").over(by_day())).withColumn(
+        "last_day", F.max(F.when(F.col("on_date") >= lit_date(start), F.col("until"))).over(of_account)
+    )
+    versions = foreign.select("account_rk", "currency_rk", "data_actual_date", "data_actual_end_date")
+    owned = rows.join(versions, "account_rk").where(F.col("last_day").between(F.col("data_actual_date"), F.col("data_actual_end_date")))
 
     entry = lambda day, moved, held: F.struct(day.alias("on_date"), amount(moved).alias("moved"), amount(held).alias("held"))
     next_day = F.date_add("until", 1)
-    gone = F.coalesce(F.lead("on_date").over(by_day()) != next_day, F.lit(True))
+    gone = F.coalesce(F.col("next_on") != next_day, F.lit(True))
     # A balance whose next day has no row leaves on that day. In between, only month ends ask for it.
     left = F.when(gone & (next_day <= lit_date(end)), F.array(entry(next_day, -F.col("held"), zero())))
     here = F.array(entry(F.col("on_date"), F.col("change"), F.col("held")))
     later = F.filter(month_ends(F.col("on_date"), F.col("until")), lambda day: day > F.col("on_date"))
     stands = F.transform(later, lambda day: entry(day, zero(), F.col("held")))
     none = F.array().cast(rows.select(here).schema[0].dataType)
-    entries = rows.select("account_rk", F.concat(here, stands, F.coalesce(left, none)).alias("entries"))
+    money = F.filter(F.concat(here, stands, F.coalesce(left, none)), lambda e: (e["moved"] != 0) | (e["held"] != 0))
+    # Every month gets a row, also one without money; the account's last run brings them.
     months = F.transform(F.sequence(lit_date(start), lit_date(end), F.expr("interval 1 month")), lambda m: entry(m, zero(), zero()))
-    all_entries = entries.select("account_rk", F.inline("entries")).where("moved <> 0 or held <> 0").unionByName(foreign.select("account_rk", F.inline(months)))
+    every_month = F.when(F.col("until") == F.col("last_day"), months).otherwise(none)
+    entries = owned.select("account_rk", "currency_rk", F.inline(F.concat(money, every_month)))
 
-    valued = all_entries.join(foreign, "account_rk").join(sized_broadcast(latest_rates(rates, rates_from, end)), ["currency_rk", "on_date"]).select(
+    valued = entries.join(sized_broadcast(latest_rates(rates, rates_from, end)), ["currency_rk", "on_date"]).select(
         "account_rk", "currency_rk", "on_date", F.trunc("on_date", "month").alias("month"),
         to_roubles("moved", "rate").alias("moved"), to_roubles("held", "rate").alias("held"),
     )

@@ -409,7 +409,7 @@ def balance_quarantine(spark: SparkSession, source_dir: str, start=BALANCE_SPAN[
     )
 
 
-def _span_runs(spark: SparkSession, source_dir: str, start, end, with_eve: bool = False) -> DataFrame:
+def _span_runs(spark: SparkSession, source_dir: str, start, end, with_eve: bool = False, only: DataFrame | None = None) -> DataFrame:
     """Balances over [start, end] as runs of equal days, seeded from the snapshots of the day before."""
     start, end = as_date(start), as_date(end)
     snaps = _detail(spark, source_dir, "ft_balance_f")
@@ -418,7 +418,7 @@ def _span_runs(spark: SparkSession, source_dir: str, start, end, with_eve: bool
         TM.lit_date(start).alias("period"), "account_rk", "balance_out"
     )
     raw = T.turnover_amounts(_detail(spark, source_dir, "ft_posting_f"), start, end)
-    return B.balance_runs(_detail(spark, source_dir, "md_account_d"), seeds, raw, snaps, rates, [(start, end)], with_eve)[0]
+    return B.balance_runs(_detail(spark, source_dir, "md_account_d"), seeds, raw, snaps, rates, [(start, end)], with_eve, only)[0]
 
 
 def balance_age(spark: SparkSession, source_dir: str, start=BALANCE_SPAN[0], end=BALANCE_SPAN[1]) -> DataFrame:
@@ -428,8 +428,9 @@ def balance_age(spark: SparkSession, source_dir: str, start=BALANCE_SPAN[0], end
 
 def currency_revaluation(spark: SparkSession, source_dir: str, start=BALANCE_SPAN[0], end=BALANCE_SPAN[1]) -> DataFrame:
     """Monthly change in roubles of foreign-currency accounts: money moved and rate differences."""
+    foreign = H.foreign_versions(_detail(spark, source_dir, "md_account_d"), _detail(spark, source_dir, "md_exchange_rate_d"))
     return H.currency_revaluation(
-        _span_runs(spark, source_dir, start, end, with_eve=True), _detail(spark, source_dir, "md_account_d"),
+        _span_runs(spark, source_dir, start, end, with_eve=True, only=foreign.select("account_rk").distinct()), foreign,
         _detail(spark, source_dir, "md_exchange_rate_d"), as_date(start), as_date(end), SPAN_START,
     )
 

@@ -8,6 +8,7 @@ from ledgerline import schemas as S
 from ledgerline.operators import balance_history as H
 from ledgerline.operators import balances as B
 from ledgerline.operators import turnover as T
+from ledgerline.plans import jobs
 from ledgerline.plans.marts import BALANCES, Marts
 from ledgerline.warehouse import Warehouse
 
@@ -59,6 +60,13 @@ def test_only_closing_days_are_laid_out(spark):
     assert "explode" not in closing._jdf.queryExecution().optimizedPlan().toString().split("Join LeftOuter")[0]
 
 
+def test_revaluation_goes_through_the_balances_once(spark, scratch):
+    source = write_source(spark, scratch)
+    rows = jobs.currency_revaluation(spark, source, START, d(2018, 1, 31))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("AS restarts") == 1
+    assert {r.account_rk for r in rows.collect()} == {2}
+
 
 def test_more_accounts_make_more_tasks_and_the_same_rows(spark, monkeypatch):
     days = lambda: _runs(spark, frames(spark), START, d(2018, 1, 31))
