@@ -261,16 +261,20 @@ def account_statement(spark: SparkSession, source_dir: str, start=RANGE_START, e
                       root: str | None = None) -> DataFrame:
     """Per account and day: opening, raw and converted turnover, closing. The
     turnover feeds both the balances and the statement, so it is written once to
-    the job's staging area instead of aggregating the postings twice."""
+    the job's staging area instead of aggregating the postings twice. More accounts
+    make more tasks, not larger ones."""
     start, end = as_date(start), as_date(end)
     eve = start - dt.timedelta(days=1)
     snaps = _detail(spark, source_dir, "ft_balance_f")
     rates = _detail(spark, source_dir, "md_exchange_rate_d")
     postings = _detail(spark, source_dir, "ft_posting_f")
+    accounts = _detail(spark, source_dir, "md_account_d")
+    n_accounts = accounts.count()
+    together = lambda df, *keys: TM.spread(df, n_accounts, B.ACCOUNTS_PER_TASK, *keys)
     seed = B.opening_balances(snaps, rates, eve)
     tv = warehouse(spark, "account_statement", root).stage(T.turnover(postings, snaps, rates, start, end))
     bal, _ = B.balance_range(
-        _detail(spark, source_dir, "md_account_d"), seed.select("account_rk", "balance_out"),
+        accounts, seed.select("account_rk", "balance_out"),
         tv.select("on_date", "account_rk", "credit_amount", "debet_amount"), snaps, rates, start, end,
     )
     days = bal.select("on_date", "account_rk", "balance_out", "balance_out_rub", F.lit(1).alias("_in")).unionByName(
@@ -278,10 +282,10 @@ def account_statement(spark: SparkSession, source_dir: str, start=RANGE_START, e
     )
     w = Window.partitionBy("account_rk").orderBy("on_date")
     prev_day = F.lag("on_date").over(w)
-    opened = days.withColumn(
+    opened = together(days, "account_rk").withColumn(
         "opening", F.when(prev_day == F.date_sub("on_date", 1), F.lag("balance_out").over(w))
     ).where(F.col("_in") == 1)
-    joined = opened.join(tv, ["on_date", "account_rk"], "left")
+    joined = together(opened, "on_date", "account_rk").join(together(tv, "on_date", "account_rk"), ["on_date", "account_rk"], "left")
     return joined.select(
         "on_date", "account_rk", "opening",
         F.col("debet_amount").alias("debet"), F.col("credit_amount").alias("credit"),

@@ -90,3 +90,13 @@ def test_a_batch_that_names_most_accounts_recomputes_all(spark, scratch, monkeyp
         rows.append(sorted(map(str, m.mart(BALANCES, START, last).collect())))
     assert ranges == [(START, last)]
     assert rows[0] == rows[1] != []
+
+
+def test_statement_makes_more_tasks_for_more_accounts(spark, scratch, monkeypatch):
+    source = write_source(spark, scratch)
+    statement = lambda: jobs.account_statement(spark, source, START, d(2018, 1, 31))
+    want = sorted(map(str, statement().collect()))
+    monkeypatch.setattr(B, "ACCOUNTS_PER_TASK", 1)
+    rows = statement()
+    assert rows.rdd.getNumPartitions() == frames(spark)["md_account_d"].count()
+    assert sorted(map(str, rows.collect())) == want != []
