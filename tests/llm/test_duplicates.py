@@ -78,7 +78,7 @@ def test_simhash_groups_match_brute_force(spark):
 def near(a, b):
     if a == b:
         return True
-    if min(len(a), len(b)) < 10 or abs(len(a) - len(b)) > 1:
+    if min(len(a), len(b)) < 6 or abs(len(a) - len(b)) > 1:
         return False
     edits = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
