@@ -30,10 +30,18 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataF
 
 
 def spread(df: DataFrame, size: int, per_task: int, *keys: str) -> DataFrame:
-    """``df`` with equal ``keys`` together in one task, in so many tasks that each gets about
-    ``per_task`` of ``size``. Where the session's number of shuffle partitions is enough, ``df`` stays as it is."""
+    """``df`` with equal ``keys`` together in one task, in so many tasks that each gets at most about
+    ``per_task`` of ``size``. What one task can take stays as it is.
+
+    The number of tasks is always named, since adaptive execution merges the partitions of an unnamed
+    one by their compressed bytes, and few bytes can hold many rows.
+    """
     tasks = -(-size // per_task)
-    return df.repartition(tasks, *keys) if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else df
+    if tasks <= 1:
+        return df
+    spark = df.sparkSession
+    usual = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(max(tasks, usual), *keys)
 
 
 def accounts_valid_on(accounts: DataFrame, day: str | dt.date) -> DataFrame:

@@ -60,7 +60,7 @@ def _leg_rows(postings: DataFrame) -> DataFrame:
 
 def _spread_legs(legs: DataFrame) -> DataFrame:
     """In a large ledger most accounts have one posting a day, so there is little to sum before the
-    shuffle, and the number of tasks must follow the number of legs."""
+    shuffle. Tasks that did so would hold every account of their part of the file in memory."""
     return spread(legs, legs.count(), LEGS_PER_TASK, "on_date", "account_rk")
 
 

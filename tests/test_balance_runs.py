@@ -77,6 +77,16 @@ def test_more_accounts_make_more_tasks_and_the_same_rows(spark, monkeypatch):
     assert sorted(map(str, B.days_of(days()).collect())) == want
 
 
+def test_tasks_are_not_merged_into_larger_ones(spark, monkeypatch):
+    days = lambda: _runs(spark, frames(spark), START, d(2018, 1, 31))
+    want = sorted(map(str, B.days_of(days()).collect()))
+    # Fewer tasks than the session's shuffle partitions, which adaptive execution would merge into one.
+    monkeypatch.setattr(B, "ACCOUNTS_PER_TASK", 3)
+    monkeypatch.setattr(T, "LEGS_PER_TASK", 3)
+    assert days().rdd.getNumPartitions() >= 3
+    assert sorted(map(str, B.days_of(days()).collect())) == want != []
+
+
 def test_a_batch_that_names_most_accounts_recomputes_all(spark, scratch, monkeypatch):
     m = Marts(Warehouse(spark, f"{scratch}/wh"), write_source(spark, f"{scratch}/src"))
     last = d(2018, 1, 3)
