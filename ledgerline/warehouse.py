@@ -28,6 +28,11 @@ from pyspark.sql import functions as F
 from ledgerline.schemas import TABLES, TableSpec
 from ledgerline.sources.detail import read_detail
 
+TASK_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+# Shuffled bytes that one task of a write takes. It sorts its rows by partition, and they are over ten times
+# as large in memory.
+WRITE_TASK_SIZE = "16m"
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark._jvm
@@ -68,6 +73,16 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
         spark.conf.unset(name) if before is None else spark.conf.set(name, before)
 
 
+@contextmanager
+def small_write_tasks(spark: SparkSession) -> Iterator[None]:
+    """Let adaptive execution make write tasks of WRITE_TASK_SIZE, unless the session names a size itself."""
+    if spark.conf.get(TASK_SIZE_SETTING, None) is not None:
+        yield
+        return
+    with session_setting(spark, TASK_SIZE_SETTING, WRITE_TASK_SIZE):
+        yield
+
+
 def _literal(value) -> str:
     if isinstance(value, dt.date):
         return f"DATE'{value.isoformat()}'"
@@ -157,7 +172,8 @@ class Warehouse:
         spec = self.spec(name)
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
-        writer.parquet(self.path(name))
+        with small_write_tasks(self.spark):
+            writer.parquet(self.path(name))
         if reads_target:
             self._remove(own)
         return int(obs.get["n"])
@@ -185,12 +201,13 @@ class Warehouse:
             F.count(F.lit(1)).alias("n"),
             F.collect_set(F.struct(*parts)).alias("parts"),
         )
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*parts)
-            .parquet(self.path(name))
-        )
+        with small_write_tasks(self.spark):
+            (
+                out.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(*parts)
+                .parquet(self.path(name))
+            )
         metrics = obs.get
         written = {tuple(r) for r in metrics["parts"]}
         stale = sorted(before - written)
@@ -263,4 +280,5 @@ class Warehouse:
         )
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
-        writer.parquet(self.path(name))
+        with small_write_tasks(self.spark):
+            writer.parquet(self.path(name))

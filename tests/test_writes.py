@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import ledger_fixture as L
 from ledgerline import schemas as S
+from ledgerline import warehouse
 from ledgerline.plans.marts import BALANCES, TURNOVER, Marts
 from ledgerline.warehouse import Warehouse
 
@@ -166,3 +167,13 @@ def test_a_write_removes_only_its_own_staging(spark, scratch):
     accounts = spark.createDataFrame(L.ACCOUNTS, S.MD_ACCOUNT_D)
     assert wh.overwrite("md_account_d", accounts) == wh.overwrite("md_account_d", wh.read("md_account_d")) == len(L.ACCOUNTS)
     assert kept.count() == 3
+
+
+def test_a_heavy_day_is_written_by_several_small_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warehouse, "WRITE_TASK_SIZE", "20k")
+    wh = Warehouse(spark, f"{scratch}/wh")
+    rows = spark.range(0, 40_000, 1, 8).select(F.lit(JAN1).alias("on_date"), F.col("id").alias("account_rk"), "id", F.rand(1).alias("x"))
+    rows = rows.selectExpr("on_date", "account_rk", "CAST(id AS decimal(23,8)) AS balance_out", "CAST(x AS decimal(23,8)) AS balance_out_rub")
+    assert wh.replace_partitions(BALANCES, rows, F.col("on_date") == F.lit(JAN1)) == 40_000
+    assert len(wh.read(BALANCES).inputFiles()) > 1
+    assert spark.conf.get(warehouse.TASK_SIZE_SETTING, None) is None
