@@ -467,8 +467,11 @@ def ledger_correspondence(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def balance_snapshot_diff(spark: SparkSession, source_dir: str, start=BALANCE_SPAN[0], end=BALANCE_SPAN[1]) -> DataFrame:
+    """Computed balances beside the snapshots supplied for the same days. More accounts make more tasks, not larger ones."""
+    n_accounts = _detail(spark, source_dir, "md_account_d").count()
+    together = lambda df: TM.spread(df, n_accounts, B.ACCOUNTS_PER_TASK, "on_date", "account_rk")
     return C.balance_snapshot_diff(
-        _span_runs(spark, source_dir, start, end), _detail(spark, source_dir, "ft_balance_f"), start, end
+        together(_span_runs(spark, source_dir, start, end)), together(_detail(spark, source_dir, "ft_balance_f")), start, end
     )
 
 

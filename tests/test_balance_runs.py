@@ -110,3 +110,13 @@ def test_statement_makes_more_tasks_for_more_accounts(spark, scratch, monkeypatc
     rows = statement()
     assert rows.rdd.getNumPartitions() == frames(spark)["md_account_d"].count()
     assert sorted(map(str, rows.collect())) == want != []
+
+
+def test_snapshots_meet_balances_in_more_tasks_for_more_accounts(spark, scratch, monkeypatch):
+    source = write_source(spark, scratch)
+    want = sorted(map(str, jobs.balance_snapshot_diff(spark, source).collect()))
+    monkeypatch.setattr(B, "ACCOUNTS_PER_TASK", 1)
+    rows = jobs.balance_snapshot_diff(spark, source)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression [on_date") == 2
+    assert sorted(map(str, rows.collect())) == want != []
