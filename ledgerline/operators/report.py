@@ -105,6 +105,8 @@ def trial_balance_periods(accounts: DataFrame, ledger: DataFrame, opening: DataF
     )
     eves = [o for _, _, o in bounds]
     ends = [e for _, e, _ in bounds]
+    n_measured = candidates.count() * len(bounds)
+    together = lambda df: spread(df, n_measured, ACCOUNTS_PER_TASK, "account_rk", "period")
     open_rows = opening.where(F.col("on_date").isin(eves))
     close_rows = closing.where(F.col("on_date").isin(ends))
     close_period = F.col("period") if "period" in closing.columns else F.element_at(start_of_end, F.col("on_date"))
@@ -114,10 +116,13 @@ def trial_balance_periods(accounts: DataFrame, ledger: DataFrame, opening: DataF
         _measure_rows(close_rows, period=close_period, balance_out=F.col("balance_out_rub"))
     ).unionByName(
         _measure_rows(
-            # Summed per account and period first: partial aggregation sends one row per
-            # account and task instead of one per account and day.
-            turnover_rows.where(F.col("on_date").between(lit_date(first_day), lit_date(last_day)))
-            .select("account_rk", "debet_amount_rub", "credit_amount_rub", F.explode(in_period).alias("period"))
+            # Summed per account and period first, so that the window below gets one row instead of one
+            # per day. Many accounts are sent to their tasks before that: the days of an account lie in
+            # different files, and summing each file on its own would hold nearly all its rows in memory.
+            together(
+                turnover_rows.where(F.col("on_date").between(lit_date(first_day), lit_date(last_day)))
+                .select("account_rk", "debet_amount_rub", "credit_amount_rub", F.explode(in_period).alias("period"))
+            )
             .groupBy("account_rk", "period")
             .agg(F.sum("debet_amount_rub").alias("turn_deb"), F.sum("credit_amount_rub").alias("turn_cre")),
             period=F.col("period"),
@@ -126,8 +131,7 @@ def trial_balance_periods(accounts: DataFrame, ledger: DataFrame, opening: DataF
         )
     )
     per_account = Window.partitionBy("account_rk", "period")
-    rows = spread(rows, candidates.count() * len(bounds), ACCOUNTS_PER_TASK, "account_rk", "period")
-    accounts_measured = rows.select(
+    accounts_measured = together(rows).select(
         "period", "is_version", "currency_code", "account_number", "char_type",
         *[F.sum(m).over(per_account).alias(m) for m in MEASURES],
     ).where(F.col("is_version") == 1)

@@ -1,12 +1,14 @@
 """Balances are worked out per change, not per day. All rows are made up for the tests."""
 
 import datetime as dt
+import re
 from decimal import Decimal as D
 
 from ledger_fixture import frames, write_source
 from ledgerline import schemas as S
 from ledgerline.operators import balance_history as H
 from ledgerline.operators import balances as B
+from ledgerline.operators import report as R
 from ledgerline.operators import turnover as T
 from ledgerline.plans import jobs
 from ledgerline.plans.marts import BALANCES, Marts
@@ -120,3 +122,13 @@ def test_snapshots_meet_balances_in_more_tasks_for_more_accounts(spark, scratch,
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RepartitionByExpression [on_date") == 2
     assert sorted(map(str, rows.collect())) == want != []
+
+
+def test_reports_sum_turnover_where_its_account_is(spark, scratch, monkeypatch):
+    source = write_source(spark, scratch)
+    want = sorted(map(str, jobs.trial_balance_rows(spark, source).collect()))
+    monkeypatch.setattr(R, "ACCOUNTS_PER_TASK", 1)
+    rows = jobs.trial_balance_rows(spark, source)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"RepartitionByExpression \[account_rk#\w+, period", plan)) == 2
+    assert sorted(map(str, rows.collect())) == want != []
