@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from ledgerline.functions.money import amount, zero
 from ledgerline.functions.text import code_points
 from ledgerline.operators.report import ledger_prefix_number
-from ledgerline.operators.temporal import clipped_days, daily_rates, interval_overlaps, lit_date, sized_broadcast
+from ledgerline.operators.temporal import clipped_days, daily_rates, interval_overlaps, lit_date, sized_broadcast, spread
 from ledgerline.schemas import ASSET, LIABILITY, LOCAL_CODES
 
 POSTING_COLUMNS = ["oper_date", "credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount"]
+# Postings that one task compares.
+POSTINGS_PER_TASK = 1_000_000
 
 
 def duplicate_postings(postings: DataFrame) -> DataFrame:
@@ -186,6 +188,8 @@ def changed_days(old: DataFrame, new: DataFrame) -> DataFrame:
     marked = old.select(*POSTING_COLUMNS, F.lit(1).alias("old_n"), F.lit(0).alias("new_n")).unionByName(
         new.select(*POSTING_COLUMNS, F.lit(0).alias("old_n"), F.lit(1).alias("new_n"))
     )
+    # Few postings have copies, so counting them before the shuffle would only hold each file's postings in memory.
+    marked = spread(marked, marked.count(), POSTINGS_PER_TASK, *POSTING_COLUMNS)
     copies = marked.groupBy(*POSTING_COLUMNS).agg(F.sum("old_n").alias("old_n"), F.sum("new_n").alias("new_n"))
     per_day = copies.groupBy(F.col("oper_date").alias("on_date")).agg(
         F.sum("old_n").alias("old_rows"),

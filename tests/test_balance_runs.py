@@ -8,6 +8,7 @@ from ledger_fixture import frames, write_source
 from ledgerline import schemas as S
 from ledgerline.operators import balance_history as H
 from ledgerline.operators import balances as B
+from ledgerline.operators import checks as C
 from ledgerline.operators import report as R
 from ledgerline.operators import turnover as T
 from ledgerline.plans import jobs
@@ -132,3 +133,13 @@ def test_reports_sum_turnover_where_its_account_is(spark, scratch, monkeypatch):
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"RepartitionByExpression \[account_rk#\w+, period", plan)) == 2
     assert sorted(map(str, rows.collect())) == want != []
+
+
+def test_changed_days_are_found_in_more_tasks_for_more_postings(spark, monkeypatch):
+    old = frames(spark)["ft_posting_f"]
+    new = old.where("oper_date <> DATE'2018-01-02'")
+    want = sorted(map(str, C.changed_days(old, new).collect()))
+    monkeypatch.setattr(C, "POSTINGS_PER_TASK", 1)
+    days = C.changed_days(old, new)
+    assert "RepartitionByExpression [oper_date" in days._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(str, days.collect())) == want != []
